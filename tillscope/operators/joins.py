@@ -1,0 +1,84 @@
+"""A lookup join that stays balanced when a few keys hold most of the rows."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillscope.sources.tables import literal_table
+
+ROWS_PER_SLICE = 20_000
+MAX_SLICES_PER_KEY = 8192
+MAX_SALTED_KEYS = 1000
+SAMPLED_ROWS_PER_SLICE = 100
+
+_HELPERS = ("_key_hash", "_slices", "_salt")
+
+
+def lookup_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: str,
+    how: str = "inner",
+    *,
+    spread_by: Sequence[str],
+    rows_per_slice: int = ROWS_PER_SLICE,
+) -> DataFrame:
+    """Return ``rows.join(lookup, on, how)`` without sending all rows of a hot key to one task.
+
+    If either side is within the session's broadcast threshold, the plain join is already right.
+    Otherwise each hot key of ``rows`` (null included) is salted into slices of about
+    ``rows_per_slice``, and its lookup rows are repeated once per slice. The salt hashes the
+    ``spread_by`` columns instead of drawing a random number, so a retried task routes every row
+    as it did before. Keys that are not salted join as usual, under adaptive skew handling.
+
+    Finding hot keys reads the key column of ``rows`` once more, so pass a scan or a materialized
+    table.
+    """
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"A lookup join cannot keep unmatched lookup rows, as {how!r} would.")
+    if rows.isStreaming or _fits_broadcast(rows) or _fits_broadcast(lookup):
+        return rows.join(lookup, on, how)
+    hot_keys = _hot_keys(rows, on, rows_per_slice)
+    if not hot_keys:
+        return rows.join(lookup, on, how)
+
+    slices = F.broadcast(literal_table(rows.sparkSession, hot_keys, "_key_hash long, _slices int"))
+
+    def with_slices(side: DataFrame) -> DataFrame:
+        hashed = side.withColumn("_key_hash", F.xxhash64(F.col(on).cast("string")))
+        return hashed.join(slices, "_key_hash", "left").fillna({"_slices": 1})
+
+    salted = with_slices(rows).withColumn("_salt", F.pmod(F.hash(*spread_by), F.col("_slices")))
+    repeated = with_slices(lookup).withColumn("_salt", F.expr("explode(sequence(0, _slices - 1))"))
+    return salted.join(repeated, [on, "_salt"], how).drop(*_HELPERS)
+
+
+def _fits_broadcast(table: DataFrame) -> bool:
+    """Whether Spark's size estimate of a table is within its own broadcast threshold."""
+    limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
+def _hot_keys(rows: DataFrame, key: str, rows_per_slice: int) -> list[tuple[int, int]]:
+    """Estimate ``(key hash, slices)`` for the keys that deserve several slices.
+
+    The estimate decides only how rows are spread, never which rows match.
+    """
+    fraction = min(1.0, SAMPLED_ROWS_PER_SLICE / rows_per_slice)
+    sampled_per_slice = rows_per_slice * fraction
+    heaviest = (
+        rows.select(F.xxhash64(F.col(key).cast("string")).alias("key_hash"))
+        .sample(fraction=fraction, seed=0)
+        .groupBy("key_hash")
+        .count()
+        .where(F.col("count") >= 2 * sampled_per_slice)
+        .orderBy(F.desc("count"))
+        .take(MAX_SALTED_KEYS)
+    )
+    return [
+        (key_hash, min(MAX_SLICES_PER_KEY, int(sampled / sampled_per_slice)))
+        for key_hash, sampled in heaviest
+    ]
