@@ -39,8 +39,12 @@ def confusion_counts(scored: DataFrame, by: Sequence[str] = ("model",)) -> DataF
 
 def counts_per_model(scored: DataFrame, models: Sequence[str]) -> DataFrame:
     """Confusion counts of the named models, with zeros for one that scored no row."""
-    names = literal_table(scored.sparkSession, zip(models), "model string")
-    return names.join(confusion_counts(scored), "model", "left").fillna(0)
+    return _for_every_model(confusion_counts(scored), models).fillna(0)
+
+
+def auc_per_model(scored: DataFrame, models: Sequence[str]) -> DataFrame:
+    """Class sizes and ROC AUC of the named models, also of one that scored no row."""
+    return _for_every_model(roc_auc(scored), models).fillna(0, ["positives", "negatives"])
 
 
 def confusion_matrix(counts: DataFrame) -> DataFrame:
@@ -94,6 +98,11 @@ def rank_models(comparison: DataFrame, by: Sequence[str]) -> DataFrame:
     return comparison.withColumn("model_rank", F.row_number().over(order))
 
 
+def _for_every_model(figures: DataFrame, models: Sequence[str]) -> DataFrame:
+    names = literal_table(figures.sparkSession, zip(models), "model string")
+    return names.join(figures, "model", "left")
+
+
 def _group_columns(counts: DataFrame) -> list[str]:
     return [name for name in counts.columns if name not in CELLS]
 

@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from tillscope.functions.text import absolute_image_url, strip
 from tillscope.operators.ordering import first_per_group
 from tillscope.plans.catalog.validation import category_table, check_lines
-from tillscope.sources.catalog import read_catalog_file, write_catalog_file
+from tillscope.sources.catalog import (
+    read_catalog_file,
+    read_category_file,
+    read_product_file,
+    write_catalog_file,
+)
 from tillscope.sources.csv_files import FILE_ORDER
 from tillscope.sources.outputs import OutputFolder
 from tillscope.sources.schemas import PRODUCT_HEADERS
@@ -70,3 +75,21 @@ class Shop:
         rejected = checked.where(F.array_size("problems") > 0).drop("known_categories")
         self.rejected_lines.upsert(rejected, version)
         self.products.upsert(latest_products(checked, self._base_url), version)
+
+
+def import_files(
+    spark: SparkSession,
+    product_file: str,
+    category_file: str,
+    output_dir: str,
+    base_url: str = IMAGE_BASE_URL,
+    first_line_no: int = 1,
+) -> DataFrame:
+    """Import a category file and a product file into the shop's tables; return its products.
+
+    For a file that revises an earlier one, set ``first_line_no`` beyond that one's last line.
+    """
+    lines = read_product_file(spark, product_file, first_line_no)
+    shop = Shop(OutputFolder(spark, output_dir), base_url)
+    shop.load_products(lines, shop.load_categories(read_category_file(spark, category_file)))
+    return shop.products.read()

@@ -12,7 +12,6 @@ from tillscope.operators.summaries import merge_tallies, summarise_tallies, tall
 from tillscope.plans.orders.features import CUSTOMER_FEATURES, ORDER_COLUMNS, enrich_orders
 from tillscope.plans.orders.snapshot import PERSON, orders_with_person
 from tillscope.scratch import materialize
-from tillscope.sources.keyed_table import KeyedTable
 from tillscope.sources.orders import OrderTables
 from tillscope.sources.outputs import OutputFolder
 
@@ -32,7 +31,7 @@ class FeatureStore:
     def __init__(self, spark: SparkSession, path: str | None = None) -> None:
         self._spark = spark
         self._folder = OutputFolder(spark, path)
-        self._features = KeyedTable(spark, self._folder.path("customer_features"), [PERSON])
+        self._features = self._folder.keyed_table("customer_features", [PERSON])
 
     def cutoff(self) -> date | None:
         """The date before which all orders are counted; None for an empty store."""

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.ml.text_encoder import term_weights
 from tillscope.operators.sketches import approx_frequent_values
 from tillscope.operators.vocabulary import VocabularyRules, learn_vocabulary, term_counts
-from tillscope.plans.reviews import overview
+from tillscope.plans.reviews import overview, triage
 from tillscope.plans.reviews.preparation import prepare
-from tillscope.scratch import materialize
+from tillscope.scratch import materialize, spread
 from tillscope.sources.outputs import OutputFolder
 from tillscope.sources.tables import read_table
 
@@ -20,7 +22,7 @@ def prepare_reviews(
 ) -> DataFrame:
     """The usable labelled reviews, as clean text with a 0/1 label and lengths."""
     reviews = read_table(spark, data_dir, "labelled_reviews", declared=False)
-    return prepare(reviews, text_column, label_column)
+    return prepare(spread(reviews, "review_id"), text_column, label_column)
 
 
 def review_overview(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -70,3 +72,10 @@ def approx_frequent_terms(
     """The corpus's frequent words and word pairs, from a sketch instead of counting every pair."""
     occurrences = prepare_reviews(spark, data_dir).select(F.explode(rules.terms()).alias("term"))
     return approx_frequent_values(occurrences, "term")
+
+
+def escalation_keyword_counts(
+    spark: SparkSession, data_dir: str, keywords: Sequence[str] = triage.ESCALATION_KEYWORDS
+) -> DataFrame:
+    """How many reviews each complaint keyword escalates, and how many of those are positive."""
+    return triage.keyword_counts(prepare_reviews(spark, data_dir), keywords)

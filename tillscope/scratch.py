@@ -47,3 +47,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, for a result that several steps read."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Give every core a share of a scan that has too few partitions, ahead of costly per-row work.
+
+    A large input already has enough of them and is left alone.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, key) if rows.rdd.getNumPartitions() < cores else rows

@@ -20,10 +20,16 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
-    """Whether a Spark write to the folder ``path`` ran to its end."""
+    """Whether writing the folder ``path`` ran to its end."""
     return exists(spark, f"{path}/_SUCCESS")
 
 
+def mark_complete(spark: SparkSession, path: str) -> None:
+    """Record that the folder ``path`` is written in full, if Spark has not done so itself."""
+    file_system, marker = _resolve(spark, f"{path}/_SUCCESS")
+    file_system.createNewFile(marker)
+
+
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location

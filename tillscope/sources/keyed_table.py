@@ -8,11 +8,12 @@ saved as ``snapshots/version=N``, after which readers no longer open anything ol
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillscope.operators.joins import lookup_join
 from tillscope.operators.ordering import first_per_group
 from tillscope.sources import files
 
@@ -40,23 +41,26 @@ class KeyedTable:
         self._precedence = [newest_by, "version"] if newest_by else ["version"]
         self._changes_per_snapshot = changes_per_snapshot
 
-    def upsert(self, rows: DataFrame, version: int | None = None) -> None:
-        """Insert or replace rows by key, as the given version or else as the next one."""
+    def upsert(self, rows: DataFrame, version: int | None = None) -> DataFrame:
+        """Insert or replace rows by key, as the given or the next version; return them as stored."""
         if version is None:
             latest = self.latest_version()
             version = 0 if latest is None else latest + 1
-        rows.write.parquet(self._folder("changes", version), mode="overwrite")
+        stored = self._write(rows, self._folder("changes", version))
         if len(self._live_versions()["changes"]) >= self._changes_per_snapshot:
-            snapshot = self._folder("snapshots", self.latest_version())
-            self.read().write.parquet(snapshot, mode="overwrite")
+            self._write(self.read(), self._folder("snapshots", self.latest_version()))
+        return stored
 
     def latest_version(self) -> int | None:
         """The greatest version that was written in full, or None for a table without one."""
         live = self._live_versions()
         return max(live["snapshots"] + live["changes"], default=None)
 
-    def read(self) -> DataFrame:
-        """The current row of every key. A version that is only partly written is not seen."""
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The current row of every key. A version that is only partly written is not seen.
+
+        ``only`` holds distinct values of the first key column, and limits the result to those.
+        """
         parts = [
             self._spark.read.option("basePath", f"{self._path}/{kind}").parquet(
                 *[self._folder(kind, version) for version in versions]
@@ -67,9 +71,16 @@ class KeyedTable:
         if not parts:
             raise FileNotFoundError(f"Nothing has been written to {self._path} yet.")
         stored = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        if only is not None:
+            stored = lookup_join(stored, only, self._keys[0], "left_semi", spread_by=self._keys)
         newest_first = [F.desc(name) for name in self._precedence]
         return first_per_group(stored, "_age", newest_first, self._keys).drop("_age", "version")
 
+    def _write(self, rows: DataFrame, folder: str) -> DataFrame:
+        rows.write.parquet(folder, mode="overwrite")
+        files.mark_complete(self._spark, folder)
+        return self._spark.read.schema(rows.schema).parquet(folder)
+
     def _live_versions(self) -> dict[str, list[int]]:
         """The newest complete snapshot, if any, and the complete changes made after it."""
         snapshot = next(self._complete_versions("snapshots", after=None), None)
@@ -78,7 +89,7 @@ class KeyedTable:
             "changes": list(self._complete_versions("changes", after=snapshot)),
         }
 
-    def _complete_versions(self, kind: str, after: int | None):
+    def _complete_versions(self, kind: str, after: int | None) -> Iterator[int]:
         names = files.list_names(self._spark, f"{self._path}/{kind}")
         numbers = [int(name.partition("=")[2]) for name in names if name.startswith("version=")]
         for version in sorted(numbers, reverse=True):

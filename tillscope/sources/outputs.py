@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from tillscope.scratch import new_folder
+from tillscope.sources import files
 from tillscope.sources.csv_files import DIALECT
 from tillscope.sources.keyed_table import KeyedTable
 
@@ -20,7 +21,7 @@ class OutputFolder:
     """
 
     def __init__(self, spark: SparkSession, path: str | None = None) -> None:
-        self._spark = spark
+        self.spark = spark
         self.root = str(path).rstrip("/") if path else new_folder(spark, "output")
 
     def path(self, name: str) -> str:
@@ -29,12 +30,12 @@ class OutputFolder:
 
     def keyed_table(self, name: str, keys: Sequence[str], newest_by: str | None = None) -> KeyedTable:
         """An output that is upserted instead of replaced."""
-        return KeyedTable(self._spark, self.path(name), keys, newest_by)
+        return KeyedTable(self.spark, self.path(name), keys, newest_by)
 
     def write_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a Parquet table and return it as stored."""
         rows.write.parquet(self.path(name), mode="overwrite")
-        return self._spark.read.schema(rows.schema).parquet(self.path(name))
+        return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
     def write_csv(self, name: str, rows: DataFrame, separator: str = ",") -> str:
         """Write CSV files with a header and return their folder.
@@ -54,4 +55,11 @@ class OutputFolder:
     def write_model(self, name: str, model: PipelineModel) -> str:
         """Save a classifier with its preprocessing and return the path to load it from."""
         model.write().overwrite().save(self.path(name))
+        files.mark_complete(self.spark, self.path(name))
         return self.path(name)
+
+    def write_model_once(self, name: str, fit: Callable[[], PipelineModel]) -> str:
+        """Fit and save a model unless an earlier run saved it in full; return its path."""
+        if files.is_complete(self.spark, self.path(name)):
+            return self.path(name)
+        return self.write_model(name, fit())
