@@ -7,20 +7,21 @@ from pathlib import Path
 
 import pytest
 
-from tillscope.session import build_session
+from tests.awkward_tables import awkward_rows
+from tests.support import add_file
+from tillscope.session import build_local_session
+from tillscope.sources.schemas import SCHEMAS
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session(
-        "local[*]",
-        {
-            "spark.driver.memory": "6g",
+    session = build_local_session(
+        settings={
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # A zone with daylight saving, so that any reliance on the session's zone shows.
             "spark.sql.session.timeZone": "Europe/Vilnius",
-        },
+        }
     )
     session.sparkContext.setLogLevel("ERROR")
     yield session
@@ -42,12 +43,22 @@ def data_dir(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
-@pytest.fixture(params=["sf0.01", "odd"])
-def any_data_dir(request, data_root) -> str:
-    """The regular tables, and the copy with extra nulls and repeats where there is one."""
-    folder = data_root / request.param
-    if not folder.is_dir():
-        pytest.skip(f"There is no {request.param} folder of test tables.")
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory) -> str:
+    """Small tables in which nulls, ties, repeats and boundary values are the rule."""
+    folder = tmp_path_factory.mktemp("awkward")
+    for table, rows in awkward_rows().items():
+        add_file(folder, table, rows[::2])
+        add_file(folder, table, rows[1::2])
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    """Every table, without a row."""
+    folder = tmp_path_factory.mktemp("empty")
+    for table in SCHEMAS:
+        add_file(folder, table, [])
     return str(folder)
 
 

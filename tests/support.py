@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import csv
+import json
 import math
-from collections.abc import Iterable, Mapping
+import sys
+from collections import Counter
+from collections.abc import Iterable, Mapping, Sequence
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +37,33 @@ def add_file(data_dir: Path, table: str, rows: Iterable[Mapping] | pa.Table) ->
         rows = pa.Table.from_pylist(list(rows), schema)
     folder = data_dir / f"{table}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(rows, folder / f"part-{len(list(folder.iterdir()))}.parquet")
+    name = f"part-{len(list(folder.iterdir()))}.parquet"
+    # Spark skips hidden files, so a running stream never sees this one half written.
+    pq.write_table(rows, folder / f".{name}")
+    (folder / f".{name}").rename(folder / name)
+
+
+def write_csv_rows(path: Path, rows: Iterable[Iterable], encoding: str = "utf-8", **dialect) -> str:
+    """Write a CSV file without Spark and return its path."""
+    with path.open("w", encoding=encoding, newline="") as file:
+        csv.writer(file, **dialect).writerows(rows)
+    return str(path)
+
+
+def read_csv_rows(folder: Path | str, **dialect) -> list[dict[str, str]]:
+    """Read a folder of CSV files in name order, without Spark."""
+    csv.field_size_limit(sys.maxsize)
+    rows = []
+    for path in sorted(Path(folder).glob("*.csv")):
+        with path.open(encoding="utf-8", newline="") as file:
+            rows += csv.DictReader(file, **dialect)
+    return rows
+
+
+def read_json_rows(folder: Path) -> list[dict]:
+    """Read a folder of JSON lines, without Spark."""
+    texts = [path.read_text(encoding="utf-8") for path in sorted(folder.glob("*.json"))]
+    return [json.loads(line) for text in texts for line in text.splitlines()]
 
 
 def keyed(rows: DataFrame, *key: str) -> dict:
@@ -52,12 +83,16 @@ def run_sql(sql: str, data_dir: str) -> duckdb.DuckDBPyRelation:
     return connection.sql(sql)
 
 
-def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(
+    actual: DataFrame, sql: str, data_dir: str, may_be_empty: bool = False
+) -> None:
     """The result has the columns, types and rows of the statement's."""
     expected = run_sql(sql, data_dir)
     types = [SPARK_TYPE_NAMES.get(str(kind).lower(), str(kind).lower()) for kind in expected.types]
     assert actual.dtypes == list(zip(expected.columns, types, strict=True))
-    assert_same_rows(actual.collect(), expected.fetchall())
+    rows = expected.fetchall()
+    assert rows or may_be_empty, "The input does not exercise this query."
+    assert_same_rows(actual.collect(), rows)
 
 
 def assert_same_rows(actual: Iterable, expected: Iterable) -> None:
@@ -68,6 +103,20 @@ def assert_same_rows(actual: Iterable, expected: Iterable) -> None:
         assert all(map(_same_value, got, wanted)) and len(got) == len(wanted), f"{got} != {wanted}"
 
 
+def assert_stratified_fifth(sides: Sequence[tuple[int, str]]) -> None:
+    """Of these ``(class, split)``, a fifth is held out, each class in proportion to its size."""
+    held_out = Counter(label for label, split in sides if split == "test")
+    assert held_out.total() == math.ceil(len(sides) / 5)
+    for label, size in Counter(label for label, _ in sides).items():
+        assert abs(held_out[label] - held_out.total() * size / len(sides)) <= 0.5
+
+
+def auc_by_counting(pairs: Iterable[tuple[int, float]]) -> float:
+    """ROC AUC of ``(label, score)`` by comparing every positive with every negative."""
+    labels, scores = np.array(list(pairs)).T
+    return float((np.sign(np.subtract.outer(scores[labels == 1], scores[labels == 0])) + 1).mean() / 2)
+
+
 def physical_plan(rows: DataFrame) -> str:
     """The plan that Spark would run, as text."""
     return rows._jdf.queryExecution().executedPlan().toString()

@@ -22,7 +22,7 @@ REVIEW_SPACE = WHITE_SPACE + "\x1c\x1d\x1e\x1f"
 CLEANING_RULES = (
     (r"<[^>\n]*+>", " "),
     (rf"(?:http|www\.)[^{REVIEW_SPACE}]+", " "),
-    (r"\p{Punct}+", ""),
+    (r"\p{Punct}", ""),
     (r"[\p{Nd}\p{IsWhite_Space}\x1c-\x1f]+", " "),
 )
 

@@ -1,4 +1,4 @@
-"""A lookup join that stays balanced when a few keys hold most of the rows."""
+"""Joining and grouping in ways that stay balanced when a few keys hold most of the rows."""
 
 from __future__ import annotations
 
@@ -56,6 +56,22 @@ def lookup_join(
     return salted.join(repeated, [on, "_salt"], how).drop(*_HELPERS)
 
 
+def gather_unless_hot(
+    rows: DataFrame,
+    key: str,
+    judged_by: DataFrame | None = None,
+    rows_per_slice: int = ROWS_PER_SLICE,
+) -> DataFrame:
+    """Partition by ``key`` if no key is hot, so that all groupings within a key share one shuffle.
+
+    With a hot key the rows are left alone, and each grouping pre-aggregates and shuffles by
+    itself. ``judged_by`` may be a table with the same keys that is cheaper to read than ``rows``.
+    """
+    keys = rows if judged_by is None else judged_by
+    is_hot = not _fits_broadcast(keys) and _hot_keys(keys, key, rows_per_slice)
+    return rows if is_hot else rows.repartition(key)
+
+
 def _fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's size estimate of a table is within its own broadcast threshold."""
     limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -50,15 +50,16 @@ def summarise(rows: DataFrame, key: str, measures: Mapping[str, Measure]) -> Dat
 def tally(rows: DataFrame, key: str, measures: Mapping[str, Measure]) -> DataFrame:
     """Pre-aggregate to one row per key and value of each counted column."""
     counted = _counted_columns(measures)
+    argument = "{}"
     if len(counted) > 1:
-        grouped = rows.groupingSets([[key, column] for column in counted], key, *counted)
-        # Every input row enters one grouping set per counted column, but must be added up once.
-        template = f"if(grouping({counted[0]}) = 0, {{}}({{}}), NULL) AS {{}}"
-    else:
-        grouped = rows.groupBy(key, *counted)
-        template = "{}({}) AS {}"
-    parts = [template.format(*part) for part in _kept_aggregates(measures)]
-    return grouped.agg(*map(F.expr, [f"count(*) AS {_ROWS}", *parts]))
+        # One copy of the row per counted column, with the others blanked; the first is added up.
+        # Unlike grouping sets, this keeps a partitioning by key that the rows already have.
+        blanked = {name: F.expr(f"if(_copy = {no}, {name}, NULL)") for no, name in enumerate(counted)}
+        copies = F.expr(f"explode(sequence(0, {len(counted) - 1}))")
+        rows, argument = rows.withColumn("_copy", copies), "if(_copy = 0, {}, NULL)"
+        counted = [value.alias(name) for name, value in blanked.items()]
+    parts = [f"{how}({argument.format(of)}) AS {name}" for how, of, name in _kept_aggregates(measures)]
+    return rows.groupBy(key, *counted).agg(*map(F.expr, [f"count(*) AS {_ROWS}", *parts]))
 
 
 def merge_tallies(tallies: DataFrame, key: str, measures: Mapping[str, Measure]) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.functions.text import slugify, strip
-from tillscope.operators.joins import lookup_join
+from tillscope.operators.skew import lookup_join
 from tillscope.operators.ordering import first_per_group, with_position
 from tillscope.scratch import materialize
 

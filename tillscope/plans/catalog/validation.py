@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.functions.text import is_blank, strip
-from tillscope.operators.joins import lookup_join
+from tillscope.operators.skew import lookup_join
 
 # The problem that each required field raises when it is blank.
 REQUIRED_FIELDS = {

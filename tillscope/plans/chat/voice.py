@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillscope.functions.audio import is_speech_wav
 from tillscope.functions.text import strip
-from tillscope.operators.joins import lookup_join
+from tillscope.operators.skew import lookup_join
 from tillscope.plans.chat.dialogue import with_reply
 from tillscope.scratch import materialize
 from tillscope.sources.outputs import OutputFolder

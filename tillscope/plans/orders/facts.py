@@ -8,13 +8,15 @@ Callers name the facts they need, and only those are computed.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.functions.times import days_between
-from tillscope.operators.joins import lookup_join
+from tillscope.operators.skew import gather_unless_hot, lookup_join
 from tillscope.operators.summaries import Measure, summarise
+from tillscope.scratch import materialize
 from tillscope.sources.orders import OrderTables
 from tillscope.sources.schemas import SCHEMAS
 
@@ -75,6 +77,21 @@ def items_with_product(items: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def summarise_items(
+    items: DataFrame, products: DataFrame, measures: Mapping[str, Measure] = ITEM_SUMMARY
+) -> DataFrame:
+    """One row per order that has lines. Repeated lines count again."""
+    lines = gather_unless_hot(items_with_product(items, products), "order_id", judged_by=items)
+    return summarise(lines, "order_id", measures)
+
+
+def summarise_payments(
+    payments: DataFrame, measures: Mapping[str, Measure] = PAYMENT_SUMMARY
+) -> DataFrame:
+    """One row per order that has payments. Repeated payments count again."""
+    return summarise(gather_unless_hot(payments, "order_id"), "order_id", measures)
+
+
 def with_order_facts(
     orders: DataFrame, tables: OrderTables, names: Sequence[str], few_orders: bool = False
 ) -> DataFrame:
@@ -91,18 +108,18 @@ def with_order_facts(
         if not few_orders:
             return children
         keys = orders.select("order_id")
-        return lookup_join(children, keys, "order_id", "left_semi", spread_by=children.columns)
-
-    sources = [
-        (wanted(ITEM_FACTS), lambda: items_with_product(relevant(tables.items), tables.products)),
-        (wanted(PAYMENT_FACTS), lambda: relevant(tables.payments)),
-        (wanted(REVIEW_FACTS), lambda: relevant(tables.reviews)),
-    ]
-    enriched = orders
-    for measures, children in sources:
-        if measures:
-            enriched = enriched.join(summarise(children(), "order_id", measures), "order_id", "left")
-    return enriched
+        return materialize(
+            lookup_join(children, keys, "order_id", "left_semi", spread_by=children.columns)
+        )
+
+    summaries = []
+    if measures := wanted(ITEM_FACTS):
+        summaries.append(summarise_items(relevant(tables.items), tables.products, measures))
+    if measures := wanted(PAYMENT_FACTS):
+        summaries.append(summarise_payments(relevant(tables.payments), measures))
+    if measures := wanted(REVIEW_FACTS):
+        summaries.append(summarise(relevant(tables.reviews), "order_id", measures))
+    return reduce(lambda left, right: left.join(right, "order_id", "left"), summaries, orders)
 
 
 def with_delivery_days(orders: DataFrame, delivered: Column | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.operators.joins import lookup_join
+from tillscope.operators.skew import lookup_join
 from tillscope.plans.orders.snapshot import PERSON, Horizon, Snapshot
 from tillscope.sources.tables import literal_table
 

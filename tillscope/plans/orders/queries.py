@@ -49,8 +49,7 @@ def order_snapshot(spark: SparkSession, data_dir: str, days: int = PREDICTION_DA
 
 def order_payment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Amount, instalments and number of payment types per order."""
-    payments = OrderTables.from_parquet(spark, data_dir).payments
-    return summarise(payments, "order_id", facts.PAYMENT_SUMMARY)
+    return facts.summarise_payments(OrderTables.from_parquet(spark, data_dir).payments)
 
 
 def order_review_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,8 +61,7 @@ def order_review_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_item_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, value, variety and main category of each order's basket."""
     tables = OrderTables.from_parquet(spark, data_dir)
-    lines = facts.items_with_product(tables.items, tables.products)
-    return summarise(lines, "order_id", facts.ITEM_SUMMARY)
+    return facts.summarise_items(tables.items, tables.products)
 
 
 def enriched_orders(spark: SparkSession, data_dir: str, days: int = PREDICTION_DAYS) -> DataFrame:

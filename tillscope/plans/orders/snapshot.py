@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.functions.times import time_literal
-from tillscope.operators.joins import lookup_join
+from tillscope.operators.skew import lookup_join
 from tillscope.scratch import materialize
 from tillscope.sources.orders import OrderTables
 

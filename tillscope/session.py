@@ -6,6 +6,7 @@ the settings below, which only affect speed.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -19,8 +20,21 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Boosting checkpoints its residuals every few trees; let Spark collect the stale copies.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A search runs the same plans for every fold; keep their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # The streams keep a row per person, order or turn, which belongs on disk and not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# In one JVM that does all the work, throughput matters more than short pauses.
+LOCAL_JVM_OPTIONS = (
+    "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages "
+    "-XX:MetaspaceSize=512m"
+)
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -28,3 +42,15 @@ def build_session(
     """Return a session with the library's settings; ``spark-submit`` picks the master if unset."""
     builder = SparkSession.builder.appName("tillscope").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def build_local_session(
+    cores: int | str = "*", memory: str = "8g", settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """Return a session that runs on this machine alone, with one shuffle partition per core."""
+    local = {
+        "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": LOCAL_JVM_OPTIONS,
+        "spark.sql.shuffle.partitions": str(os.cpu_count() if cores == "*" else cores),
+    }
+    return build_session(f"local[{cores}]", {**local, **(settings or {})})

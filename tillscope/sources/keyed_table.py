@@ -13,7 +13,7 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillscope.operators.joins import lookup_join
+from tillscope.operators.skew import lookup_join
 from tillscope.operators.ordering import first_per_group
 from tillscope.sources import files
 
