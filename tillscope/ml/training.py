@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.ml.encoding import FEATURES, Encoder, Encoding
-from tillscope.ml.learners import BALANCED_WEIGHT, Learner, Shape
+from tillscope.ml.learners import BALANCED_WEIGHT, Learner, Shape, TreeLearner
 from tillscope.operators.metrics import predicted_label
 from tillscope.operators.profiling import class_balance
 from tillscope.scratch import materialize, spread
@@ -71,13 +71,12 @@ def encode(encoding: Encoding, rows: DataFrame, key: str, label: str, *kept: str
     """Compute ``(key, label, features)`` once, for any number of fits."""
     if not encoding.slot_names:
         raise ValueError("The training rows give no features to learn from.")
-    # Declaring the sizes saves MLlib a scan, and keeps two classes where a fold has just one.
-    classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+    # The bare size replaces a description of every slot, which each task would be sent.
     slots = {"ml_attr": {"num_attrs": len(encoding.slot_names)}}
     return materialize(
         encoding.transform(rows).select(
             F.col(key).alias("key"),
-            F.col(label).cast("double").alias("label", metadata=classes),
+            F.col(label).cast("double").alias("label"),
             F.col(FEATURES).alias(FEATURES, metadata=slots),
             *kept,
         )
@@ -107,6 +106,9 @@ class TrainingSet:
         # Trees sample rows by position, so a fixed layout makes a fit repeatable, also on retries.
         tasks = self._task_count(learner, shape, concurrent_fits)
         vectors = self._vectors.repartition(tasks, "key").sortWithinPartitions("key")
+        if isinstance(learner, TreeLearner):
+            # Trees that saw only class 0 would otherwise give no probability for class 1.
+            vectors = vectors.withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": 2}})
         head = []
         if shape != self._shape:
             head.append(VectorSlicer(indices=used, inputCol=FEATURES, outputCol="_used_features"))
