@@ -46,7 +46,9 @@ WORDS = [
     *['"', "\\", ",", "\r\n", "\r", "\t", "\x1c", "\x85", NO_BREAK, "„quoted“"],
 ]
 LABELS = [None, "", "positive", " POS\t", "1", f"{NO_BREAK}Negative", "neg", "0", "1.0", "neutral"]
-PHRASES = [None, "", " ", "hi", " hi  there ", "stop.", "viso", "gero", "ką?", "a\tb", "x", "y", "z"]
+PHRASES = [
+    None, "", " ", "hi", " hi  there ", "stop.", "viso", "gero", "ką?", "a\tb", "x", "y", "z"
+]
 STOPS = [" STOP ", "q", "exit", f"Baigti{NO_BREAK}", "viso gero"]
 
 
@@ -120,7 +122,10 @@ def _orders(draw: random.Random) -> dict[str, list[dict]]:
             payment_value=AMOUNTS,
         ),
         "order_reviews": children(
-            350, review_score=[None, 1, 3, 5], review_creation_date=times, review_answer_timestamp=times
+            350,
+            review_score=[None, 1, 3, 5],
+            review_creation_date=times,
+            review_answer_timestamp=times,
         ),
     }
 
@@ -132,7 +137,9 @@ def _text(draw: random.Random) -> str | None:
 
 def _reviews(draw: random.Random) -> dict[str, list[dict]]:
     ids = [-(2**63), *range(-20, 200), 2**63 - 1]
-    rows = [{"review_id": no, "review": _text(draw), "sentiment": draw.choice(LABELS)} for no in ids]
+    rows = [
+        {"review_id": no, "review": _text(draw), "sentiment": draw.choice(LABELS)} for no in ids
+    ]
     for extreme in (rows[0], rows[-1]):
         extreme.update(review="good enough", sentiment="pos")
     return {"labelled_reviews": rows}
@@ -154,7 +161,9 @@ def _catalog(draw: random.Random) -> dict[str, list[dict]]:
             "active": field("1", "1", " 1 ", "0", "yes"),
             "product_name": field(*names),
             "categories": field(",".join(draw.choices(categories, k=3))),
-            "price": field("20", " 60.00", "49.9", "60.01", "0", "999999999.99", "12,50", "1e2", "5."),
+            "price": field(
+                "20", " 60.00", "49.9", "60.01", "0", "999999999.99", "12,50", "1e2", "5."
+            ),
             "long_description": field(" text ", "a;b\nc"),
             "image_urls": field("a/1.png", "a/1.png,b/2.png ", "plain.png", "folder/"),
         }
@@ -198,7 +207,9 @@ def _chats(draw: random.Random) -> dict[str, list[dict]]:
         return pick([None, [], [make()], [make()], [make(), make()]])
 
     numbers = [-65, -64, -1, 0, 1, 2, 62, 63, 64, 65, 127, 128, 2**40, 2**63 - 1]
-    keys = [(conv, turn) for conv in range(-3, 40) for turn in draw.sample(numbers, pick([1, 5, 12]))]
+    keys = [
+        (conv, turn) for conv in range(-3, 40) for turn in draw.sample(numbers, pick([1, 5, 12]))
+    ]
     turns = [
         {
             "conv_id": conv,
@@ -206,7 +217,9 @@ def _chats(draw: random.Random) -> dict[str, list[dict]]:
             "channel": pick(["text", "voice", "voice", "file", "Text"]),
             "logged_at": datetime(2024, 3, 30, 22) + timedelta(minutes=draw.randrange(600)),
             "typed_text": phrase(),
-            "messages": some(lambda: pick([None, {"texts": some(phrase)}, {"texts": some(phrase)}])),
+            "messages": some(
+                lambda: pick([None, {"texts": some(phrase)}, {"texts": some(phrase)}])
+            ),
         }
         for conv, turn in keys
     ]

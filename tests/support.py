@@ -69,7 +69,9 @@ def read_json_rows(folder: Path) -> list[dict]:
 def keyed(rows: DataFrame, *key: str) -> dict:
     """Collect rows into a dictionary, insisting that the key is unique."""
     collected = rows.collect()
-    by_key = {row[key[0]] if len(key) == 1 else tuple(row[k] for k in key): row for row in collected}
+    by_key = {
+        row[key[0]] if len(key) == 1 else tuple(row[k] for k in key): row for row in collected
+    }
     assert len(by_key) == len(collected), f"{key} is not unique"
     return by_key
 
@@ -114,7 +116,9 @@ def assert_stratified_fifth(sides: Sequence[tuple[int, str]]) -> None:
 def auc_by_counting(pairs: Iterable[tuple[int, float]]) -> float:
     """ROC AUC of ``(label, score)`` by comparing every positive with every negative."""
     labels, scores = np.array(list(pairs)).T
-    return float((np.sign(np.subtract.outer(scores[labels == 1], scores[labels == 0])) + 1).mean() / 2)
+    return float(
+        (np.sign(np.subtract.outer(scores[labels == 1], scores[labels == 0])) + 1).mean() / 2
+    )
 
 
 def physical_plan(rows: DataFrame) -> str:

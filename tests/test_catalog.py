@@ -8,7 +8,13 @@ from decimal import Decimal
 import pytest
 
 from tests.awkward_tables import awkward_rows
-from tests.support import assert_matches_sql, assert_same_rows, read_csv_rows, run_sql, write_csv_rows
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    read_csv_rows,
+    run_sql,
+    write_csv_rows,
+)
 from tillscope.plans.catalog import queries, storefront, validation
 from tillscope.plans.catalog.importing import Shop, write_import_file
 from tillscope.plans.specifications import specification
@@ -79,11 +85,17 @@ def test_every_product_gets_as_many_suggestions_as_it_can(spark, request, folder
 def test_suggestions_are_the_nearest_in_price(spark):
     rows = [("Rings", code, Decimal(price)) for price, code in enumerate("gfedcba")]
     listing = literal_table(spark, rows, "category_name string, product_code string, price decimal")
-    related = storefront.related_products(listing, suggestions=2).where("product_code IN ('a', 'd')")
+    related = storefront.related_products(listing, suggestions=2).where(
+        "product_code IN ('a', 'd')"
+    )
     assert sorted(related.collect()) == [("a", 1, "b"), ("a", 2, "c"), ("d", 1, "c"), ("d", 2, "e")]
 
 
 def test_only_approved_comments_of_a_comment_file_count(spark, tmp_path):
-    rows = [COMMENT_HEADERS.values(), ("Cup", "x", "5", "no", "Pending"), (" Cup", "y", "4.5", "a;b", "Approved ")]
+    rows = [
+        COMMENT_HEADERS.values(),
+        ("Cup", "x", "5", "no", "Pending"),
+        (" Cup", "y", "4.5", "a;b", "Approved "),
+    ]
     comments = read_comment_file(spark, write_csv_rows(tmp_path / "c.csv", rows, delimiter=";"))
     assert storefront.approved_comments(comments).collect() == [("Cup", 2, "y", None, "a;b")]

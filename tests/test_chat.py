@@ -1,4 +1,4 @@
-"""Transcripts, replies and sessions. All turns, recordings and services are made up for the tests."""
+"""Transcripts, replies and sessions. Turns, recordings and services are made up for the tests."""
 
 from __future__ import annotations
 
@@ -11,14 +11,14 @@ from tillscope.sources.outputs import OutputFolder
 from tillscope.sources.recordings import read_recordings
 
 
-def heard(spark, turns, spoken=()):
+def logs(spark, turns, spoken=()):
     """Turns as ``(conv_id, turn, channel, typed_text)`` and speech as ``(conv_id, turn, text)``."""
     names = ("conv_id", "turn", "channel", "typed_text")
     segments = [
         {"conv_id": conv, "turn": turn, "segment_no": 0, "alternatives": [text]}
         for conv, turn, text in spoken
     ]
-    return dialogue.heard_turns(
+    return (
         input_table(spark, "chat_turns", [dict(zip(names, turn, strict=True)) for turn in turns]),
         input_table(spark, "speech_segments", segments),
     )
@@ -44,16 +44,16 @@ def test_each_channel_has_its_own_stop_phrases(spark):
         (6, 0, "file", "stop"),
     ]
     spoken = [(1, 0, "stop"), (3, 0, "stop"), (5, 0, "Viso gero"), (6, 0, "stop")]
-    endings = sorted(sessions.endings(sessions.turn_blocks(heard(spark, turns, spoken))).collect())
+    endings = sorted(sessions.find_endings(*logs(spark, turns, spoken)).collect())
     assert [row.stop_reason for row in endings] == [None, "typed", "command", None, "spoken", None]
 
 
 def test_a_long_session_is_numbered_without_gaps_up_to_its_first_stop(spark, as_on_a_cluster):
     said = {30: "stop.", 1500: "STOP", 1800: "exit"}
-    turns = heard(spark, [(1, no, "text", said.get(no, "hi")) for no in range(0, 2100, 3)] * 2)
-    replay = sorted(sessions.replay(turns).collect())
+    log = logs(spark, [(1, no, "text", said.get(no, "hi")) for no in range(0, 2100, 3)] * 2)
+    replay = sorted(sessions.replay(dialogue.heard_turns(*log)).collect())
     assert [(row.exchange_no, row.turn) for row in replay] == list(enumerate(range(0, 1500, 3), 1))
-    assert sessions.endings(sessions.turn_blocks(turns)).collect() == [(1, 1500, "typed", 500, 200)]
+    assert sessions.find_endings(*log).collect() == [(1, 1500, "typed", 500, 200)]
 
 
 def test_recordings_are_answered_with_as_few_service_calls_as_possible(spark, tmp_path):

@@ -96,7 +96,9 @@ def test_image_addresses_keep_the_last_file_name(spark):
 
 @pytest.mark.parametrize("longest", [1, 2, 3])
 def test_terms_bridge_stop_words_and_count_overlaps(spark, longest):
-    words = {"waste of money": ["waste", "money"], "no no no x—ok": ["no", "no", "no", "ok"], "a": []}
+    words = {
+        "waste of money": ["waste", "money"], "no no no x—ok": ["no", "no", "no", "ok"], "a": []
+    }
 
     def counts(value):
         return terms.counted(terms.terms(value, max_term_words=longest))
@@ -119,6 +121,8 @@ def test_only_the_exact_shape_of_a_real_time_parses(spark):
 def test_days_are_floored_and_ignore_daylight_saving(spark):
     # The session's zone skips this hour.
     start = times.time_literal(datetime(2024, 3, 31, 3, 30))
-    ends = [datetime(2024, 4, 1, 3, 29), datetime(2024, 4, 1, 3, 30), datetime(2024, 3, 31, 2), None]
+    ends = [
+        datetime(2024, 4, 1, 3, 29), datetime(2024, 4, 1, 3, 30), datetime(2024, 3, 31, 2), None
+    ]
     days = apply(spark, lambda end: times.days_between(start, end), ends, "timestamp_ntz")
     assert days == [0, 1, -1, None]

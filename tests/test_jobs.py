@@ -37,7 +37,10 @@ def run(spark, *words, **options) -> int:
 
 
 def assert_reports_agree(output: Path, model: str, test_rows: int, accuracy: float, f1: float):
-    report = {line["report_line"]: line for line in read_json_rows(output / f"classification_report_{model}")}
+    report = {
+        line["report_line"]: line
+        for line in read_json_rows(output / f"classification_report_{model}")
+    }
     assert (report["positive"]["accuracy"], report["positive"]["f1"]) == (accuracy, f1)
     cells = read_csv_rows(output / f"confusion_matrix_{model}")
     assert sum(int(cell["row_count"]) for cell in cells) == test_rows
@@ -54,9 +57,27 @@ def test_the_grids_have_their_full_sizes():
     }
 
 
-def test_the_purchase_job_from_exports_to_scores(spark, tiny_dir, tmp_path):
+@pytest.fixture
+def order_exports(tiny_dir, tmp_path) -> str:
     for table, name in EXPORT_NAMES.items():
         export(f"FROM {table}", tiny_dir, tmp_path / f"{name}.csv")
+    return str(tmp_path)
+
+
+def test_a_strict_test_keeps_people_together_in_split_and_folds(
+    spark, order_exports, tmp_path, monkeypatch
+):
+    def stop_with_rows(output, rows, contenders):
+        raise InterruptedError(rows.select("customer_unique_id", "split", "fold").collect())
+
+    monkeypatch.setattr("tillscope.plans.purchase.job.select_model", stop_with_rows)
+    with pytest.raises(InterruptedError) as stopped:
+        run(spark, "purchase-model", "--strict-test", data_dir=order_exports, output_dir=tmp_path)
+    (accounts,) = stopped.value.args
+    assert len(set(accounts)) == len({person for person, _, _ in accounts}) < len(accounts)
+
+
+def test_the_purchase_job_from_exports_to_scores(spark, tiny_dir, order_exports, tmp_path):
     boosting = purchase_models.BOOSTING.with_settings(trees=2, max_depth=2)
     forest = purchase_models.FOREST.with_settings(trees=5, max_depth=3)
     small = {
@@ -64,30 +85,41 @@ def test_the_purchase_job_from_exports_to_scores(spark, tiny_dir, tmp_path):
         "random_forest": purchase_models.Contender(forest, Grid(forest, min_split_rows=[2, 5])),
     }
     output = tmp_path / "output"
-    ranked = run_purchase_job(spark, str(tmp_path), str(output), "small", modes={"small": small})
+    ranked = run_purchase_job(spark, order_exports, str(output), "small", modes={"small": small})
 
-    rows = sorted(ranked.collect(), key=lambda r: (-r.test_f1, -r.test_roc_auc, -r.cv_f1_mean, r.model))
+    rows = sorted(
+        ranked.collect(), key=lambda r: (-r.test_f1, -r.test_roc_auc, -r.cv_f1_mean, r.model)
+    )
     accounts = row_count("customer_dataset", tiny_dir)
     assert [row.model_rank for row in rows] == [1, 2]
-    assert [row["model"] for row in read_csv_rows(output / "model_comparison")] == [r.model for r in rows]
+    comparison = read_csv_rows(output / "model_comparison")
+    assert [line["model"] for line in comparison] == [row.model for row in rows]
     for row in rows:
         assert (row.train_rows + row.test_rows, row.test_rows) == (accounts, -(-accounts // 5))
         assert json.loads(row.best_params) in small[row.model].grid.settings
         assert_reports_agree(output, row.model, row.test_rows, row.test_accuracy, row.test_f1)
         assert read_csv_rows(output / f"roc_curve_{row.model}")[-1]["tpr"] == "1.0"
-        assert read_csv_rows(output / f"feature_importance_{row.model}")[0]["importance_rank"] == "1"
+        importances = read_csv_rows(output / f"feature_importance_{row.model}")
+        assert importances[0]["importance_rank"] == "1"
     sizes = {"dataset_profile": 27, "class_counts": 2, "correlations": 36, "dataset_preview": 20}
     assert {name: len(read_csv_rows(output / name)) for name in sizes} == sizes
-    (summary,), (winner,) = (read_json_rows(output / n) for n in ("run_summary", "best_model_summary"))
+    (summary,), (winner,) = (
+        read_json_rows(output / n) for n in ("run_summary", "best_model_summary")
+    )
     assert summary["best_model"] == winner["model"] == rows[0].model
     assert (summary["prediction_days"], sum(summary["class_counts"].values())) == (90, accounts)
 
-    assert run(spark, "score-customers", data_dir=tmp_path, model_path=winner["model_path"], output_dir=output) == 0
+    inputs = {"data_dir": order_exports, "model_path": winner["model_path"]}
+    assert run(spark, "score-customers", **inputs, output_dir=output) == 0
     assert spark.read.parquet(str(output / "customer_scores")).count() > accounts
 
 
 def test_the_sentiment_job_from_a_file_to_a_queue(spark, tiny_dir, tmp_path):
-    source = export("SELECT sentiment AS mood, review AS body FROM labelled_reviews", tiny_dir, tmp_path / "in.csv")
+    source = export(
+        "SELECT sentiment AS mood, review AS body FROM labelled_reviews",
+        tiny_dir,
+        tmp_path / "in.csv",
+    )
     small = {
         "logistic_regression": Grid(sentiment_models.LOGISTIC, c_value=[0.5, 2.0]),
         "mlp": Grid(sentiment_models.NETWORK, max_features=[20_000], hidden_layers=[(3,)]),
@@ -96,15 +128,20 @@ def test_the_sentiment_job_from_a_file_to_a_queue(spark, tiny_dir, tmp_path):
     for stale in ("flagged_reviews", "best_model"):
         (output / stale).mkdir(parents=True)
         write_csv_rows(output / stale / "part-stale.csv", [["queue_position"], ["0"]])
-    ranked = keyed(run_sentiment_job(spark, source, str(output), "body", "mood", small), "model_rank")
+    ranked = keyed(
+        run_sentiment_job(spark, source, str(output), "body", "mood", small), "model_rank"
+    )
 
     reviews = row_count("prepare_reviews", tiny_dir)
     assert ranked[1].f1 >= ranked[2].f1
     for row in ranked.values():
         assert (row.train_rows + row.test_rows, row.test_rows) == (reviews, -(-reviews // 5))
         assert_reports_agree(output, row.model, row.test_rows, row.accuracy, row.f1)
-    (dataset,), (summary,) = (read_json_rows(output / n) for n in ("dataset_summary", "run_summary"))
-    assert dataset["row_count"] == sum(one["row_count"] for one in dataset["label_counts"]) == reviews
+    (dataset,), (summary,) = (
+        read_json_rows(output / n) for n in ("dataset_summary", "run_summary")
+    )
+    per_label = [one["row_count"] for one in dataset["label_counts"]]
+    assert dataset["row_count"] == sum(per_label) == reviews
     assert [one["bin_no"] for one in dataset["length_histogram"]] == list(range(40))
     assert summary["models_compared"] == [ranked[1].model, ranked[2].model]
     positions = [int(row["queue_position"]) for row in read_csv_rows(output / "flagged_reviews")]
@@ -112,7 +149,8 @@ def test_the_sentiment_job_from_a_file_to_a_queue(spark, tiny_dir, tmp_path):
 
     # These reviews are made up for the test.
     unlabelled = write_csv_rows(tmp_path / "new.csv", [["review"], ["?"], ["I want a REFUND."]])
-    assert run(spark, "triage", input_path=unlabelled, model_path=summary["model_path"], output_dir=output) == 0
+    inputs = {"input_path": unlabelled, "model_path": summary["model_path"]}
+    assert run(spark, "triage", **inputs, output_dir=output) == 0
     (queued,) = read_csv_rows(output / "flagged_reviews")
     assert (queued["review_id"], queued["response_needed"]) == ("2", "1")
 
@@ -120,14 +158,21 @@ def test_the_sentiment_job_from_a_file_to_a_queue(spark, tiny_dir, tmp_path):
 def test_the_catalog_commands(spark, tiny_dir, tmp_path, monkeypatch):
     lines = "SELECT * EXCLUDE (line_no) FROM catalog_products ORDER BY line_no"
     products = export(lines, tiny_dir, tmp_path / "p.csv", PRODUCT_HEADERS.values(), delimiter=";")
-    categories = export("FROM catalog_categories", tiny_dir, tmp_path / "c.csv", CATEGORY_HEADERS.values(), delimiter=";")
+    categories = export(
+        "FROM catalog_categories",
+        tiny_dir,
+        tmp_path / "c.csv",
+        CATEGORY_HEADERS.values(),
+        delimiter=";",
+    )
     monkeypatch.setenv("IMAGE_BASE_URL", "https://images.example")
 
     assert run(spark, "import-file", source=products, destination=tmp_path) == 0
     written = read_csv_rows(tmp_path / "products_import", delimiter=";")
     assert written[0][PRODUCT_HEADERS["image_urls"]].startswith("https://images.example/")
 
-    assert run(spark, "shop-load", product_file=products, category_file=categories, output_dir=tmp_path) == 0
+    inputs = {"product_file": products, "category_file": categories}
+    assert run(spark, "shop-load", **inputs, output_dir=tmp_path) == 0
     stored = spark.read.parquet(str(tmp_path / "products" / "changes"))
     assert stored.count() == row_count("catalog_shop_load", tiny_dir)
 

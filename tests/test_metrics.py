@@ -27,7 +27,9 @@ def noisy_scores(count, decimals):
 def all_points(pairs):
     labels, scores = np.array(pairs).T
     admitted = [scores >= threshold for threshold in np.unique(scores)[::-1]]
-    return np.array([(0, 0)] + [((1 - labels[rows]).sum(), labels[rows].sum()) for rows in admitted])
+    return np.array(
+        [(0, 0)] + [((1 - labels[rows]).sum(), labels[rows].sum()) for rows in admitted]
+    )
 
 
 @pytest.mark.parametrize(
@@ -62,7 +64,9 @@ def test_the_report_averages_plainly_and_by_support(spark):
 
 
 def test_the_area_equals_counting_all_pairs(spark):
-    models = {"tied": noisy_scores(400, 1), "distinct": noisy_scores(400, 9), "flat": [(0, 0.5), (1, 0.5)]}
+    models = {
+        "tied": noisy_scores(400, 1), "distinct": noisy_scores(400, 9), "flat": [(0, 0.5), (1, 0.5)]
+    }
     areas = keyed(roc.roc_auc(scored(spark, **models, lonely=[(1, 0.2)])), "model")
     for model, pairs in models.items():
         assert areas[model].roc_auc == pytest.approx(auc_by_counting(pairs), abs=1e-12)

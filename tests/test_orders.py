@@ -41,7 +41,9 @@ def shop(spark, orders, delivered=None, **children):
 
 
 def test_the_window_opens_at_the_cutoff_and_ends_before_the_last_day(spark):
-    times = ["2020-03-30 23:59:59", "2020-03-31 00:00:00", "2020-04-09 23:59:59", "2020-04-10 00:00:00"]
+    times = [
+        "2020-03-30 23:59:59", "2020-03-31 00:00:00", "2020-04-09 23:59:59", "2020-04-10 00:00:00"
+    ]
     tables = shop(spark, [*[(time, "a1", time) for time in times], LATEST])
     periods = keyed(label_periods(take_snapshot(tables, 10)), "order_id")
     assert [periods[time].period for time in times] == ["history", "future", "future", "unused"]
@@ -96,7 +98,8 @@ def test_the_dataset_is_replaced_by_a_good_run_and_kept_by_a_failed_one(
     queries.customer_dataset(spark, awkward_dir, 365, str(tmp_path))
     with pytest.raises(UnusableDataset):
         queries.customer_dataset(spark, empty_dir, 90, str(tmp_path))
-    expected = run_sql(specification("horizon_datasets"), awkward_dir).filter("prediction_days = 365")
+    all_horizons = run_sql(specification("horizon_datasets"), awkward_dir)
+    expected = all_horizons.filter("prediction_days = 365")
     stored = spark.read.parquet(str(tmp_path / "customer_dataset"))
     assert_same_rows(stored.collect(), expected.fetchall())
 

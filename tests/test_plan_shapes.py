@@ -15,7 +15,9 @@ pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
 
 def test_a_review_is_cleaned_and_split_once_without_a_shuffle(spark, tiny_dir):
-    plan = physical_plan(term_counts(prepare(read_table(spark, tiny_dir, "labelled_reviews")), "review_id"))
+    plan = physical_plan(
+        term_counts(prepare(read_table(spark, tiny_dir, "labelled_reviews")), "review_id")
+    )
     assert (plan.count("Punct"), plan.count("regexp_extract_all")) == (1, 1)
     assert "Exchange" not in plan and "Python" not in plan
 
@@ -27,10 +29,14 @@ def test_product_lines_are_checked_where_they_lie(spark, tiny_dir):
 def test_each_table_is_shuffled_by_order_just_once(spark, tiny_dir):
     plan = physical_plan(orders.enriched_orders(spark, tiny_dir))
     assert plan.count("Exchange hashpartitioning(order_id") == 4
-    assert not any(word in plan for word in ("Cartesian", "NestedLoop", "SinglePartition", "Python"))
+    assert not any(
+        word in plan for word in ("Cartesian", "NestedLoop", "SinglePartition", "Python")
+    )
 
 
 def test_a_profile_reads_only_the_columns_and_tables_that_it_needs(spark, tiny_dir):
     plan = physical_plan(orders.last_order_profile(spark, tiny_dir))
-    for unused in ("order_approved_at", "customer_city", "seller_id", "payment_value", "review_score"):
+    for unused in (
+        "order_approved_at", "customer_city", "seller_id", "payment_value", "review_score"
+    ):
         assert unused not in plan

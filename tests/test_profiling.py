@@ -37,8 +37,11 @@ def test_constant_single_and_empty_columns(spark):
 def test_an_empty_table_still_has_a_row_per_column(spark):
     rows = literal_table(spark, [], "a int, b double")
     assert [row.value_count for row in profiling.profile_table(rows).collect()] == [0, 0]
-    assert sorted(profiling.missing_values(rows).collect()) == [("a", "int", 0, 1), ("b", "double", 0, 2)]
-    assert [row[2:] for row in profiling.correlations(rows, ["a", "b"]).collect()] == [(0, None)] * 4
+    assert sorted(profiling.missing_values(rows).collect()) == [
+        ("a", "int", 0, 1), ("b", "double", 0, 2)
+    ]
+    correlations = profiling.correlations(rows, ["a", "b"]).collect()
+    assert [row[2:] for row in correlations] == [(0, None)] * 4
 
 
 def test_times_are_floored_to_the_second_also_before_1970(spark):
@@ -69,7 +72,9 @@ def test_histograms_are_binned_like_numpy_does(spark, values):
 
 def test_balanced_weights_cover_only_the_classes_that_occur(spark):
     def balance(*labels):
-        return sorted(profiling.class_balance(literal_table(spark, zip(labels), "y int"), "y").collect())
+        return sorted(
+            profiling.class_balance(literal_table(spark, zip(labels), "y int"), "y").collect()
+        )
 
     assert balance(0, 0, 0, 1) == [(0, 3, 0.75, 4 / 6), (1, 1, 0.25, 2)]
     assert balance(1, 1) == [(1, 2, 1, 1)]

@@ -35,7 +35,9 @@ def reviews(spark):
 
 def test_labels_are_read_in_any_spelling_from_any_column(spark):
     labels = [" POS\t", "0", "Negative", "neutral", "1.0", None]
-    rows = [*[(no, "Fine", label) for no, label in enumerate(labels)], (8, "42!", "1"), (9, None, "1")]
+    rows = [
+        *[(no, "Fine", label) for no, label in enumerate(labels)], (8, "42!", "1"), (9, None, "1")
+    ]
     raw = literal_table(spark, rows, "review_id long, `the.text` string, label string")
     prepared = sorted(prepare(raw, "the.text", "label").collect())
     assert [row[:3] for row in prepared] == [(0, "pos", 1), (1, "0", 0), (2, "negative", 0)]

@@ -65,7 +65,10 @@ def test_holdout_and_folds_have_exact_sizes(spark, sizes):
 
 def test_the_holdout_depends_on_the_seed_and_on_nothing_else(spark):
     def held_out(rows, split=sampling.stratified_holdout, **options):
-        return {row.id for row in split(rows, "id", "label", **options).where("split = 'test'").collect()}
+        return {
+            row.id
+            for row in split(rows, "id", "label", **options).where("split = 'test'").collect()
+        }
 
     rows = labelled(spark, 2000, 2000)
     chosen = held_out(rows)

@@ -25,13 +25,15 @@ def test_writing_again_replaces_that_output_and_nothing_else(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "mine"
 
 
-def test_the_latest_version_wins_and_repeating_it_changes_nothing(spark, tmp_path):
+def test_the_latest_version_wins_and_cannot_be_rewritten(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"])
-    table.upsert(rows(spark, a=5, b=1), 9)
+    table.upsert(rows(spark, a=5, b=1), version=9)
     for _ in range(2):
-        table.upsert(rows(spark, a=2, c=3), 10)
+        table.upsert(rows(spark, a=2, c=3))
         assert sorted(table.read().collect()) == [("a", 2), ("b", 1), ("c", 3)]
     assert table.read(only=rows(spark, a=0).select("key")).collect() == [("a", 2)]
+    with pytest.raises(ValueError, match="already at version 11"):
+        table.upsert(rows(spark, a=0), version=11)
 
 
 def test_a_late_older_row_loses_also_against_a_snapshot(spark, tmp_path):

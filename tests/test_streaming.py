@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support import add_file, assert_matches_sql, assert_same_rows
+from tillscope.plans.catalog.queries import catalog_shop_load
 from tillscope.plans.sentiment.queries import catalog_review_triage
 from tillscope.plans.specifications import specification
 from tillscope.sources.outputs import OutputFolder
@@ -58,18 +59,33 @@ def run_in_pieces(spark, query, streamed, source_dir, work_dir: Path):
         (queries.stream_chat_sessions, ["chat_turns"], "session_endings"),
     ],
 )
-def test_a_stream_ends_with_the_batch_result(spark, awkward_dir, tmp_path, query, streamed, statement):
+def test_a_stream_ends_with_the_batch_result(
+    spark, awkward_dir, tmp_path, query, streamed, statement
+):
     result = run_in_pieces(spark, query, streamed, awkward_dir, tmp_path)
     assert_matches_sql(result, specification(statement), awkward_dir)
 
 
+def test_a_stream_carries_on_from_a_batch_import(spark, tiny_dir, tmp_path):
+    lines = pq.read_table(f"{tiny_dir}/catalog_products.parquet")
+    categories = pq.read_table(f"{tiny_dir}/catalog_categories.parquet")
+    for name, part in (("first", lines[:25]), ("later", lines[25:])):
+        add_file(tmp_path / name, "catalog_products", part)
+        add_file(tmp_path / name, "catalog_categories", categories)
+    catalog_shop_load(spark, str(tmp_path / "first"), output_dir=str(tmp_path / "shop"))
+    products = queries.stream_catalog_upsert(spark, str(tmp_path / "later"), str(tmp_path / "shop"))
+    assert_matches_sql(products, specification("catalog_shop_load"), tiny_dir)
+
+
 def test_a_table_kept_as_one_file_can_be_streamed(spark, tiny_dir):
     result = queries.stream_transcripts(spark, tiny_dir)
     assert_matches_sql(result, specification("assemble_transcripts"), tiny_dir)
 
 
 def test_streamed_comments_get_the_decisions_of_the_batch_job(spark, data_dir, tmp_path):
-    result = run_in_pieces(spark, queries.stream_review_triage, ["catalog_reviews"], data_dir, tmp_path)
+    result = run_in_pieces(
+        spark, queries.stream_review_triage, ["catalog_reviews"], data_dir, tmp_path
+    )
     expected = catalog_review_triage(spark, data_dir).drop("product_name")
     assert_same_rows(result.collect(), expected.collect())
 

@@ -4,7 +4,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows
-from tillscope.operators.summaries import Measure, merge_tallies, summarise, summarise_tallies, tally
+from tillscope.operators.summaries import (
+    Measure,
+    merge_tallies,
+    summarise,
+    summarise_tallies,
+    tally,
+)
 
 MEASURES = {
     "rows": Measure("count", "1"),

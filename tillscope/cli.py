@@ -90,9 +90,12 @@ def _parser() -> argparse.ArgumentParser:
     purchase = command("purchase-model", run_purchase_job, "--data-dir", "--output-dir")
     purchase.add_argument("--mode", choices=list(MODES), default="fast", help="size of the grids")
     purchase.add_argument("--prediction-days", type=int, default=PREDICTION_DAYS)
-    scoring = command("score-customers", score_exports, "--data-dir", "--model-path", "--output-dir")
-    for reads_orders in (purchase, scoring):
-        reads_orders.add_argument("--file-pattern", default=EXPORT_PATTERN, help="default: %(default)s")
+    purchase.add_argument("--strict-test", action="store_true", help="test on unseen people")
+    scores = command("score-customers", score_exports, "--data-dir", "--model-path", "--output-dir")
+    for reads_orders in (purchase, scores):
+        reads_orders.add_argument(
+            "--file-pattern", default=EXPORT_PATTERN, help="file of each table (%(default)s)"
+        )
         reads_orders.add_argument("--multi-line", action="store_true", help="values may span lines")
 
     for reads_reviews in (
@@ -104,7 +107,8 @@ def _parser() -> argparse.ArgumentParser:
 
     shop = command("shop-load", import_files, "--product-file", "--category-file", "--output-dir")
     shop.add_argument("--first-line-no", type=int, default=1, help="greater numbers revise lower")
-    for has_images in (shop, command("import-file", write_import_file, "--source", "--destination")):
+    import_file = command("import-file", write_import_file, "--source", "--destination")
+    for has_images in (shop, import_file):
         has_images.add_argument(
             "--base-url",
             default=os.environ.get("IMAGE_BASE_URL", IMAGE_BASE_URL),

@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 # What speech recognition expects: uncompressed, one channel, 16 kHz, 16 bits.
 PCM, CHANNELS, SAMPLE_RATE, SAMPLE_BYTES = 1, 1, 16_000, 2
 
-_BYTES_PER_SECOND = CHANNELS * SAMPLE_RATE * SAMPLE_BYTES
-_FORMAT_FIELDS = struct.pack(
-    "<HHIIHH", PCM, CHANNELS, SAMPLE_RATE, _BYTES_PER_SECOND, CHANNELS * SAMPLE_BYTES, 8 * SAMPLE_BYTES
-)
-_SPEECH_WAV = r"(?s)\ARIFF.{4}WAVE.*?fmt .{4}" + "".join(rf"\x{byte:02x}" for byte in _FORMAT_FIELDS)
+_FRAME_BYTES = CHANNELS * SAMPLE_BYTES
+_FORMAT = (PCM, CHANNELS, SAMPLE_RATE, SAMPLE_RATE * _FRAME_BYTES, _FRAME_BYTES, 8 * SAMPLE_BYTES)
+_FORMAT_BYTES = "".join(rf"\x{byte:02x}" for byte in struct.pack("<HHIIHH", *_FORMAT))
+_SPEECH_WAV = r"(?s)\ARIFF.{4}WAVE.*?fmt .{4}" + _FORMAT_BYTES
 
 
 def is_speech_wav(audio: Column | str) -> Column:

@@ -57,29 +57,39 @@ def fold_sizes(class_sizes: Mapping[int, int], max_folds: int = MAX_FOLDS) -> di
 
 
 def stratified_holdout(
-    rows: DataFrame, key: str, label: str, share: Fraction = TEST_SHARE, seed: int = SEED
+    rows: DataFrame,
+    key: str,
+    label: str,
+    *,
+    shared_keys: bool = False,
+    share: Fraction = TEST_SHARE,
+    seed: int = SEED,
 ) -> DataFrame:
-    """Add ``split`` ('train' or 'test') to rows with a unique ``key``, keeping class shares."""
-    return rows.withColumn("split", _holdout_side(rows, key, label, share, seed))
+    """Add ``split`` ('train' or 'test'), holding out ``share`` of each class's keys.
 
+    Set ``shared_keys`` if several rows, all of one label, can have the same key. They then stay
+    together and count once. ``rows`` is read three times, so it should be materialized.
+    """
 
-def grouped_holdout(
-    rows: DataFrame, group: str, label: str, share: Fraction = TEST_SHARE, seed: int = SEED
-) -> DataFrame:
-    """Add ``split``, holding out whole groups. Sizes count groups, and a group has one label."""
-    groups = rows.select(group, label).distinct()
-    return rows.withColumn("split", _holdout_side(groups, group, label, share, seed))
+    def blocks(class_sizes: Mapping[int, int]) -> BlockSizes:
+        test = holdout_quotas(class_sizes, share)
+        return {c: [test[c], size - test[c]] for c, size in class_sizes.items()}
+
+    block = _shuffled_block(rows, key, label, shared_keys, seed, blocks)
+    return rows.withColumn("split", F.when(block == 0, "test").otherwise("train"))
 
 
 def holdout_with_folds(
     rows: DataFrame,
     key: str,
     label: str,
+    *,
+    shared_keys: bool = False,
     share: Fraction = TEST_SHARE,
     max_folds: int = MAX_FOLDS,
     seed: int = SEED,
 ) -> DataFrame:
-    """Add ``split`` as :func:`stratified_holdout` does, and a shuffled ``fold`` to training rows."""
+    """Add the ``split`` of :func:`stratified_holdout`, and a shuffled ``fold`` to training rows."""
 
     def blocks(class_sizes: Mapping[int, int]) -> BlockSizes:
         test = holdout_quotas(class_sizes, share)
@@ -87,7 +97,7 @@ def holdout_with_folds(
         return {c: [test[c], *folds[c]] for c in class_sizes}
 
     return (
-        rows.withColumn("_block", _shuffled_block(rows, key, label, seed, blocks))
+        rows.withColumn("_block", _shuffled_block(rows, key, label, shared_keys, seed, blocks))
         .withColumn("split", F.expr("if(_block = 0, 'test', 'train')"))
         .withColumn("fold", F.expr("if(_block > 0, _block - 1, NULL)"))
         .drop("_block")
@@ -100,7 +110,8 @@ def ordered_folds(rows: DataFrame, key: str, label: str, folds: int) -> DataFram
     Adds ``class_position`` (from 0) and ``fold``.
     """
     counted = running_totals(rows, [key], {"rows": "1"}, [label])
-    position, each, spare = "(rows_so_far - 1)", f"(rows_in_all div {folds})", f"rows_in_all % {folds}"
+    position = "(rows_so_far - 1)"
+    each, spare = f"(rows_in_all div {folds})", f"(rows_in_all % {folds})"
     fold = f"""CASE WHEN {position} < {spare} * ({each} + 1) THEN {position} div ({each} + 1)
                ELSE ({position} - {spare}) div {each} END"""
     return counted.withColumns(
@@ -108,26 +119,20 @@ def ordered_folds(rows: DataFrame, key: str, label: str, folds: int) -> DataFram
     ).drop("rows_so_far", "rows_in_all")
 
 
-def _holdout_side(units: DataFrame, key: str, label: str, share: Fraction, seed: int) -> Column:
-    def blocks(class_sizes: Mapping[int, int]) -> BlockSizes:
-        test = holdout_quotas(class_sizes, share)
-        return {c: [test[c], size - test[c]] for c, size in class_sizes.items()}
-
-    return F.when(_shuffled_block(units, key, label, seed, blocks) == 0, "test").otherwise("train")
-
-
 def _shuffled_block(
-    units: DataFrame,
+    rows: DataFrame,
     key: str,
     label: str,
+    shared_keys: bool,
     seed: int,
     block_sizes: Callable[[Mapping[int, int]], BlockSizes],
 ) -> Column:
-    """The block of each unit, when ``block_sizes`` cuts every class's shuffled order.
+    """The block of each key, when ``block_sizes`` cuts every class's shuffled order.
 
-    One pass counts the units in each of 4096 hash ranges per class. That tells which range holds
+    One pass counts the keys in each of 4096 hash ranges per class. That tells which range holds
     a cut and how deep into it, so a second pass ranks those few ranges only.
     """
+    units = rows.select(key, label).distinct() if shared_keys else rows
     draw = F.xxhash64(F.lit(seed), key)
     drawn = units.select(
         F.col(label).alias("label"),

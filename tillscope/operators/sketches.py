@@ -66,7 +66,9 @@ def approx_frequent_values(
         rows.selectExpr(f"{column} AS value", f"spark_partition_id() % {MERGE_GROUPS} AS merger")
         .dropna()
         .groupBy("merger")
-        .agg(F.expr(f"approx_top_k_accumulate(value, {tracked}) AS sketch"), F.expr("count(*) AS n"))
+        .agg(
+            F.expr(f"approx_top_k_accumulate(value, {tracked}) AS sketch"), F.expr("count(*) AS n")
+        )
         # Grouping by a constant gives no row for no input, where there is no sketch to merge.
         .groupBy(F.lit("all"))
         .agg(

@@ -39,7 +39,7 @@ def lookup_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup join cannot keep unmatched lookup rows, as {how!r} would.")
-    if rows.isStreaming or _fits_broadcast(rows) or _fits_broadcast(lookup):
+    if _fits_broadcast(rows) or _fits_broadcast(lookup):
         return rows.join(lookup, on, how)
     hot_keys = _hot_keys(rows, on, rows_per_slice)
     if not hot_keys:

@@ -50,16 +50,15 @@ def summarise(rows: DataFrame, key: str, measures: Mapping[str, Measure]) -> Dat
 def tally(rows: DataFrame, key: str, measures: Mapping[str, Measure]) -> DataFrame:
     """Pre-aggregate to one row per key and value of each counted column."""
     counted = _counted_columns(measures)
-    argument = "{}"
+    groups, aggregates = counted, _kept_aggregates(measures)
     if len(counted) > 1:
         # One copy of the row per counted column, with the others blanked; the first is added up.
         # Unlike grouping sets, this keeps a partitioning by key that the rows already have.
-        blanked = {name: F.expr(f"if(_copy = {no}, {name}, NULL)") for no, name in enumerate(counted)}
-        copies = F.expr(f"explode(sequence(0, {len(counted) - 1}))")
-        rows, argument = rows.withColumn("_copy", copies), "if(_copy = 0, {}, NULL)"
-        counted = [value.alias(name) for name, value in blanked.items()]
-    parts = [f"{how}({argument.format(of)}) AS {name}" for how, of, name in _kept_aggregates(measures)]
-    return rows.groupBy(key, *counted).agg(*map(F.expr, [f"count(*) AS {_ROWS}", *parts]))
+        rows = rows.withColumn("_copy", F.explode(F.lit(list(range(len(counted))))))
+        groups = [F.expr(f"if(_copy = {no}, {of}, NULL) AS {of}") for no, of in enumerate(counted)]
+        aggregates = [(how, f"if(_copy = 0, {of}, NULL)", name) for how, of, name in aggregates]
+    parts = [F.expr(f"{how}({of}) AS {name}") for how, of, name in aggregates]
+    return rows.groupBy(key, *groups).agg(F.count("*").alias(_ROWS), *parts)
 
 
 def merge_tallies(tallies: DataFrame, key: str, measures: Mapping[str, Measure]) -> DataFrame:

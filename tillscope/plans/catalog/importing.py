@@ -32,7 +32,9 @@ def write_import_file(
     lines = read_catalog_file(spark, source, PRODUCT_HEADERS)
     rewritten = lines.withColumn("image_urls", absolute_image_url("image_urls", base_url))
     output = OutputFolder(spark, destination)
-    return write_catalog_file(output, "products_import", rewritten.orderBy(FILE_ORDER), PRODUCT_HEADERS)
+    return write_catalog_file(
+        output, "products_import", rewritten.orderBy(FILE_ORDER), PRODUCT_HEADERS
+    )
 
 
 def latest_products(checked: DataFrame, base_url: str = IMAGE_BASE_URL) -> DataFrame:
@@ -67,14 +69,12 @@ class Shop:
         """Replace the category table, and return it to check product lines against."""
         return self._output.write_table("categories", category_table(category_lines))
 
-    def load_products(
-        self, lines: DataFrame, categories: DataFrame, version: int | None = None
-    ) -> None:
+    def load_products(self, lines: DataFrame, categories: DataFrame) -> None:
         """Set the lines with problems aside, and insert or update products from the others."""
         checked = check_lines(lines, categories)
         rejected = checked.where(F.array_size("problems") > 0).drop("known_categories")
-        self.rejected_lines.upsert(rejected, version)
-        self.products.upsert(latest_products(checked, self._base_url), version)
+        self.rejected_lines.upsert(rejected)
+        self.products.upsert(latest_products(checked, self._base_url))
 
 
 def import_files(

@@ -27,11 +27,16 @@ def catalog_line_problems(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the catalog is complete and large enough, check by check."""
-    return validation.acceptance_checks(_checked_lines(spark, data_dir), _categories(spark, data_dir))
+    return validation.acceptance_checks(
+        _checked_lines(spark, data_dir), _categories(spark, data_dir)
+    )
 
 
 def catalog_shop_load(
-    spark: SparkSession, data_dir: str, base_url: str = IMAGE_BASE_URL, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    base_url: str = IMAGE_BASE_URL,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Import categories and then products into the shop's tables, and return its products."""
     shop = Shop(OutputFolder(spark, output_dir), base_url)

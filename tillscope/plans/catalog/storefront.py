@@ -70,7 +70,9 @@ def category_listing(products: DataFrame, categories: DataFrame) -> DataFrame:
     """One row per active product and displayed category that it is in."""
     displayed = categories.where("is_displayed").select("category_name")
     members = _memberships(products.where("is_active"))
-    shown = lookup_join(members, displayed, "category_name", "left_semi", spread_by=["product_code"])
+    shown = lookup_join(
+        members, displayed, "category_name", "left_semi", spread_by=["product_code"]
+    )
     return shown.select("category_name", "product_code", "product_name", "price", "image_url")
 
 
@@ -112,7 +114,9 @@ def approved_comments(comments: DataFrame) -> DataFrame:
 def product_comments(products: DataFrame, comments: DataFrame) -> DataFrame:
     """Each approved comment under every product of its name, the only link between the two."""
     names = products.select("product_name", "product_code")
-    linked = lookup_join(approved_comments(comments), names, "product_name", spread_by=["comment_id"])
+    linked = lookup_join(
+        approved_comments(comments), names, "product_name", spread_by=["comment_id"]
+    )
     return linked.select("product_code", "comment_id", "reviewer", "rating", "review")
 
 

@@ -72,7 +72,9 @@ def acceptance_checks(
         *[F.count_if(F.array_contains("problems", name)).alias(name) for name in PROBLEMS],
         F.count_distinct(sound_code).alias("enough_products"),
     ).unpivot([], None, "check_name", "observed")
-    of_categories = categories.selectExpr("'enough_categories' AS check_name", "count(*) AS observed")
+    of_categories = categories.selectExpr(
+        "'enough_categories' AS check_name", "count(*) AS observed"
+    )
     passed = f"""CASE check_name WHEN 'enough_products' THEN observed >= {min_products}
                                  WHEN 'enough_categories' THEN observed >= {min_categories}
                                  ELSE observed = 0 END"""

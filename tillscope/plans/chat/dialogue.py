@@ -22,7 +22,9 @@ def transcripts(segments: DataFrame) -> DataFrame:
 
     Copies collapse before the shuffle, so a turn never holds more than its own transcript.
     """
-    readings = F.expr("collect_set(struct(segment_no, get(alternatives, 0) AS reading)) AS readings")
+    readings = F.expr(
+        "collect_set(struct(segment_no, get(alternatives, 0) AS reading)) AS readings"
+    )
     return (
         segments.groupBy(*TURN)
         .agg(readings)

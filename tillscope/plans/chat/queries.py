@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillscope.plans.chat import dialogue, sessions
-from tillscope.scratch import materialize
 from tillscope.sources.outputs import OutputFolder
 from tillscope.sources.tables import read_table
 
@@ -23,7 +22,7 @@ def resolve_replies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_endings(spark: SparkSession, data_dir: str) -> DataFrame:
     """At which turn and by what means each session was ended."""
-    return sessions.endings(materialize(sessions.turn_blocks(_heard_turns(spark, data_dir))))
+    return sessions.find_endings(*_logs(spark, data_dir))
 
 
 def chat_session_replay(
@@ -39,7 +38,9 @@ def chat_fallback_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.fallback_rates(_heard_turns(spark, data_dir))
 
 
+def _logs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, data_dir, "chat_turns"), read_table(spark, data_dir, "speech_segments")
+
+
 def _heard_turns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dialogue.heard_turns(
-        read_table(spark, data_dir, "chat_turns"), read_table(spark, data_dir, "speech_segments")
-    )
+    return dialogue.heard_turns(*_logs(spark, data_dir))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillscope.functions.text import strip
 from tillscope.operators.skew import lookup_join
 from tillscope.operators.ordering import with_position
-from tillscope.plans.chat.dialogue import TURN, with_reply
+from tillscope.plans.chat.dialogue import TURN, transcripts, with_reply
 from tillscope.scratch import materialize
 
 # What ends a session: a message in a text chat, and a key command or an utterance in a voice chat.
@@ -20,46 +20,51 @@ TYPED_STOPS = ("exit", "quit", "stop", "baigti")
 COMMAND_STOPS = ("q", "quit", "exit", "stop")
 SPOKEN_STOPS = ("baigti", "stop", "viso gero")
 
+# Turn numbers per block; their bitmap fits a bigint with room for arithmetic.
+BLOCK_BITS = 5
 
-def is_spoken_stop() -> Column:
-    """Whether a ``transcript`` is a stop phrase."""
-    return F.lower("transcript").isin(*SPOKEN_STOPS)
 
+def turn_blocks(turns: DataFrame) -> DataFrame:
+    """Reduce the log to bitmaps of turns, one row per session and 32 turn numbers.
 
-def stop_reason() -> Column:
-    """'typed', 'command' or 'spoken' for a turn that is exactly a stop phrase, else null."""
-    typed = F.lower(strip("typed_text"))
-    by_voice = F.col("channel") == "voice"
-    return (
-        F.when((F.col("channel") == "text") & typed.isin(*TYPED_STOPS), "typed")
-        .when(by_voice & typed.isin(*COMMAND_STOPS), "command")
-        .when(by_voice & is_spoken_stop(), "spoken")
+    A block has a fixed size and depends neither on order nor on repeats, so the log collapses
+    before it is shuffled, and the same rows serve as the state of a stream.
+    """
+    return _bitmaps(
+        turns,
+        seen=F.lit(True),
+        typed=_is_typed_stop(),
+        command=_is_command_stop(),
+        by_voice=F.col("channel") == "voice",
     )
 
 
-def turn_blocks(turns: DataFrame) -> DataFrame:
-    """Reduce turns with their ``transcript`` to one row per session and 64 turn numbers.
+def spoken_stop_blocks(segments: DataFrame) -> DataFrame:
+    """Blocks of the turns whose transcript is a stop phrase."""
+    return _bitmaps(transcripts(segments).where(_says_stop()), spoken=F.lit(True))
 
-    A block holds a bitmap of the turns ``seen`` and its first ``stop``. It has a fixed size and
-    does not depend on order or repeats, which also makes it the right state for a stream.
-    """
+
+def with_first_stop(blocks: DataFrame, spoken_stops: DataFrame) -> DataFrame:
+    """Keep each block's ``seen`` turns, and name the turn and reason of its first ``stop``."""
+    stop = f"""struct(
+        shiftleft(block, {BLOCK_BITS}) + bit_count(first - 1) AS turn,
+        CASE first WHEN first & typed THEN 'typed' WHEN first & command THEN 'command'
+                   ELSE 'spoken' END AS reason)"""
     return (
-        turns.withColumn("reason", stop_reason())
-        .groupBy("conv_id", F.expr("shiftright(turn, 6) AS block"))
-        .agg(
-            F.expr("bit_or(shiftleft(1L, int(turn & 63))) AS seen"),
-            F.expr("min(if(reason IS NULL, NULL, struct(turn, reason))) AS stop"),
-        )
+        blocks.join(spoken_stops, ["conv_id", "block"], "left")
+        .withColumn("stops", F.expr("typed | command | (by_voice & coalesce(spoken, 0))"))
+        .withColumn("first", F.expr("stops & -stops"))
+        .selectExpr("conv_id", "block", "seen", f"if(stops = 0, NULL, {stop}) AS stop")
     )
 
 
 def endings(blocks: DataFrame) -> DataFrame:
-    """Per session: its first stop, and the turns before it and from it on. Reads ``blocks`` twice."""
+    """From blocks with their first stop: each session's stop, and its turns before and from it."""
+    blocks = materialize(blocks)
     stops = blocks.dropna(subset="stop").groupBy("conv_id").agg(F.min("stop").alias("stop"))
-    kept = """CASE WHEN stop IS NULL OR block < shiftright(stop.turn, 6) THEN seen
-                   WHEN block = shiftright(stop.turn, 6)
-                   THEN seen & ~shiftleft(-1L, int(stop.turn & 63))
-                   ELSE 0L END"""
+    kept = f"""CASE WHEN stop IS NULL OR block < {_block_of("stop.turn")} THEN seen
+                    WHEN block = {_block_of("stop.turn")} THEN seen & ({_bit_of("stop.turn")} - 1)
+                    ELSE 0 END"""
     return (
         lookup_join(blocks.drop("stop"), stops, "conv_id", "left", spread_by=["block"])
         .groupBy("conv_id", F.expr("stop.turn AS stop_turn"), F.expr("stop.reason AS stop_reason"))
@@ -70,10 +75,17 @@ def endings(blocks: DataFrame) -> DataFrame:
     )
 
 
+def find_endings(turns: DataFrame, segments: DataFrame) -> DataFrame:
+    """:func:`endings` of a whole log."""
+    return endings(with_first_stop(turn_blocks(turns), spoken_stop_blocks(segments)))
+
+
 def kept_turns(heard: DataFrame, *columns: str) -> DataFrame:
     """The given columns of the turns before their session's first stop, replies included."""
-    marked = materialize(with_reply(heard).select(*TURN, *columns, stop_reason().alias("reason")))
-    stops = marked.dropna(subset="reason").groupBy("conv_id").agg(F.min("turn").alias("stop_turn"))
+    spoken_stop = (F.col("channel") == "voice") & _says_stop()
+    is_stop = (_is_typed_stop() | _is_command_stop() | spoken_stop).alias("is_stop")
+    marked = materialize(with_reply(heard).select(*TURN, *columns, is_stop))
+    stops = marked.where("is_stop").groupBy("conv_id").agg(F.min("turn").alias("stop_turn"))
     return (
         lookup_join(marked, stops, "conv_id", "left", spread_by=["turn"])
         .where("stop_turn IS NULL OR turn < stop_turn")
@@ -101,3 +113,31 @@ def fallback_rates(heard: DataFrame) -> DataFrame:
             F.expr("count_if(outcome <> 'answered') / count(*) AS fallback_rate"),
         )
     )
+
+
+def _is_typed_stop() -> Column:
+    return (F.col("channel") == "text") & F.lower(strip("typed_text")).isin(*TYPED_STOPS)
+
+
+def _is_command_stop() -> Column:
+    return (F.col("channel") == "voice") & F.lower(strip("typed_text")).isin(*COMMAND_STOPS)
+
+
+def _says_stop() -> Column:
+    return F.lower("transcript").isin(*SPOKEN_STOPS)
+
+
+def _block_of(turn: str) -> str:
+    return f"shiftright({turn}, {BLOCK_BITS})"
+
+
+def _bit_of(turn: str) -> str:
+    return f"shiftleft(1L, int({turn} & {2**BLOCK_BITS - 1}))"
+
+
+def _bitmaps(turns: DataFrame, **conditions: Column) -> DataFrame:
+    """Per session and block, a bitmap of the turns that meet each condition."""
+    bit = F.expr(_bit_of("turn"))
+    return turns.groupBy("conv_id", F.expr(_block_of("turn")).alias("block")).agg(
+        *[F.bit_or(F.when(met, bit).otherwise(0)).alias(name) for name, met in conditions.items()]
+    )

@@ -28,7 +28,8 @@ class VoiceServices:
     """Three steps that each add one column to the rows they are given.
 
     ``recognise`` adds ``segments`` for ``audio``, each segment a list of readings, best first.
-    ``respond`` adds ``messages`` for ``user_text``. ``speak`` adds ``reply_audio`` for ``bot_text``.
+    ``respond`` adds ``messages`` for ``user_text``.
+    ``speak`` adds ``reply_audio`` for ``bot_text``.
     """
 
     recognise: Step
@@ -70,7 +71,9 @@ def answer_recordings(
     replies = materialize(
         with_reply(_only_where("user_text <> ''", services.respond, heard)).drop("messages")
     )
-    spoken = output.write_table("spoken_replies", services.speak(replies.select("bot_text").distinct()))
+    spoken = output.write_table(
+        "spoken_replies", services.speak(replies.select("bot_text").distinct())
+    )
     answers = lookup_join(replies, spoken, "bot_text", spread_by=keys)
     return output.write_table("answers", answers.select(*replies.columns, "reply_audio"))
 

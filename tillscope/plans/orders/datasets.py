@@ -37,21 +37,28 @@ HEADLINE_COLUMNS = (
     "purchase_frequency",
     "target",
 )
+PERSON_HEADLINE_COLUMNS = (
+    "order_count",
+    "avg_order_value",
+    "total_spent",
+    "recency_days",
+    "customer_lifetime_days",
+    "avg_review_score",
+    "target",
+)
 
 
-def account_dataset(
+def buyer_dataset(
     tables: OrderTables,
     prediction_days: int = PREDICTION_DAYS,
     *,
     checked: bool = False,
     point_in_time: bool = False,
-    keep_person: bool = False,
 ) -> DataFrame:
-    """One row per account of an earlier buyer: its address, its person's features and the target.
+    """One row per person who bought before the cutoff, with the core features and the target.
 
     ``checked`` raises ``UnusableDataset`` for a table that no classifier could be trained on.
-    ``point_in_time`` ignores deliveries and ratings from after the cutoff. ``keep_person`` adds
-    the person's id, which a split needs to keep one person's accounts together.
+    ``point_in_time`` ignores deliveries and ratings from after the cutoff.
     """
     snapshot = take_snapshot(tables, prediction_days).materialized(*features.ORDER_COLUMNS)
     if checked:
@@ -60,12 +67,29 @@ def account_dataset(
     if point_in_time:
         known = features.point_in_time_features(snapshot, tables.reviews)
         people = people.drop(*features.HINDSIGHT_FEATURES).join(known, PERSON)
-    people = features.with_timing(people, snapshot.horizon).join(person_targets(snapshot), PERSON)
-    stamps = {
-        "cutoff_date": snapshot.horizon.cutoff_date(),
-        "prediction_days": F.lit(prediction_days),
-    }
-    accounts = per_account(people, tables.customers).withColumns(stamps)
+    return (
+        features.with_timing(people, snapshot.horizon)
+        .join(person_targets(snapshot), PERSON)
+        .withColumn("cutoff_date", snapshot.horizon.cutoff_date())
+        .withColumn("prediction_days", F.lit(prediction_days))
+    )
+
+
+def account_dataset(
+    tables: OrderTables,
+    prediction_days: int = PREDICTION_DAYS,
+    *,
+    checked: bool = False,
+    point_in_time: bool = False,
+    keep_person: bool = False,
+) -> DataFrame:
+    """One row per account of an earlier buyer: its address, its person's features and the target.
+
+    See :func:`buyer_dataset` for the options. ``keep_person`` adds the person's id, which a split
+    needs to keep one person's accounts together.
+    """
+    people = buyer_dataset(tables, prediction_days, checked=checked, point_in_time=point_in_time)
+    accounts = per_account(people, tables.customers)
     return accounts.select(*DATASET_COLUMNS, *([PERSON] if keep_person else []))
 
 
@@ -85,7 +109,7 @@ def current_accounts(tables: OrderTables) -> DataFrame:
     return per_account(people, tables.customers).select("customer_id", PERSON, *FEATURE_COLUMNS)
 
 
-def person_dataset(tables: OrderTables, prediction_days: int = PREDICTION_DAYS) -> DataFrame:
+def extended_dataset(tables: OrderTables, prediction_days: int = PREDICTION_DAYS) -> DataFrame:
     """One row per earlier buyer with the core features, every behaviour profile and the target.
 
     All per-order facts are computed once and shared. Each profile ends partitioned by person, so

@@ -66,7 +66,11 @@ def items_with_product(items: DataFrame, products: DataFrame) -> DataFrame:
     declared = SCHEMAS["shop_products"]
     present = [name for name in declared if name in products.columns]
     lines = lookup_join(
-        items, products.select(present), "product_id", "left", spread_by=["order_id", "order_item_id"]
+        items,
+        products.select(present),
+        "product_id",
+        "left",
+        spread_by=["order_id", "order_item_id"],
     )
     return lines.withColumns(
         {

@@ -55,7 +55,9 @@ def require_trainable(snapshot: Snapshot) -> None:
         )
 
 
-def horizon_checks(orders: DataFrame, customers: DataFrame, horizons: Sequence[Horizon]) -> DataFrame:
+def horizon_checks(
+    orders: DataFrame, customers: DataFrame, horizons: Sequence[Horizon]
+) -> DataFrame:
     """Size and class balance of the dataset that each horizon would give, with a verdict."""
     accounts = customers.groupBy(PERSON).agg(F.count("*").alias("accounts"))
     sizes = (

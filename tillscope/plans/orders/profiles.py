@@ -96,7 +96,8 @@ def spend_profile(history: DataFrame, tables: OrderTables) -> DataFrame:
             F.expr("max(review_score_max) AS max_review_score"),
         )
     )
-    return people.join(_variety(history, tables.payments, "payment_type"), PERSON, "left").selectExpr(
+    payment_types = _variety(history, tables.payments, "payment_type")
+    return people.join(payment_types, PERSON, "left").selectExpr(
         PERSON,
         "max_order_value",
         "max_installments",

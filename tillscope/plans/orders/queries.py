@@ -142,7 +142,9 @@ def purchase_time_profile(
     return profiles.purchase_time_profile(_history(spark, data_dir, days))
 
 
-def fulfilment_profile(spark: SparkSession, data_dir: str, days: int = PREDICTION_DAYS) -> DataFrame:
+def fulfilment_profile(
+    spark: SparkSession, data_dir: str, days: int = PREDICTION_DAYS
+) -> DataFrame:
     """How reliably and quickly each person's orders were handled."""
     return profiles.fulfilment_profile(_history(spark, data_dir, days))
 
@@ -152,7 +154,9 @@ def location_profile(spark: SparkSession, data_dir: str, days: int = PREDICTION_
     return profiles.location_profile(_history(spark, data_dir, days))
 
 
-def last_order_profile(spark: SparkSession, data_dir: str, days: int = PREDICTION_DAYS) -> DataFrame:
+def last_order_profile(
+    spark: SparkSession, data_dir: str, days: int = PREDICTION_DAYS
+) -> DataFrame:
     """Payment type, main category and time of each person's latest order."""
     tables = OrderTables.from_parquet(spark, data_dir)
     return profiles.last_order_profile(take_snapshot(tables, days).history(), tables)
@@ -174,7 +178,9 @@ def customer_dataset(
     spark: SparkSession, data_dir: str, days: int = PREDICTION_DAYS, output_dir: str | None = None
 ) -> DataFrame:
     """Build, check and write the per-account modelling table."""
-    dataset = datasets.account_dataset(OrderTables.from_parquet(spark, data_dir), days, checked=True)
+    dataset = datasets.account_dataset(
+        OrderTables.from_parquet(spark, data_dir), days, checked=True
+    )
     return OutputFolder(spark, output_dir).write_table("customer_dataset", dataset)
 
 
@@ -182,7 +188,7 @@ def extended_customer_dataset(
     spark: SparkSession, data_dir: str, days: int = PREDICTION_DAYS, output_dir: str | None = None
 ) -> DataFrame:
     """Build and write the wide per-person modelling table."""
-    dataset = datasets.person_dataset(OrderTables.from_parquet(spark, data_dir), days)
+    dataset = datasets.extended_dataset(OrderTables.from_parquet(spark, data_dir), days)
     return OutputFolder(spark, output_dir).write_table("extended_customer_dataset", dataset)
 
 
@@ -196,7 +202,8 @@ def refresh_customer_features(
     """Store the features as of one horizon's cutoff, then bring them forward to a later one's."""
     tables = OrderTables.from_parquet(spark, data_dir)
     earlier, later = (
-        horizon.cutoff or date.min for horizon in choose_horizons(tables.orders, [from_days, to_days])
+        horizon.cutoff or date.min
+        for horizon in choose_horizons(tables.orders, [from_days, to_days])
     )
     store = FeatureStore(spark, output_dir)
     store.refresh(tables, earlier)
@@ -230,6 +237,17 @@ def feature_correlations(
     return profiling.correlations(_dataset(spark, data_dir, days), columns)
 
 
+def person_feature_correlations(
+    spark: SparkSession,
+    data_dir: str,
+    days: int = PREDICTION_DAYS,
+    columns: Sequence[str] = datasets.PERSON_HEADLINE_COLUMNS,
+) -> DataFrame:
+    """Feature correlations over people, so that someone with many accounts counts once."""
+    people = datasets.buyer_dataset(OrderTables.from_parquet(spark, data_dir), days)
+    return profiling.correlations(people, columns)
+
+
 def missing_values(spark: SparkSession, data_dir: str, days: int = PREDICTION_DAYS) -> DataFrame:
     """The modelling table's columns, those with most nulls first."""
     return profiling.missing_values(_dataset(spark, data_dir, days))

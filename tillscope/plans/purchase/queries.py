@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.ml import explain, reports
-from tillscope.ml.table_encoder import feature_matrix, feature_statistics
+from tillscope.ml.table_encoder import feature_statistics
 from tillscope.ml.training import Recipe, TrainingSet, encode, train, train_and_score
 from tillscope.ml.tuning import CrossValidation
 from tillscope.operators import profiling, sampling
@@ -44,9 +44,8 @@ def customer_feature_matrix(
     spark: SparkSession, data_dir: str, learned_days: int = 365, applied_days: int = PREDICTION_DAYS
 ) -> DataFrame:
     """A later snapshot's accounts, encoded with what was learned from an earlier snapshot."""
-    encoding = models.ENCODER.fit(_dataset(spark, data_dir, learned_days))
-    later = datasets.account_dataset(OrderTables.from_parquet(spark, data_dir), applied_days)
-    return feature_matrix(encoding, later, KEY)
+    earlier, later = (_dataset(spark, data_dir, days) for days in (learned_days, applied_days))
+    return models.ENCODER.spell_out(earlier, later, KEY)
 
 
 def customer_holdout_folds(
@@ -61,7 +60,8 @@ def person_holdout_split(
     spark: SparkSession, data_dir: str, days: int = PREDICTION_DAYS, seed: int = sampling.SEED
 ) -> DataFrame:
     """A stratified fifth of the people to test on, each with all of their accounts."""
-    return sampling.grouped_holdout(_targets(spark, data_dir, days), PERSON, LABEL, seed=seed)
+    accounts = _targets(spark, data_dir, days)
+    return sampling.stratified_holdout(accounts, PERSON, LABEL, shared_keys=True, seed=seed)
 
 
 def purchase_logistic(spark: SparkSession, data_dir: str, days: int = PREDICTION_DAYS) -> DataFrame:
@@ -88,7 +88,7 @@ def purchase_forest_by_person(
     for memorising them. This is the fair estimate.
     """
     dataset = _dataset(spark, data_dir, days, point_in_time=True, keep_person=True)
-    rows = sampling.grouped_holdout(dataset, PERSON, LABEL)
+    rows = sampling.stratified_holdout(dataset, PERSON, LABEL, shared_keys=True)
     scored = train_and_score(models.FOREST, rows, KEY, LABEL)
     return scored.select(KEY, PERSON, LABEL, "split", "probability", "prediction")
 
@@ -102,7 +102,9 @@ def purchase_cross_validation(
         return validation.fold_metrics(untuned)
 
 
-def purchase_grid_search(spark: SparkSession, data_dir: str, days: int = PREDICTION_DAYS, output_dir: str | None = None) -> DataFrame:
+def purchase_grid_search(
+    spark: SparkSession, data_dir: str, days: int = PREDICTION_DAYS, output_dir: str | None = None
+) -> DataFrame:
     """Rank all penalties and strengths of the linear model; the best is refitted and saved."""
     with CrossValidation(_training_folds(spark, data_dir, days), KEY, LABEL) as validation:
         tuned = validation.search(models.MODES["full"]["logistic_regression"].grid)
@@ -117,8 +119,10 @@ def purchase_grid_search(spark: SparkSession, data_dir: str, days: int = PREDICT
     )
 
 
-def purchase_coefficients(spark: SparkSession, data_dir: str, days: int = PREDICTION_DAYS) -> DataFrame:
-    """In which direction, and how far, each encoded feature pushes a ridge model of all accounts."""
+def purchase_coefficients(
+    spark: SparkSession, data_dir: str, days: int = PREDICTION_DAYS
+) -> DataFrame:
+    """Which way and how far each encoded feature pushes a ridge model of all accounts."""
     ridge = Recipe(models.ENCODER, models.LOGISTIC.learner.converged()).with_settings(penalty="l2")
     return explain.coefficients(spark, train(ridge, _dataset(spark, data_dir, days), KEY, LABEL))
 

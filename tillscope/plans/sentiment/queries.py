@@ -20,7 +20,9 @@ from tillscope.sources.outputs import OutputFolder
 from tillscope.sources.tables import literal_table, read_table
 
 
-def review_holdout_split(spark: SparkSession, data_dir: str, seed: int = sampling.SEED) -> DataFrame:
+def review_holdout_split(
+    spark: SparkSession, data_dir: str, seed: int = sampling.SEED
+) -> DataFrame:
     """A random fifth of the prepared reviews to test on, with the class shares of the whole."""
     labels = materialize(prepare_reviews(spark, data_dir).select(KEY, LABEL))
     return sampling.stratified_holdout(labels, KEY, LABEL, seed=seed)

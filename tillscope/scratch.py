@@ -13,6 +13,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillscope.sources import files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _SINGLE_MACHINE_MASTER = re.compile(r"local(\[.*\])?")
@@ -26,14 +28,16 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     with _setup_lock:
-        folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+        # Spark checkpoints into a subfolder of the one it was given.
+        in_use = (context.getCheckpointDir() or "").rpartition("/")[0]
+        folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or in_use
         if not folder:
             if not _SINGLE_MACHINE_MASTER.fullmatch(context.master):
                 raise RuntimeError(
                     f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach."
                 )
             folder = tempfile.mkdtemp(prefix="tillscope-")
-        if context.getCheckpointDir() is None:
+        if files.full_path(spark, folder) != in_use:
             context.setCheckpointDir(folder)
     return folder.rstrip("/")
 

@@ -1,9 +1,9 @@
 """Upserts on plain Parquet.
 
 Each upsert writes just its own rows, into ``changes/version=N``; a reader takes the winning row
-per key. So an upsert costs what it changes, not what the table holds, and repeating a version
-after a crash replaces that version's files and nothing else. Every few versions the winners are
-saved as ``snapshots/version=N``, after which readers no longer open anything older.
+per key. So an upsert costs what it changes, not what the table holds, and a finished version is
+never touched again, which makes crashes and concurrent readers harmless. Every few versions the
+winners are saved as ``snapshots/version=N``, after which readers open nothing older.
 """
 
 from __future__ import annotations
@@ -42,10 +42,12 @@ class KeyedTable:
         self._changes_per_snapshot = changes_per_snapshot
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> DataFrame:
-        """Insert or replace rows by key, as the given or the next version; return them as stored."""
-        if version is None:
-            latest = self.latest_version()
-            version = 0 if latest is None else latest + 1
+        """Insert or replace rows by key, as the given or next version; return them as stored."""
+        latest = self.latest_version()
+        next_version = 0 if latest is None else latest + 1
+        version = next_version if version is None else version
+        if version < next_version:
+            raise ValueError(f"{self._path} is already at version {latest}.")
         stored = self._write(rows, self._folder("changes", version))
         if len(self._live_versions()["changes"]) >= self._changes_per_snapshot:
             self._write(self.read(), self._folder("snapshots", self.latest_version()))

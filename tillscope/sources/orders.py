@@ -67,7 +67,11 @@ class OrderTables:
             raise FileNotFoundError(f"Missing order exports: {', '.join(missing)}")
         return cls(
             lambda table: read_csv(
-                spark, paths[table], SCHEMAS[table], optional=OPTIONAL_COLUMNS, multi_line=multi_line
+                spark,
+                paths[table],
+                SCHEMAS[table],
+                optional=OPTIONAL_COLUMNS,
+                multi_line=multi_line,
             )
         )
 

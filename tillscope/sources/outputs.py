@@ -28,7 +28,9 @@ class OutputFolder:
         """Where the output called ``name`` lies."""
         return f"{self.root}/{name}"
 
-    def keyed_table(self, name: str, keys: Sequence[str], newest_by: str | None = None) -> KeyedTable:
+    def keyed_table(
+        self, name: str, keys: Sequence[str], newest_by: str | None = None
+    ) -> KeyedTable:
         """An output that is upserted instead of replaced."""
         return KeyedTable(self.spark, self.path(name), keys, newest_by)
 

@@ -20,7 +20,7 @@ def table_path(data_dir: str, table: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str, declared: bool = True) -> DataFrame:
-    """Read an input table with its declared schema, or else with the columns that its files have."""
+    """Read an input table with its declared schema, or else with that of its files."""
     reader = spark.read.schema(ddl(SCHEMAS[table])) if declared else spark.read
     return reader.parquet(table_path(data_dir, table))
 

@@ -9,12 +9,15 @@ from tillscope.streaming.sinks import LiveTable, StreamTarget
 
 
 def follow_product_lines(
-    lines: DataFrame, category_lines: DataFrame, target: StreamTarget, base_url: str = IMAGE_BASE_URL
+    lines: DataFrame,
+    category_lines: DataFrame,
+    target: StreamTarget,
+    base_url: str = IMAGE_BASE_URL,
 ) -> LiveTable:
     """Import each batch of lines as the batch job would, against a fixed set of categories."""
     shop = Shop(target.output, base_url)
     categories = shop.load_categories(category_lines)
     query = target.for_each_batch(
-        "products", lines, lambda batch, number: shop.load_products(batch, categories, number)
+        "products", lines, lambda batch: shop.load_products(batch, categories)
     )
     return LiveTable(query, shop.products.read)

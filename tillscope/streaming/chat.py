@@ -19,16 +19,13 @@ def follow_sessions(turns: DataFrame, segments: DataFrame, target: StreamTarget)
     """Keep ``session_endings`` current from streamed turns and a fixed table of segments.
 
     A late stop can turn any kept turn into a dropped one, so all turn numbers must be remembered.
-    They are kept as bitmaps of 64, which spreads an endless session's state over all partitions.
-    Each batch stores the blocks it changed and sums up the sessions that those belong to.
+    They are kept as small bitmaps, which spreads an endless session's state over all partitions.
     """
-    spoken_stops = materialize(transcripts(segments).where(sessions.is_spoken_stop()))
-    blocks = target.output.keyed_table("turn_blocks", ["conv_id", "block"])
-    endings = target.output.keyed_table("session_endings", ["conv_id"])
-
-    def update_sessions(changed_blocks: DataFrame, number: int) -> None:
-        changed = blocks.upsert(changed_blocks, number).select("conv_id").distinct()
-        endings.upsert(sessions.endings(materialize(blocks.read(only=changed))), number)
-
-    changes = sessions.turn_blocks(turns.join(spoken_stops, TURN, "left"))
-    return LiveTable(target.for_each_batch("session_endings", changes, update_sessions), endings.read)
+    spoken_stops = materialize(sessions.spoken_stop_blocks(segments))
+    return target.upsert_rollup(
+        "session_endings",
+        sessions.turn_blocks(turns),
+        keys=["conv_id", "block"],
+        enrich=lambda blocks: sessions.with_first_stop(blocks, spoken_stops),
+        roll_up=sessions.endings,
+    )

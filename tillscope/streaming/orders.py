@@ -6,28 +6,30 @@ aggregates per key, not the rows that went into it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.plans.orders.features import with_frequency
-from tillscope.plans.orders.snapshot import PERSON, orders_with_person
+from tillscope.operators.summaries import summarise_tallies, tally
+from tillscope.plans.orders.features import ACTIVITY, with_frequency
+from tillscope.plans.orders.snapshot import PERSON
 from tillscope.sources.orders import OrderTables
 from tillscope.streaming.sinks import LiveTable, StreamTarget
 
 
 def follow_customer_activity(tables: OrderTables, target: StreamTarget) -> LiveTable:
-    """Keep ``customer_activity`` current from streamed orders and a fixed table of accounts."""
-    activity = (
-        orders_with_person(tables)
-        .dropna(subset=[PERSON, "purchased_at"])
-        .groupBy(PERSON)
-        .agg(
-            F.count("*").alias("order_count"),
-            F.min("purchased_at").alias("first_order_date"),
-            F.max("purchased_at").alias("last_order_date"),
-        )
+    """Keep ``customer_activity`` current from streamed orders and a fixed table of accounts.
+
+    Orders are tallied per account before their person is looked up, so a wholesale account is
+    one row of that join like any other.
+    """
+    purchases = tables.orders.selectExpr("customer_id", "order_purchase_timestamp AS purchased_at")
+    owners = tables.customers.select("customer_id", PERSON).dropna()
+    return target.upsert_rollup(
+        "customer_activity",
+        tally(purchases.dropna(), "customer_id", ACTIVITY),
+        keys=[PERSON, "customer_id"],
+        enrich=lambda accounts: accounts.join(owners, "customer_id"),
+        roll_up=lambda accounts: with_frequency(summarise_tallies(accounts, PERSON, ACTIVITY)),
     )
-    return target.upsert("customer_activity", with_frequency(activity), [PERSON])
 
 
 def follow_order_summaries(tables: OrderTables, target: StreamTarget) -> LiveTable:

@@ -66,7 +66,9 @@ def stream_order_enrichment(
     return orders.follow_order_summaries(tables, _target(spark, output_dir)).result()
 
 
-def stream_transcripts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_transcripts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Assemble transcripts from speech segments as they arrive."""
     arriving = stream_table(spark, data_dir, "speech_segments")
     return chat.follow_transcripts(arriving, _target(spark, output_dir)).result()

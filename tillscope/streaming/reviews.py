@@ -19,5 +19,7 @@ def follow_reviews(reviews: DataFrame, target: StreamTarget) -> LiveTable:
 def follow_comments(comments: DataFrame, model_path: str, target: StreamTarget) -> LiveTable:
     """Append a saved sentiment model's decision on each comment to ``comment_decisions``."""
     flagged = flag_with_model(PipelineModel.load(model_path), with_clean_text(comments))
-    decisions = flagged.select("comment_id", "word_count", "negative_probability", *DECISION_COLUMNS)
+    decisions = flagged.select(
+        "comment_id", "word_count", "negative_probability", *DECISION_COLUMNS
+    )
     return target.append("comment_decisions", decisions)

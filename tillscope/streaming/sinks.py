@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillscope.scratch import materialize
 from tillscope.sources.outputs import OutputFolder
 
 
@@ -42,15 +43,41 @@ class StreamTarget:
         return LiveTable(query, lambda: self.output.spark.read.schema(rows.schema).parquet(path))
 
     def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> LiveTable:
-        """Upsert the rows that each batch changes; a repeated batch replaces its own version."""
+        """Upsert the rows that each batch changes; a repeated batch upserts the same rows."""
         table = self.output.keyed_table(name, keys)
         return LiveTable(self.for_each_batch(name, rows, table.upsert), table.read)
 
+    def upsert_rollup(
+        self,
+        name: str,
+        parts: DataFrame,
+        keys: Sequence[str],
+        enrich: Callable[[DataFrame], DataFrame],
+        roll_up: Callable[[DataFrame], DataFrame],
+    ) -> LiveTable:
+        """Keep a table of wholes current while a stream aggregates their parts.
+
+        The parts that a batch changes go through ``enrich`` and are upserted by ``keys``, of which
+        the first names the whole. All stored parts of the wholes that this touches then go through
+        ``roll_up``. So a lookup sees each part once, however many rows the part had.
+        """
+        stored_parts = self.output.keyed_table(f"{name}_parts", keys)
+        wholes = self.output.keyed_table(name, keys[:1])
+
+        def update(changed: DataFrame) -> None:
+            # State is committed only if the batch is read to its end, which a join need not do.
+            enriched = enrich(materialize(changed))
+            touched = stored_parts.upsert(enriched).select(keys[0]).distinct()
+            wholes.upsert(roll_up(stored_parts.read(only=touched)))
+
+        return LiveTable(self.for_each_batch(name, parts, update), wholes.read)
+
     def for_each_batch(
-        self, name: str, rows: DataFrame, handle: Callable[[DataFrame, int], None]
+        self, name: str, rows: DataFrame, handle: Callable[[DataFrame], object]
     ) -> StreamingQuery:
-        """Pass each batch's changed rows and number to ``handle``, which must bear a repeat."""
-        return self._writer(name, rows).outputMode("update").foreachBatch(handle).start()
+        """Pass the rows that each batch changes to ``handle``, which must bear a repeat."""
+        writer = self._writer(name, rows).outputMode("update")
+        return writer.foreachBatch(lambda batch, _number: handle(batch)).start()
 
     def _writer(self, name: str, rows: DataFrame) -> DataStreamWriter:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
