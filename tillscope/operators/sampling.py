@@ -140,6 +140,7 @@ def _shuffled_block(
         draw.alias("draw"),
         F.col(key).alias("key"),
     )
+    # Per class: its occupied hash ranges, and the position at which each starts, then its size.
     buckets, starts = defaultdict(list), defaultdict(lambda: [0])
     for class_label, bucket, size in sorted(drawn.groupBy("label", "bucket").count().collect()):
         buckets[class_label].append(bucket)

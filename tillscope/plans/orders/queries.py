@@ -216,7 +216,7 @@ def customer_dataset_profile(
 ) -> DataFrame:
     """Describe every column of the modelling table, and write the description as CSV."""
     profile = materialize(profiling.profile_table(materialize(_dataset(spark, data_dir, days))))
-    OutputFolder(spark, output_dir).write_csv("dataset_profile", profile.coalesce(1))
+    OutputFolder(spark, output_dir).write_csv("dataset_profile", profile.orderBy("column_name"))
     return profile
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import cached_property
+from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillscope.functions.times import parse_time
 from tillscope.sources import files
 from tillscope.sources.csv_files import read_csv
+from tillscope.sources.outputs import OutputFolder
 from tillscope.sources.schemas import ORDER_TIME_COLUMNS, REVIEW_TIME_COLUMNS, SCHEMAS
 from tillscope.sources.tables import read_table
 
@@ -75,6 +76,19 @@ class OrderTables:
             )
         )
 
+    def converted(self) -> OrderTables:
+        """The same tables, each copied to Parquet in the shared folder when it is first used.
+
+        A job that reads CSV exports several times then parses them once and prunes columns after.
+        """
+
+        @cache
+        def convert(name: str) -> DataFrame:
+            typed = self.table(name)
+            return OutputFolder(typed.sparkSession).write_table(name, typed)
+
+        return OrderTables(convert)
+
     def table(self, name: str) -> DataFrame:
         """One table, with NaN as null and its times parsed; absent or invalid times are null."""
         raw = self._read_raw(name)
