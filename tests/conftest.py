@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from tests.awkward_tables import awkward_rows
-from tests.support import add_file
+from tests.support import add_file, cluster_planning
 from tillscope.session import build_local_session
 from tillscope.sources.schemas import SCHEMAS
 
@@ -64,13 +64,5 @@ def empty_dir(spark, tmp_path_factory) -> str:
 
 @pytest.fixture
 def as_on_a_cluster(spark):
-    """Plan small tables like huge ones: no broadcast joins and no merging of small partitions."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    with cluster_planning(spark):
+        yield

@@ -7,7 +7,9 @@ import json
 import math
 import sys
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -24,6 +26,31 @@ from tillscope.sources.tables import literal_table
 SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
+@contextmanager
+def cluster_planning(spark: SparkSession) -> Iterator[None]:
+    """Plan small tables like huge ones: no broadcast joins and no merging of small partitions."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
+def side_by_side(work: Callable[[str], object], names: Iterable[str]) -> dict[str, Future]:
+    """Do the work for all names at once, since a small query leaves most cores idle.
+
+    Each test then asks for its own ``result()``, which raises whatever its work raised.
+    """
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(work, name) for name in names}
+
+
 def input_table(spark: SparkSession, table: str, rows: Iterable[Mapping]) -> DataFrame:
     """Rows of one of the input tables; columns that a row leaves out are null."""
     columns = SCHEMAS[table]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import os
 import sys
 from collections.abc import Callable, Sequence
@@ -21,7 +22,7 @@ from tillscope.plans.purchase.models import MODES
 from tillscope.plans.reviews import queries as review_queries
 from tillscope.plans.sentiment import queries as sentiment_queries
 from tillscope.plans.sentiment.job import queue_review_file, run_sentiment_job
-from tillscope.session import build_session
+from tillscope.session import build_local_session, build_session
 from tillscope.sources.orders import EXPORT_PATTERN
 from tillscope.sources.outputs import OutputFolder
 from tillscope.streaming import queries as stream_queries
@@ -40,9 +41,11 @@ QUERY_MODULES = (
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and show what it produced; return the process's exit status."""
     options = vars(_parser().parse_args(arguments))
-    job = options.pop("job")
+    job, memory = options.pop("job"), options.pop("memory")
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("tillscope").setLevel(logging.INFO)
     try:
-        result = job(spark or build_session(), **options)
+        result = job(spark or _session(memory), **options)
     except (FileNotFoundError, ValueError) as error:
         print(f"tillscope: {error}", file=sys.stderr)
         return 1
@@ -71,8 +74,15 @@ def run_query(spark: SparkSession, name: str, data_dir: str, output_dir: str) ->
     return OutputFolder(spark, output_dir).write_table("result", rows)
 
 
+def _session(memory: str) -> SparkSession:
+    # spark-submit has started the JVM already, and tells Python where to find it.
+    is_submitted = "PYSPARK_GATEWAY_PORT" in os.environ
+    return build_session() if is_submitted else build_local_session(memory=memory)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillscope", description=__doc__)
+    parser.add_argument("--memory", default="8g", help="heap of a run without spark-submit")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, job: Callable, *paths: str) -> argparse.ArgumentParser:

@@ -19,7 +19,8 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 
-SEED = 42
+from tillscope.operators.sampling import SEED
+
 DEEPEST_TREE = 30
 BALANCED_WEIGHT = "balanced_weight"
 

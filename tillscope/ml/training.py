@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import logging
 import math
+import time
 from dataclasses import dataclass, replace
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import VectorSlicer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,11 +18,14 @@ from tillscope.ml.learners import BALANCED_WEIGHT, Learner, Shape, TreeLearner
 from tillscope.operators.metrics import predicted_label
 from tillscope.operators.profiling import class_balance
 from tillscope.scratch import materialize, spread
+from tillscope.sources.schemas import quoted
 
 BYTES_PER_TASK = 128 * 1024**2
 
 _PROBABILITIES = "_probabilities"
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Recipe:
@@ -50,8 +56,8 @@ class Classifier:
 
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Add the ``probability`` of class 1 and the ``prediction``. Also takes a stream."""
-    probability = F.unwrap_udt(_PROBABILITIES)["values"][1].alias("probability")
-    scored = model.transform(rows).select(*rows.columns, probability)
+    probability = vector_to_array(F.col(_PROBABILITIES))[1].alias("probability")
+    scored = model.transform(rows).select(*map(quoted, rows.columns), probability)
     return scored.withColumn("prediction", predicted_label(F.col("probability")))
 
 
@@ -116,7 +122,10 @@ class TrainingSet:
             estimator.setFeaturesCol("_used_features")
         # A fit runs hundreds of jobs, and each would ship the plan that led to its rows.
         vectors = materialize(vectors.select("label", BALANCED_WEIGHT, estimator.getFeaturesCol()))
-        return Classifier(self._encoding, [*head, estimator.fit(vectors)], used)
+        started = time.monotonic()
+        head.append(estimator.fit(vectors))
+        _log.info("Fitted %s on %s in %.1f s.", learner, shape, time.monotonic() - started)
+        return Classifier(self._encoding, head, used)
 
     def _task_count(self, learner: Learner, shape: Shape, concurrent_fits: int) -> int:
         """Enough tasks for their rows to fit in memory, and more while idle cores are worth it."""

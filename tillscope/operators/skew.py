@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,8 @@ SAMPLED_ROWS_PER_SLICE = 100
 
 _HELPERS = ("_key_hash", "_slices", "_salt")
 
+_log = logging.getLogger(__name__)
+
 
 def lookup_join(
     rows: DataFrame,
@@ -45,6 +48,8 @@ def lookup_join(
     if not hot_keys:
         return rows.join(lookup, on, how)
 
+    _log.info("Salting %d hot values of %s.", len(hot_keys), on)
+    # At most MAX_SALTED_KEYS rows.
     slices = F.broadcast(literal_table(rows.sparkSession, hot_keys, "_key_hash long, _slices int"))
 
     def with_slices(side: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
@@ -17,6 +18,8 @@ from tillscope.sources.orders import OrderTables
 PERSON = "customer_unique_id"
 PREDICTION_DAYS = 90
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Horizon:
@@ -66,6 +69,7 @@ class Snapshot:
 def take_snapshot(tables: OrderTables, prediction_days: int = PREDICTION_DAYS) -> Snapshot:
     """Look at the orders from ``prediction_days`` before the latest purchase."""
     (horizon,) = choose_horizons(tables.orders, [prediction_days])
+    _log.info("Predicting %d days from the cutoff %s.", horizon.days, horizon.cutoff)
     return Snapshot(horizon, orders_with_person(tables))
 
 
