@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,9 +50,14 @@ def read_csv(
         # Refuse a folder whose files disagree about the header, instead of mixing up columns.
         "enforceSchema": "false",
     }
-    if multi_line:
-        options["lineSep"] = _line_ending(spark, path)
-    header = spark.read.options(**options).csv(path).columns
+    try:
+        if multi_line:
+            options["lineSep"] = _line_ending(spark, path)
+        header = spark.read.options(**options).csv(path).columns
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            raise FileNotFoundError(f"There is no file at {path}.") from error
+        raise
     missing = [name for name in columns if name not in header and name not in optional]
     if missing:
         raise ValueError(f"{path} lacks these columns: {', '.join(missing)}")
