@@ -48,7 +48,9 @@ def annotate(
             computed = [pa.array(values, kind) for values, kind in zip(compute(texts), types)]
             yield pa.record_batch([*map(batch.column, kept), *computed], names=names)
 
-    return rows.mapInArrow(extend, schema)
+    # Spark would read a dot in an input column's name as a field access.
+    plain = ["text" if name == "text" else f"_{place}" for place, name in enumerate(rows.columns)]
+    return rows.toDF(*plain).mapInArrow(extend, schema)
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:

@@ -55,7 +55,7 @@ def word_features(word: str) -> tuple[str, ...]:
     shape = core.translate(_SHAPES)
     features += [f"shape:{shape[:20]}", "outline:" + _RUN.sub(r"\1", shape)[:8]]
     features += [f"holds:{''.join(sorted(set(shape)))[:8]}", f"length:{len(core).bit_length()}"]
-    return (*features, *sorted({f"valid:{kind}" for kind, _, _ in pattern_spans(core)}))
+    return (*features, next((f"valid:{span[0]}" for span in pattern_spans(core)), "unchecked"))
 
 
 def fit_tagger(

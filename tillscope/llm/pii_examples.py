@@ -24,7 +24,8 @@ FORMS = (
     ("name", ("Mr. ", "Mrs. ", "Ms. ", "Dr. ", "Prof. "), ("^ ^", "^ ^", "^")),
     (None, ("", "version ", "order "), ("#.#", "#.", "####", "####-##-##", "#.#.#", "##:##", "###")),
     (None, ("", "~ = "), ("^ ^", "^ ^ ^", "~-~", "####-####", "(####)", "9##.&.&.&", "|", "%%%%%")),
-    (None, ("",), ("################", "CC BY-NC #.#.", "(c) ####", "##,###")),
+    (None, ("",), ("CC BY-NC #.#.", "(c) ####", "##,###")),
+    (None, ("", "", "order "), ("################", "###############")),
 )
 
 
