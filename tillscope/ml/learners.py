@@ -6,7 +6,6 @@ Settings are stated independently of the number of rows and features, so that on
 
 from __future__ import annotations
 
-import math
 from abc import ABC, abstractmethod
 from dataclasses import dataclass, replace
 from typing import ClassVar, Literal
@@ -53,10 +52,6 @@ class Learner(ABC):
         """The same for all settings that give the same model, which then is fitted just once."""
         return self
 
-    def min_slot_rows(self, shape: Shape) -> int:
-        """A slot that is set in fewer rows than this can play no part in the model."""
-        return 0
-
     def bytes_per_row(self, shape: Shape) -> int:
         """Roughly what a row takes in memory during training."""
         return 1024
@@ -114,10 +109,14 @@ class Forest(TreeLearner):
 
     worthwhile_task_rows = 250
 
+    def __post_init__(self) -> None:
+        if (self.max_depth or 0) > DEEPEST_TREE:
+            raise ValueError(f"A tree can be at most {DEEPEST_TREE} levels deep.")
+
     def canonical(self) -> Forest:
         return replace(
             self,
-            max_depth=min(self.max_depth or DEEPEST_TREE, DEEPEST_TREE),
+            max_depth=self.max_depth or DEEPEST_TREE,
             min_split_rows=2,
             min_leaf_rows=max(self.min_leaf_rows, self.min_split_rows // 2),
         )
@@ -138,25 +137,17 @@ class Forest(TreeLearner):
 
 @dataclass(frozen=True)
 class Boosting(TreeLearner):
-    """Gradient-boosted trees for the log loss.
-
-    A leaf must carry ``min_leaf_curvature``: the loss's second derivative, ``p * (1 - p)`` at the
-    base rate, summed over its rows. The rarer the positives, the more rows a leaf needs.
-    """
+    """Gradient-boosted trees for the log loss."""
 
     trees: int = 150
     max_depth: int = 5
     learning_rate: float = 0.08
     row_share: float = 0.9
     feature_share: float = 0.9
-    min_leaf_curvature: float = 1.0
+    min_leaf_rows: int = 1
 
     worthwhile_task_rows = 4000
 
-    def min_slot_rows(self, shape: Shape) -> int:
-        curvature = shape.negatives * shape.positives / shape.rows**2
-        return max(1, math.ceil(self.min_leaf_curvature / curvature)) if curvature else 1
-
     def estimator(self, shape: Shape) -> Estimator:
         return GBTClassifier(
             maxIter=self.trees,
@@ -164,7 +155,7 @@ class Boosting(TreeLearner):
             stepSize=self.learning_rate,
             subsamplingRate=self.row_share,
             featureSubsetStrategy=str(self.feature_share) if self.feature_share < 1 else "all",
-            minInstancesPerNode=self.min_slot_rows(shape),
+            minInstancesPerNode=self.min_leaf_rows,
             seed=SEED,
         )
 

@@ -8,7 +8,6 @@ import time
 from dataclasses import dataclass, replace
 
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +20,7 @@ from tillscope.scratch import materialize, spread
 from tillscope.sources.schemas import quoted
 
 BYTES_PER_TASK = 128 * 1024**2
+TASKS_FOR_SMALL_SETS = 4
 
 _PROBABILITIES = "_probabilities"
 
@@ -42,11 +42,10 @@ class Recipe:
 
 @dataclass(frozen=True)
 class Classifier:
-    """A fitted recipe. ``head`` maps vectors to probabilities, looking at ``used_slots`` only."""
+    """A fitted recipe. ``head`` maps vectors to probabilities."""
 
     encoding: Encoding
     head: list[Transformer]
-    used_slots: list[int]
 
     @property
     def model(self) -> PipelineModel:
@@ -101,34 +100,30 @@ class TrainingSet:
         self._vectors = vectors.withColumn(BALANCED_WEIGHT, weight)
         self._shape = Shape(*sizes, slots=len(encoding.slot_names))
 
-    def fit(self, learner: Learner, concurrent_fits: int = 1) -> Classifier:
-        """Fit a learner on its share of the cluster."""
-        needed = min(learner.min_slot_rows(self._shape), max(self._encoding.slot_rows))
-        used = [slot for slot, rows in enumerate(self._encoding.slot_rows) if rows >= needed]
-        shape = replace(self._shape, slots=len(used))
+    def fit(self, learner: Learner) -> Classifier:
+        """Fit a learner on all rows and slots."""
+        shape = self._shape
         estimator = learner.estimator(shape)
         estimator.setProbabilityCol(_PROBABILITIES).setPredictionCol("").setRawPredictionCol("")
 
         # Trees sample rows by position, so a fixed layout makes a fit repeatable, also on retries.
-        tasks = self._task_count(learner, shape, concurrent_fits)
-        vectors = self._vectors.repartition(tasks, "key").sortWithinPartitions("key")
+        vectors = self._vectors.repartition(self._tasks(learner), "key").sortWithinPartitions("key")
         if isinstance(learner, TreeLearner):
             # Trees that saw only class 0 would otherwise give no probability for class 1.
             vectors = vectors.withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": 2}})
-        head = []
-        if shape != self._shape:
-            head.append(VectorSlicer(indices=used, inputCol=FEATURES, outputCol="_used_features"))
-            vectors = head[0].transform(vectors)
-            estimator.setFeaturesCol("_used_features")
         # A fit runs hundreds of jobs, and each would ship the plan that led to its rows.
         vectors = materialize(vectors.select("label", BALANCED_WEIGHT, estimator.getFeaturesCol()))
         started = time.monotonic()
-        head.append(estimator.fit(vectors))
+        model = estimator.fit(vectors)
         _log.info("Fitted %s on %s in %.1f s.", learner, shape, time.monotonic() - started)
-        return Classifier(self._encoding, head, used)
+        return Classifier(self._encoding, [model])
 
-    def _task_count(self, learner: Learner, shape: Shape, concurrent_fits: int) -> int:
-        """Enough tasks for their rows to fit in memory, and more while idle cores are worth it."""
-        cores = self._vectors.sparkSession.sparkContext.defaultParallelism // concurrent_fits
+    def _tasks(self, learner: Learner) -> int:
+        """Enough tasks for their rows to fit in memory.
+
+        Trees sample per partition, so the number follows from the data and never from the cluster.
+        """
+        shape = self._shape
+        for_speed = min(TASKS_FOR_SMALL_SETS, shape.rows // learner.worthwhile_task_rows)
         for_memory = math.ceil(shape.rows * learner.bytes_per_row(shape) / BYTES_PER_TASK)
-        return max(1, for_memory, min(cores, shape.rows // learner.worthwhile_task_rows))
+        return max(1, for_memory, for_speed)
