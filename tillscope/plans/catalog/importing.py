@@ -8,15 +8,10 @@ from pyspark.sql import functions as F
 from tillscope.functions.text import absolute_image_url, strip
 from tillscope.operators.ordering import first_per_group
 from tillscope.plans.catalog.validation import category_table, check_lines
-from tillscope.sources.catalog import (
-    read_catalog_file,
-    read_category_file,
-    read_product_file,
-    write_catalog_file,
-)
-from tillscope.sources.csv_files import FILE_ORDER
+from tillscope.sources.catalog import SEPARATOR, read_category_file, read_product_file
+from tillscope.sources.csv_files import FILE_ORDER, read_csv
 from tillscope.sources.outputs import OutputFolder
-from tillscope.sources.schemas import PRODUCT_HEADERS
+from tillscope.sources.schemas import PRODUCT_HEADERS, quoted
 
 IMAGE_BASE_URL = "http://localhost:8081/product-images"
 
@@ -29,12 +24,13 @@ def write_import_file(
     Headers, line order and every other field stay as they are. The copy is ``products_import``
     in the folder ``destination``; its path is returned.
     """
-    lines = read_catalog_file(spark, source, PRODUCT_HEADERS)
-    rewritten = lines.withColumn("image_urls", absolute_image_url("image_urls", base_url))
-    output = OutputFolder(spark, destination)
-    return write_catalog_file(
-        output, "products_import", rewritten.orderBy(FILE_ORDER), PRODUCT_HEADERS
+    images = PRODUCT_HEADERS["image_urls"]
+    lines = read_csv(
+        spark, source, {images: "string"}, separator=SEPARATOR, keep_order=True, keep_others=True
     )
+    rewritten = lines.withColumn(images, absolute_image_url(quoted(images), base_url))
+    ordered = rewritten.orderBy(FILE_ORDER).drop(FILE_ORDER)
+    return OutputFolder(spark, destination).write_csv("products_import", ordered, SEPARATOR)
 
 
 def latest_products(checked: DataFrame, base_url: str = IMAGE_BASE_URL) -> DataFrame:

@@ -34,6 +34,7 @@ def read_csv(
     separator: str = ",",
     multi_line: bool = True,
     keep_order: bool = False,
+    keep_others: bool = False,
 ) -> DataFrame:
     """Read the declared ``columns`` (header name to type) from a file or a folder of files.
 
@@ -42,6 +43,7 @@ def read_csv(
 
     ``multi_line`` allows line breaks inside quotes, at the price of one task per file. With
     ``keep_order``, the result has a further column ``FILE_ORDER`` that sorts by file name and line.
+    With ``keep_others``, undeclared columns stay as text, and all come in the order of the file.
     """
     options = {
         **DIALECT,
@@ -63,6 +65,8 @@ def read_csv(
         raise ValueError(f"{path} lacks these columns: {', '.join(missing)}")
 
     fields = spark.read.options(**options).schema(ddl(dict.fromkeys(header, "string"))).csv(path)
+    if keep_others:
+        columns = {name: columns.get(name, "string") for name in header}
     typed = [_typed(name, data_type) for name, data_type in columns.items() if name in header]
     if keep_order:
         place = "_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id()"
