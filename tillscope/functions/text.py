@@ -20,7 +20,8 @@ REVIEW_SPACE = WHITE_SPACE + "\x1c\x1d\x1e\x1f"
 # Review cleaning rules as (pattern, replacement), in order: markup tags, web addresses,
 # ASCII punctuation, and runs of digits and white space.
 CLEANING_RULES = (
-    (r"<[^>\n]*+>", " "),
+    # An unclosed tag is matched too and put back, or the search would restart at every "<" in it.
+    (r"<[^>\n]*+>|(<[^>\n]*+)", "$1 "),
     (rf"(?:http|www\.)[^{REVIEW_SPACE}]+", " "),
     (r"\p{Punct}", ""),
     (r"[\p{Nd}\p{IsWhite_Space}\x1c-\x1f]+", " "),

@@ -118,7 +118,11 @@ def with_order_facts(
 
     summaries = []
     if measures := wanted(ITEM_FACTS):
-        summaries.append(summarise_items(relevant(tables.items), tables.products, measures))
+        items = relevant(tables.items)
+        if all(measure.of in items.columns for measure in measures.values()):
+            summaries.append(summarise(items, "order_id", measures))
+        else:
+            summaries.append(summarise_items(items, tables.products, measures))
     if measures := wanted(PAYMENT_FACTS):
         summaries.append(summarise_payments(relevant(tables.payments), measures))
     if measures := wanted(REVIEW_FACTS):
