@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillscope.plans.chat import dialogue, sessions
+from tillscope.plans.chat.inspection import recording_report
 from tillscope.sources.outputs import OutputFolder
 from tillscope.sources.tables import read_table
 
@@ -44,3 +45,8 @@ def _logs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 def _heard_turns(spark: SparkSession, data_dir: str) -> DataFrame:
     return dialogue.heard_turns(*_logs(spark, data_dir))
+
+
+def inspect_recordings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each recording's format, length and level, and whether speech recognition can use it."""
+    return recording_report(read_table(spark, sf_dir, "recordings", declared=False))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillscope.operators import profiling, sketches
 from tillscope.operators.summaries import summarise
 from tillscope.plans.orders import datasets, facts, features, inventory, labels, profiles
+from tillscope.plans.orders.audit import bundle_problems
 from tillscope.plans.orders.feature_store import FeatureStore
 from tillscope.plans.orders.snapshot import (
     PERSON,
@@ -277,3 +278,8 @@ def _history(spark: SparkSession, data_dir: str, days: int) -> DataFrame:
 
 def _dataset(spark: SparkSession, data_dir: str, days: int) -> DataFrame:
     return datasets.account_dataset(OrderTables.from_parquet(spark, data_dir), days)
+
+
+def order_bundle_problems(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The orders and child rows that the customer features lose or leave incomplete."""
+    return bundle_problems(lambda table: read_table(spark, sf_dir, table))
