@@ -22,6 +22,7 @@ from tillscope.llm.queries import multilingual_ranks
 from tillscope.sources.tables import literal_table
 
 RANKS = multilingual_ranks()
+ENCODER = bpe.PieceEncoder(RANKS)
 TIKTOKEN = tiktoken.Encoding("t", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=RANKS, special_tokens={})
 
 
@@ -30,6 +31,7 @@ def test_merging_equals_tiktoken(text):
     pieces = regex.findall(bpe.SPLIT_PATTERN, text)
     ids = [i for piece in pieces for i in bpe.merge_piece(piece.encode(), RANKS)]
     assert ids == TIKTOKEN.encode_ordinary(text)
+    assert ENCODER.encode([pieces]) == [np.array(ids, "<u4").tobytes()]
 
 
 def test_odd_texts_encode_and_decode(odd_docs):

@@ -3,19 +3,26 @@
 from __future__ import annotations
 
 import base64
+from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Mapping
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillscope.llm.batches import bounded
+
 # The split pattern that the public 50k rank files were made with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 CACHED_PIECES = 500_000
-LONGEST_CACHED_PIECE = 48
+# Pieces of up to these many bytes are merged side by side, in trees of that width, and cached.
+TREE_WIDTHS = (8, 16, 32, 64)
+TREES_AT_ONCE = 4096
 _NO_PAIR = 1 << 62
 
 Ranks = Mapping[bytes, int]
@@ -71,6 +78,85 @@ def merge_piece(piece: bytes, ranks: Ranks) -> list[int]:
     return ids
 
 
+class PieceEncoder:
+    """Runs :func:`merge_piece` for many short pieces at once, with one segment tree each."""
+
+    def __init__(self, ranks: Ranks) -> None:
+        self._ranks, self._cache = dict(ranks), {}
+        self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)])
+        merged = {
+            ranks[token[:cut]] << 32 | ranks[token[cut:]]: rank
+            for token, rank in ranks.items()
+            for cut in range(1, len(token))
+            if token[:cut] in ranks and token[cut:] in ranks
+        }
+        self._pairs, self._merged = pd.Index(list(merged)), np.array([*merged.values(), 0])
+
+    def encode(self, texts: list[list[str]]) -> list[bytes]:
+        """The packed ids of each text's pieces."""
+        known = self._cache
+        if len(known) > CACHED_PIECES:
+            known.clear()
+        new, long = defaultdict(list), []
+        for piece in set().union(*texts).difference(known):
+            raw = piece.encode()
+            if len(raw) > TREE_WIDTHS[-1]:
+                long.append(piece)
+            if raw in self._ranks or len(raw) > TREE_WIDTHS[-1]:
+                known[piece] = np.array(merge_piece(raw, self._ranks), "<u4").tobytes()
+            else:
+                new[TREE_WIDTHS[bisect_left(TREE_WIDTHS, len(raw))]].append(raw)
+        for width, pieces in new.items():
+            for first in range(0, len(pieces), TREES_AT_ONCE):
+                some = pieces[first : first + TREES_AT_ONCE]
+                known.update(zip(map(bytes.decode, some), self._merge(some, width)))
+        packed = [b"".join(map(known.get, pieces)) for pieces in texts]
+        for piece in long:
+            del known[piece]
+        return packed
+
+    def _merge(self, pieces: list[bytes], width: int) -> list[bytes]:
+        # Arrays are laid out like the trees: node ``n`` of a piece is at ``its base + n``. The
+        # inner nodes have id -1, which pairs with nothing and so closes the leaves on both sides.
+        span, sizes = 2 * width, np.fromiter(map(len, pieces), int)
+        bases, nodes = np.arange(len(pieces)) * span, np.arange(span)
+        leaves = np.flatnonzero((nodes >= width) & (nodes < width + sizes[:, None]))
+        ids, tree = np.full(len(pieces) * span + 1, -1), np.full(len(pieces) * span, _NO_PAIR)
+        ids[leaves] = self._byte_ids[np.frombuffer(b"".join(pieces), np.uint8)]
+        following, preceding = np.arange(1, len(ids) + 1), np.arange(-1, len(ids) - 1)
+
+        def pair_at(starts):
+            found = self._pairs.get_indexer(ids[starts] << 32 | ids[following[starts]])
+            return np.where(found < 0, _NO_PAIR, self._merged[found] << 32 | starts)
+
+        def update(starts, keys):
+            node = starts & (span - 1)
+            base, tree[starts] = starts - node, keys
+            for _ in range(width.bit_length() - 1):
+                keys = np.minimum(keys, tree[starts ^ 1])
+                node >>= 1
+                starts = base + node
+                tree[starts] = keys
+
+        tree[leaves], trees = pair_at(leaves), tree.reshape(-1, span)
+        for node in range(width - 1, 0, -1):
+            trees[:, node] = np.minimum(trees[:, 2 * node], trees[:, 2 * node + 1])
+        while len(bases := bases[tree[bases + 1] != _NO_PAIR]):
+            roots = tree[bases + 1]
+            starts = roots & 0xFFFFFFFF
+            absorbed = following[starts]
+            ids[starts], ids[absorbed], following[starts] = roots >> 32, -1, following[absorbed]
+            preceding[following[starts]] = starts
+            update(absorbed, _NO_PAIR)
+            update(starts, pair_at(starts))
+            before = preceding[starts[starts - bases > width]]
+            update(before, pair_at(before))
+
+        packed = ids[ids >= 0].astype("<u4").tobytes()
+        ends = (4 * np.cumsum((ids[:-1] >= 0).reshape(-1, span).sum(1))).tolist()
+        return [packed[start:end] for start, end in zip([0, *ends], ends)]
+
+
 def encode(docs: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN) -> DataFrame:
     """Add ``token_ids``, packed as little-endian unsigned 32-bit integers, and ``n_tokens``.
 
@@ -78,23 +164,17 @@ def encode(docs: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN) -> DataF
     ids. Every row, repeated or not, gives one row; columns of the added names are replaced.
     """
     # A Python worker keeps a broadcast between tasks, and with it the pieces it has merged.
-    shared = docs.sparkSession.sparkContext.broadcast((dict(ranks), {}))
+    shared = docs.sparkSession.sparkContext.broadcast({"ranks": dict(ranks)})
     splitter = regex.compile(pattern)
 
     @F.arrow_udf("binary")
     def packed_ids(texts: pa.Array) -> pa.Array:
-        table, cache = shared.value
-
-        def merge(piece):
-            ids = np.array(merge_piece(piece.encode(), table), "<u4").tobytes()
-            if len(cache) >= CACHED_PIECES:
-                cache.clear()
-            if len(piece) <= LONGEST_CACHED_PIECE:
-                cache[piece] = ids
-            return ids
-
-        split = (splitter.findall(text.as_py() or "", concurrent=False) for text in texts)
-        packed = [b"".join([cache.get(p) or merge(p) for p in pieces]) for pieces in split]
+        state, packed = shared.value, []
+        if "encoder" not in state:
+            state["encoder"] = PieceEncoder(state["ranks"])
+        for _, part in bounded([pa.record_batch({"text": texts})], max_bytes=1024**2):
+            split = [splitter.findall(text, concurrent=False) for text in part.to_pylist()]
+            packed += state["encoder"].encode(split)
         return pa.array(packed, pa.binary())
 
     # Marked so that Spark does not encode a text again for every use of its ids.
