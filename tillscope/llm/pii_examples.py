@@ -24,6 +24,7 @@ FORMS = (
     ("name", ("Mr. ", "Mrs. ", "Ms. ", "Dr. ", "Prof. "), ("^ ^", "^ ^", "^")),
     (None, ("", "version ", "order "), ("#.#", "#.", "####", "####-##-##", "#.#.#", "##:##", "###")),
     (None, ("", "~ = "), ("^ ^", "^ ^ ^", "~-~", "####-####", "(####)", "9##.&.&.&", "|", "%%%%%")),
+    (None, ("",), ("^.~", "~.~", "^.^", "^,~", "~'~", "^-~", "~/~", "https://~.org/~", "é~.~")),
     (None, ("",), ("CC BY-NC #.#.", "(c) ####", "##,###")),
     (None, ("", "", "order "), ("################", "###############")),
 )
