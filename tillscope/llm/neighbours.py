@@ -83,7 +83,7 @@ def build_graph(
 
 
 def nearest_neighbours(
-    queries: DataFrame, graph: NeighbourGraph, k: int = 10, beam: int = 96
+    queries: DataFrame, graph: NeighbourGraph, k: int = 10, beam: int = 192
 ) -> DataFrame:
     """Give ``query_id``, ``rank``, ``vec_id`` and Euclidean ``score`` of the nearest other rows.
 
