@@ -31,6 +31,8 @@ SHINGLES_PER_WITNESS = 32
 LEAST_WEIGHT = 512
 COLUMNS_AT_ONCE = 2048
 COUNTERS_PER_SLICE = 4096
+# Up to this many candidates are fetched without shuffling the texts of all other documents.
+BROADCAST_ROWS = 1_000_000
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -208,8 +210,9 @@ def _link_tiles(
 ) -> DataFrame:
     """Multiply the tiles of first blocks, and then those others that could still join classes."""
     needed = tiles.select(F.explode(F.array("a", "b")).alias("block")).distinct()
-    involved = members.join(needed, "block").select("doc_id", "block")
-    texts = materialize(docs.join(involved, "doc_id"))
+    involved = materialize(members.join(needed, "block").select("doc_id", "block"))
+    is_small = involved.count() <= BROADCAST_ROWS
+    texts = materialize(docs.join(F.broadcast(involved) if is_small else involved, "doc_id"))
 
     def multiply(chosen):
         sides = chosen.select("a", "b", F.explode(F.array_distinct(F.array("a", "b"))).alias("block"))
