@@ -18,7 +18,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillscope.llm.batches import annotate, bounded, split_words
@@ -92,7 +92,7 @@ def similarity_classes(
     incidence = materialize(_shared_incidence(signed, originals))
     members = materialize(_blocks(incidence, similarity, block_shingles))
     tiles = materialize(_tiles(incidence, members, similarity))
-    roots = _link_tiles(docs, members, tiles, similarity)
+    roots = _link_tiles(docs, members, tiles, similarity, block_shingles)
     return (
         signed.select("doc_id", "size", "fingerprint")
         .join(originals.selectExpr("fingerprint", "doc_id AS node"), "fingerprint", "left")
@@ -164,20 +164,26 @@ def _shared_incidence(signed: DataFrame, originals: DataFrame) -> DataFrame:
     return shared.join(originals.select("doc_id", "size"), "doc_id")
 
 
+def _weight() -> Column:
+    return F.sum(F.greatest("size", F.lit(LEAST_WEIGHT)))
+
+
 def _blocks(incidence: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
     """A document's ``family`` is named after the text that first showed most of its signature."""
     votes = incidence.groupBy("doc_id", "size", "first").count()
     best = votes.groupBy("doc_id", "size").agg(F.max(F.struct("count", "first")).alias("best"))
     family = f"if(best.count >= {similarity.witnesses('size')}, best.first, doc_id) AS family"
     members = best.selectExpr("doc_id", "size", family)
-    weight = F.sum(F.greatest("size", F.lit(LEAST_WEIGHT)))
-    parts = members.groupBy("family").agg(F.ceil(weight / block_shingles).alias("parts"))
+    parts = members.groupBy("family").agg(F.ceil(_weight() / block_shingles).alias("parts"))
     block = "struct(family, pmod(xxhash64(doc_id), parts) AS part) AS block"
     return members.join(parts, "family").selectExpr("doc_id", "size", "family", block)
 
 
 def _tiles(incidence: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs of blocks, ``a`` up to ``b``, that the bounds on size and overlap leave open."""
+    """The pairs of blocks that the bounds on size and overlap leave open, with the weight of ``b``.
+
+    Within a family ``a`` is the earlier block, and between families the heavier one.
+    """
     columns = (
         incidence.join(members.select("doc_id", "family"), "doc_id")
         .groupBy("shingle", "family")
@@ -193,20 +199,25 @@ def _tiles(incidence: DataFrame, members: DataFrame, similarity: Similarity) ->
         .agg(F.count("*").alias("overlap"), F.min(F.least("x.low", "y.low")).alias("size"))
         .where(f"overlap >= {similarity.witnesses('size')}")
     )
-    blocks = members.groupBy("family", "block").count()
+    blocks = members.groupBy("family", "block").agg(F.count("*"), _weight().alias("weight"))
+    swap = "of_a != of_b AND weight > weight_a"
     own = members.groupBy("family").count().where("count > 1").select("family", "family")
     return (
         related.select("of_a", "of_b")
         .union(own)
-        .join(blocks.toDF("of_a", "a", "rows"), "of_a")
-        .join(blocks.selectExpr("family AS of_b", "block AS b"), "of_b")
+        .join(blocks.toDF("of_a", "a", "rows", "weight_a"), "of_a")
+        .join(blocks.selectExpr("family AS of_b", "block AS b", "weight"), "of_b")
         .where("a < b OR (a = b AND rows > 1)")
-        .select("a", "b")
+        .selectExpr(
+            f"if({swap}, b, a) AS a",
+            f"if({swap}, a, b) AS b",
+            f"if({swap}, weight_a, weight) AS weight",
+        )
     )
 
 
 def _link_tiles(
-    docs: DataFrame, members: DataFrame, tiles: DataFrame, similarity: Similarity
+    docs: DataFrame, members: DataFrame, tiles: DataFrame, similarity: Similarity, capacity: int
 ) -> DataFrame:
     """Multiply the tiles of first blocks, and then those others that could still join classes."""
     needed = tiles.select(F.explode(F.array("a", "b")).alias("block")).distinct()
@@ -215,11 +226,16 @@ def _link_tiles(
     texts = materialize(docs.join(F.broadcast(involved) if is_small else involved, "doc_id"))
 
     def multiply(chosen):
-        sides = chosen.select("a", "b", F.explode(F.array_distinct(F.array("a", "b"))).alias("block"))
-        rows = sides.join(texts, "block").selectExpr(
-            "a", "b", "doc_id", "text", "block = a AS in_a", "block = b AS in_b"
+        # A block meets its partners by the blockful, so it is not copied for each small one.
+        filled = F.sum("weight").over(Window.partitionBy("a").orderBy("b"))
+        sides = (
+            chosen.withColumn("batch", F.floor(filled / capacity))
+            .selectExpr("a", "b", "batch", "explode(array(a, b)) AS block")
+            .groupBy("a", "batch", "block")
+            .agg(F.expr("any(block = b) AS in_b"))
         )
-        return rows.groupBy("a", "b").applyInArrow(
+        rows = sides.join(texts, "block").withColumn("in_a", F.expr("block = a"))
+        return rows.groupBy("a", "batch").applyInArrow(
             lambda tile: _spanning_links(tile, similarity), "node long, root long"
         )
 
