@@ -81,6 +81,18 @@ def with_position(
     return counted.withColumnRenamed(f"{name}_so_far", name).drop(f"{name}_in_all")
 
 
+def numbered_in_order(rows: DataFrame, name: str, order_by: Sequence[Column | str]) -> DataFrame:
+    """Sort a table once and number it from 1. Written as it is, its files are in that order."""
+    # Spark's row ids count up within a partition, and the partitions of a sort are its ranges.
+    places = {"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
+    ranged = materialize(rows.orderBy(*order_by).withColumns(places))
+    through = F.sum(F.count("*")).over(Window.orderBy("_range"))
+    shifts = ranged.groupBy("_range").agg((through - F.max("_id")).alias("_shift"))
+    # There is one shift per range.
+    shifted = ranged.join(F.broadcast(shifts), "_range")
+    return shifted.withColumn(name, F.expr("_id + _shift")).drop(*places, "_shift")
+
+
 def first_per_group(
     rows: DataFrame,
     name: str,

@@ -12,7 +12,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillscope.operators.ordering import with_position
+from tillscope.operators.ordering import numbered_in_order
+from tillscope.scratch import materialize
 from tillscope.sources.schemas import ddl, quoted
 
 DIALECT = {
@@ -23,6 +24,7 @@ DIALECT = {
 }
 
 FILE_ORDER = "file_order"
+_CR = "\r"
 
 
 def read_csv(
@@ -44,6 +46,9 @@ def read_csv(
     ``multi_line`` allows line breaks inside quotes, at the price of one task per file. With
     ``keep_order``, the result has a further column ``FILE_ORDER`` that sorts by file name and line.
     With ``keep_others``, undeclared columns stay as text, and all come in the order of the file.
+
+    Lines may end in LF or CRLF, also within one file. Such a mix is refused only where a quoted
+    value ends both in CR and its line, because the two kinds of CR could not be told apart.
     """
     options = {
         **DIALECT,
@@ -53,31 +58,26 @@ def read_csv(
         "enforceSchema": "false",
     }
     try:
-        if multi_line:
-            options["lineSep"] = _line_ending(spark, path)
-        header = spark.read.options(**options).csv(path).columns
+        fields = (_multi_line_fields if multi_line else _fields)(spark, path, options)
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
             raise FileNotFoundError(f"There is no file at {path}.") from error
         raise
+    header = fields.columns[:-1]
     missing = [name for name in columns if name not in header and name not in optional]
     if missing:
         raise ValueError(f"{path} lacks these columns: {', '.join(missing)}")
 
-    fields = spark.read.options(**options).schema(ddl(dict.fromkeys(header, "string"))).csv(path)
     if keep_others:
         columns = {name: columns.get(name, "string") for name in header}
     typed = [_typed(name, data_type) for name, data_type in columns.items() if name in header]
-    if keep_order:
-        place = "_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id()"
-        typed.append(f"struct({place}) AS {FILE_ORDER}")
-    return fields.selectExpr(*typed)
+    return fields.selectExpr(*typed, *([FILE_ORDER] if keep_order else []))
 
 
 def number_lines(lines: DataFrame, name: str, first: int = 1) -> DataFrame:
     """Replace ``FILE_ORDER`` by a leading column that counts the lines from ``first``."""
     fields = [quoted(column) for column in lines.columns if column != FILE_ORDER]
-    numbered = with_position(lines, name, [FILE_ORDER])
+    numbered = numbered_in_order(materialize(lines), name, [FILE_ORDER])
     return numbered.select((F.col(name) + (first - 1)).alias(name), *fields)
 
 
@@ -90,7 +90,35 @@ def _typed(name: str, data_type: str) -> str:
     return f"try_cast({text} AS {data_type}) AS {column}"
 
 
-def _line_ending(spark: SparkSession, path: str) -> str:
-    """The header's line ending. Left to guess, the parser also rewrites CRLF inside quotes."""
-    first = spark.read.text(path, lineSep="\n").first()
-    return "\r\n" if first and first.value.endswith("\r") else "\n"
+def _fields(spark: SparkSession, path: str, options: Mapping) -> DataFrame:
+    """Every field as text under its header, followed by ``FILE_ORDER``."""
+    header = spark.read.options(**options).csv(path).columns
+    if not header:
+        raise ValueError(f"{path} has no header.")
+    rows = spark.read.options(**options).schema(ddl(dict.fromkeys(header, "string"))).csv(path)
+    place = "_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id()"
+    return rows.selectExpr("*", f"struct({place}) AS {FILE_ORDER}")
+
+
+def _multi_line_fields(spark: SparkSession, path: str, options: Mapping) -> DataFrame:
+    """Split records at LF and drop a CR before it. Left to guess, the parser rewrites quoted CRLF."""
+    lines = spark.read.text(path, lineSep="\n")
+    is_crlf = any(line.value.endswith(_CR) for line in lines.take(1))
+    fields = _fields(spark, path, {**options, "lineSep": "\n"})
+    *header, _ = fields.columns
+    values = [F.col(quoted(name)) for name in header]
+    if is_crlf:
+        blank_line = F.array(F.lit(_CR), *[F.lit(None)] * (len(header) - 1))
+        fields = fields.where(~F.array(*values).eqNullSafe(blank_line))
+
+    quoted_crs = lines.where(F.col("value").rlike(r'\r"\r?\z')).count()
+    if not quoted_crs:
+        last = F.nullif(F.regexp_replace(values[-1], r"\r\z", ""), F.lit(""))
+        return fields.select(*values[:-1], last.alias(header[-1].removesuffix(_CR)), FILE_ORDER)
+    if is_crlf:
+        uniform = _fields(spark, path, {**options, "lineSep": "\r\n"})
+        if uniform.count() == fields.count():
+            return uniform
+    elif fields.where(values[-1].endswith(_CR)).count() <= quoted_crs:
+        return fields
+    raise ValueError(f"{path} mixes line endings and has values that end in CR.")
