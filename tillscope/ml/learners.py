@@ -7,20 +7,27 @@ Settings are stated independently of the number of rows and features, so that on
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from itertools import pairwise
 from typing import ClassVar, Literal
 
-from pyspark.ml import Estimator
+import numpy as np
+from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import (
     GBTClassifier,
     LogisticRegression,
     MultilayerPerceptronClassifier,
     RandomForestClassifier,
 )
+from pyspark.ml.linalg import Vectors
+from pyspark.sql import DataFrame, SparkSession
 
+from tillscope.ml.pruning import SavedForest
 from tillscope.operators.sampling import SEED
 
 DEEPEST_TREE = 30
+ITERATIONS_PER_DECAY = 10
 BALANCED_WEIGHT = "balanced_weight"
 
 
@@ -48,10 +55,22 @@ class Learner(ABC):
     def estimator(self, shape: Shape) -> Estimator:
         """The MLlib estimator for a training set of this shape."""
 
+    def fit(self, estimator: Estimator, vectors: DataFrame) -> Model:
+        """Run this learner's estimator, adding whatever MLlib has no setting for."""
+        return estimator.fit(vectors)
+
     def canonical(self) -> Learner:
         """The same for all settings that give the same model, which then is fitted just once."""
         return self
 
+    def source(self, candidates: Sequence[Learner]) -> Learner:
+        """The settings whose model yields this one's, and as many of the ``candidates``' as it can."""
+        return self
+
+    def derive(self, spark: SparkSession, model: Model, wanted: Sequence[Learner]) -> Iterator[Model]:
+        """From this learner's ``model``, those of the learners that named it as their source."""
+        return (model for _ in wanted)
+
     def bytes_per_row(self, shape: Shape) -> int:
         """Roughly what a row takes in memory during training."""
         return 1024
@@ -97,8 +116,8 @@ class Logistic(Learner):
 class Forest(TreeLearner):
     """A random forest whose splits each consider the square root of the number of slots.
 
-    MLlib stops at depth 30, which stands in for no limit. It bounds the size of a split's
-    children instead of the node's, so ``min_split_rows`` asks for half as many on either side.
+    MLlib stops at depth 30, which stands in for no limit. A node of fewer than ``min_split_rows``
+    rows is not split; rows count without their weights, and as often as they were drawn.
     """
 
     trees: int = 100
@@ -114,19 +133,34 @@ class Forest(TreeLearner):
             raise ValueError(f"A tree can be at most {DEEPEST_TREE} levels deep.")
 
     def canonical(self) -> Forest:
-        return replace(
-            self,
-            max_depth=self.max_depth or DEEPEST_TREE,
-            min_split_rows=2,
-            min_leaf_rows=max(self.min_leaf_rows, self.min_split_rows // 2),
-        )
+        return replace(self, max_depth=self.max_depth or DEEPEST_TREE)
+
+    def source(self, candidates: Sequence[Learner]) -> Forest:
+        unlimited = self._with_depth_only(DEEPEST_TREE)
+        depths = [
+            other.canonical().max_depth
+            for other in (self, *candidates)
+            if isinstance(other, Forest) and other._with_depth_only(DEEPEST_TREE) == unlimited
+        ]
+        return self._with_depth_only(max(depths))
+
+    def derive(self, spark: SparkSession, model: Model, wanted: Sequence[Forest]) -> Iterator[Model]:
+        saved = SavedForest(spark, model) if set(wanted) != {self} else None
+        for one in wanted:
+            yield model if one == self else saved.pruned(one.max_depth, one.min_split_rows)
+
+    def fit(self, estimator: Estimator, vectors: DataFrame) -> Model:
+        grown = estimator.fit(vectors)
+        return next(self.source([]).derive(vectors.sparkSession, grown, [self.canonical()]))
+
+    def _with_depth_only(self, depth: int) -> Forest:
+        return replace(self, max_depth=depth, min_split_rows=2)
 
     def estimator(self, shape: Shape) -> Estimator:
-        settings = self.canonical()
         return RandomForestClassifier(
             numTrees=self.trees,
-            maxDepth=settings.max_depth,
-            minInstancesPerNode=settings.min_leaf_rows,
+            maxDepth=self.canonical().max_depth,
+            minInstancesPerNode=self.min_leaf_rows,
             featureSubsetStrategy="sqrt",
             weightCol=BALANCED_WEIGHT if self.balanced else "",
             # Otherwise the whole forest grown so far is serialised into every task of every level.
@@ -162,10 +196,16 @@ class Boosting(TreeLearner):
 
 @dataclass(frozen=True)
 class Network(Learner):
-    """A feed-forward network with sigmoid units. The few iterations are its only regulariser."""
+    """A feed-forward network with sigmoid units.
+
+    MLlib's loss has no penalty, so ``l2_penalty`` acts as decoupled weight decay: training pauses
+    every ``ITERATIONS_PER_DECAY`` iterations (halfway, if it is short), and for each of them the
+    connection weights, but not the biases, are divided by ``1 + l2_penalty``.
+    """
 
     hidden_layers: tuple[int, ...] = (100,)
     max_iterations: int = 20
+    l2_penalty: float = 0.0
 
     worthwhile_task_rows = 250
 
@@ -173,3 +213,22 @@ class Network(Learner):
         return MultilayerPerceptronClassifier(
             layers=[shape.slots, *self.hidden_layers, 2], maxIter=self.max_iterations, seed=SEED
         )
+
+    def fit(self, estimator: Estimator, vectors: DataFrame) -> Model:
+        if not self.l2_penalty:
+            return estimator.fit(vectors)
+        decay = 1 + self.l2_penalty * is_connection(estimator.getLayers())
+        stretch = min(ITERATIONS_PER_DECAY, (self.max_iterations + 1) // 2)
+        for done in range(0, self.max_iterations, stretch):
+            iterations = min(stretch, self.max_iterations - done)
+            model = estimator.setMaxIter(iterations).fit(vectors)
+            estimator.setInitialWeights(Vectors.dense(model.weights.toArray() / decay**iterations))
+        # Otherwise a second set of weights would be saved with the model, as JSON.
+        model.clear(model.initialWeights)
+        return model
+
+
+def is_connection(layers: Sequence[int]) -> np.ndarray:
+    """Which of a network's weights connect units; each layer's biases follow its connections."""
+    sizes = [size for inputs, units in pairwise(layers) for size in (inputs * units, units)]
+    return np.repeat(np.resize([True, False], len(sizes)), sizes)

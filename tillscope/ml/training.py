@@ -114,7 +114,7 @@ class TrainingSet:
         # A fit runs hundreds of jobs, and each would ship the plan that led to its rows.
         vectors = materialize(vectors.select("label", BALANCED_WEIGHT, estimator.getFeaturesCol()))
         started = time.monotonic()
-        model = estimator.fit(vectors)
+        model = learner.fit(estimator, vectors)
         _log.info("Fitted %s on %s in %.1f s.", learner, shape, time.monotonic() - started)
         return Classifier(self._encoding, [model])
 
