@@ -8,13 +8,21 @@ from pyspark.sql import functions as F
 from tillscope.functions.text import absolute_image_url, strip
 from tillscope.operators.ordering import first_per_group
 from tillscope.plans.catalog.validation import category_table, check_lines
-from tillscope.sources.catalog import SEPARATOR, read_category_file, read_product_file
+from tillscope.scratch import materialize
+from tillscope.sources.catalog import (
+    SEPARATOR,
+    read_category_file,
+    read_other_product_fields,
+    read_product_file,
+)
 from tillscope.sources.csv_files import FILE_ORDER, read_csv
 from tillscope.sources.outputs import OutputFolder
 from tillscope.sources.schemas import PRODUCT_HEADERS, quoted
 
 IMAGE_BASE_URL = "http://localhost:8081/product-images"
 
+PRODUCT_VALUES = ("product_name", "is_active", "categories", "price", "long_description", "image_url")
+
 
 def write_import_file(
     spark: SparkSession, source: str, destination: str, base_url: str = IMAGE_BASE_URL
@@ -29,7 +37,8 @@ def write_import_file(
         spark, source, {images: "string"}, separator=SEPARATOR, keep_order=True, keep_others=True
     )
     rewritten = lines.withColumn(images, absolute_image_url(quoted(images), base_url))
-    ordered = rewritten.orderBy(FILE_ORDER).drop(FILE_ORDER)
+    # Sorting samples its input first, which would parse the file twice.
+    ordered = materialize(rewritten).orderBy(FILE_ORDER).drop(FILE_ORDER)
     return OutputFolder(spark, destination).write_csv("products_import", ordered, SEPARATOR)
 
 
@@ -68,8 +77,7 @@ class Shop:
     def load_products(self, lines: DataFrame, categories: DataFrame) -> None:
         """Set the lines with problems aside, and insert or update products from the others."""
         checked = check_lines(lines, categories)
-        rejected = checked.where(F.array_size("problems") > 0).drop("known_categories")
-        self.rejected_lines.upsert(rejected)
+        self.rejected_lines.upsert(_rejected(checked))
         self.products.upsert(latest_products(checked, self._base_url))
 
 
@@ -79,13 +87,55 @@ def import_files(
     category_file: str,
     output_dir: str,
     base_url: str = IMAGE_BASE_URL,
-    first_line_no: int = 1,
 ) -> DataFrame:
-    """Import a category file and a product file into the shop's tables; return its products.
+    """Import a product file over all earlier ones; return the shop's products and what changed.
 
-    For a file that revises an earlier one, set ``first_line_no`` beyond that one's last line.
+    A product's ``change_kind`` is 'inserted', 'updated', 'unchanged', or 'kept' if the file has no
+    sound line for it. Only the first two are stored, so importing a file again changes nothing.
+    The n-th import leaves its import file, rejected lines and change report in ``imports/<n>``.
     """
-    lines = read_product_file(spark, product_file, first_line_no)
-    shop = Shop(OutputFolder(spark, output_dir), base_url)
-    shop.load_products(lines, shop.load_categories(read_category_file(spark, category_file)))
-    return shop.products.read()
+    output = OutputFolder(spark, output_dir)
+    shop = Shop(output, base_url)
+    # Checked as delivered: in the import file, a missing image has already become an address.
+    lines = read_product_file(spark, product_file)
+    checked = check_lines(lines, shop.load_categories(read_category_file(spark, category_file)))
+    offered = latest_products(checked, base_url)
+
+    version = shop.products.latest_version()
+    stored = offered.limit(0) if version is None else shop.products.read()
+    reports = OutputFolder(spark, output.path(f"imports/{1 if version is None else version + 2}"))
+    import_file = write_import_file(spark, product_file, reports.root, base_url)
+    reports.write_table("rejected_lines", _rejected(checked))
+    offered = offered.join(read_other_product_fields(spark, import_file), "line_no")
+    changes = reports.write_table("change_report", _compare(offered, stored))
+
+    (last_line_no,) = stored.agg(F.zeroifnull(F.max("line_no"))).first()
+    changed = changes.where("change_kind != 'unchanged'")
+    line_no = (F.col("line_no") + last_line_no).alias("line_no")
+    shop.products.upsert(changed.select("product_code", line_no, *PRODUCT_VALUES))
+
+    kept = stored.join(changes, "product_code", "left_anti").withColumns(
+        {"change_kind": F.lit("kept"), "previous_price": F.col("price")}
+    )
+    return changes.unionByName(kept, allowMissingColumns=True).drop("line_no")
+
+
+def _rejected(checked: DataFrame) -> DataFrame:
+    return checked.where(F.array_size("problems") > 0).drop("known_categories")
+
+
+def _compare(offered: DataFrame, stored: DataFrame) -> DataFrame:
+    before = stored.select("product_code", F.struct(*PRODUCT_VALUES).alias("before"))
+    kind = (
+        F.when(F.col("before").isNull(), "inserted")
+        .when(F.col("before").eqNullSafe(F.struct(*PRODUCT_VALUES)), "unchanged")
+        .otherwise("updated")
+    )
+    return offered.join(before, "product_code", "left").select(
+        "product_code",
+        "line_no",
+        *PRODUCT_VALUES,
+        kind.alias("change_kind"),
+        F.col("before.price").alias("previous_price"),
+        "other_fields",
+    )

@@ -131,7 +131,7 @@ def product_pages(products: DataFrame, comments: DataFrame) -> DataFrame:
             F.avg("rating").alias("avg_rating"),
         )
     )
-    active = products.where("is_active")
+    active = materialize(products.where("is_active"))
     pages = lookup_join(active, ratings, "product_name", "left", spread_by=["product_code"])
     return pages.fillna({"review_count": 0, "rating_count": 0}).select(
         "product_code",

@@ -8,10 +8,11 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillscope.sources.csv_files import FILE_ORDER, number_lines, read_csv
 from tillscope.sources.outputs import OutputFolder
-from tillscope.sources.schemas import CATEGORY_HEADERS, COMMENT_HEADERS, PRODUCT_HEADERS
+from tillscope.sources.schemas import CATEGORY_HEADERS, COMMENT_HEADERS, PRODUCT_HEADERS, quoted
 
 SEPARATOR = ";"
 
@@ -30,9 +31,18 @@ def write_catalog_file(
     return output.write_csv(name, lines.select(*headers).toDF(*headers.values()), SEPARATOR)
 
 
-def read_product_file(spark: SparkSession, path: str, first_line_no: int = 1) -> DataFrame:
+def read_product_file(spark: SparkSession, path: str) -> DataFrame:
     """Product lines, numbered in file order. A greater ``line_no`` revises a smaller one."""
-    return number_lines(read_catalog_file(spark, path, PRODUCT_HEADERS), "line_no", first_line_no)
+    return number_lines(read_catalog_file(spark, path, PRODUCT_HEADERS), "line_no")
+
+
+def read_other_product_fields(spark: SparkSession, path: str) -> DataFrame:
+    """Per ``line_no`` of a product file, the map ``other_fields`` of its non-standard columns."""
+    lines = read_csv(spark, path, {}, separator=SEPARATOR, keep_order=True, keep_others=True)
+    others = [name for name in lines.columns if name not in (*PRODUCT_HEADERS.values(), FILE_ORDER)]
+    fields = F.create_map(*(part for name in others for part in (F.lit(name), quoted(name))))
+    mapped = lines.select(FILE_ORDER, fields.cast("map<string, string>").alias("other_fields"))
+    return number_lines(mapped, "line_no")
 
 
 def read_category_file(spark: SparkSession, path: str) -> DataFrame:
