@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 import pytest
 
 from tests.support import physical_plan
@@ -9,6 +11,8 @@ from tillscope.operators.vocabulary import term_counts
 from tillscope.plans.catalog.queries import catalog_line_problems
 from tillscope.plans.orders import queries as orders
 from tillscope.plans.reviews.preparation import prepare
+from tillscope.plans.reviews.queries import review_tfidf
+from tillscope.sources.orders import OrderTables
 from tillscope.sources.tables import read_table
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
@@ -40,3 +44,13 @@ def test_a_profile_reads_only_the_columns_and_tables_that_it_needs(spark, tiny_d
         "order_approved_at", "customer_city", "seller_id", "payment_value", "review_score"
     ):
         assert unused not in plan
+
+
+def test_term_weights_never_pass_through_json(spark, tiny_dir):
+    assert "json" not in physical_plan(review_tfidf(spark, tiny_dir)).lower()
+
+
+def test_the_dates_of_a_refresh_reach_the_scan(spark, tiny_dir):
+    tables = OrderTables.from_parquet(spark, tiny_dir)
+    plan = physical_plan(tables.purchased_between(date(2024, 1, 1), date(2024, 2, 1)).orders)
+    assert "GreaterThanOrEqual(order_purchase_timestamp" in plan

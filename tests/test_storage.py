@@ -7,6 +7,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from tests.support import physical_plan
 from tillscope import scratch
 from tillscope.sources.keyed_table import KeyedTable
 from tillscope.sources.outputs import OutputFolder
@@ -36,6 +37,12 @@ def test_the_latest_version_wins_and_cannot_be_rewritten(spark, tmp_path):
         table.upsert(rows(spark, a=0), version=11)
 
 
+def test_a_read_of_few_keys_is_left_to_the_scan(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"])
+    table.upsert(rows(spark, b=1, a=5))
+    assert "EqualTo(key,a)" in physical_plan(table.read(only=rows(spark, a=0).select("key")))
+
+
 def test_a_late_older_row_loses_also_against_a_snapshot(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"], newest_by="value", changes_per_snapshot=2)
     for batch in ({"a": 5}, {"a": 4, "b": 1}, {"a": 3, "b": 2}):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,8 @@ from tillscope.plans.orders.labels import per_account, person_targets, require_t
 from tillscope.plans.orders.snapshot import (
     PERSON,
     PREDICTION_DAYS,
+    Horizon,
+    Snapshot,
     orders_with_person,
     take_snapshot,
 )
@@ -63,6 +66,10 @@ def buyer_dataset(
     snapshot = take_snapshot(tables, prediction_days).materialized(*features.ORDER_COLUMNS)
     if checked:
         require_trainable(snapshot)
+    return _buyers(snapshot, tables, point_in_time)
+
+
+def _buyers(snapshot: Snapshot, tables: OrderTables, point_in_time: bool) -> DataFrame:
     people = features.customer_features(snapshot.history(), tables)
     if point_in_time:
         known = features.point_in_time_features(snapshot, tables.reviews)
@@ -71,7 +78,7 @@ def buyer_dataset(
         features.with_timing(people, snapshot.horizon)
         .join(person_targets(snapshot), PERSON)
         .withColumn("cutoff_date", snapshot.horizon.cutoff_date())
-        .withColumn("prediction_days", F.lit(prediction_days))
+        .withColumn("prediction_days", F.lit(snapshot.horizon.days))
     )
 
 
@@ -93,6 +100,18 @@ def account_dataset(
     return accounts.select(*DATASET_COLUMNS, *([PERSON] if keep_person else []))
 
 
+def dated_datasets(tables: OrderTables, horizons: Sequence[Horizon]) -> DataFrame:
+    """The rows of :func:`account_dataset` at every horizon, each from what was known at its cutoff.
+
+    Orders are parsed, and their lines and payments summarised, once for all horizons.
+    """
+    orders = orders_with_person(tables).dropna(subset=[PERSON, "purchased_at"])
+    orders = orders.select("order_id", PERSON, "purchased_at", *features.ORDER_COLUMNS)
+    enriched = materialize(with_order_facts(orders, tables, features.ORDER_FACTS))
+    people = [_buyers(Snapshot(one, enriched), tables, point_in_time=True) for one in horizons]
+    return per_account(reduce(DataFrame.union, people), tables.customers).select(*DATASET_COLUMNS)
+
+
 def account_targets(tables: OrderTables, prediction_days: int = PREDICTION_DAYS) -> DataFrame:
     """The rows of :func:`account_dataset` with only ids and target, from two of the six tables."""
     targets = person_targets(take_snapshot(tables, prediction_days))
@@ -118,12 +137,7 @@ def extended_dataset(tables: OrderTables, prediction_days: int = PREDICTION_DAYS
     snapshot = take_snapshot(tables, prediction_days).materialized(
         *features.ORDER_COLUMNS, *profiles.ADDRESS_COLUMNS, "order_approved_at"
     )
-    facts = (
-        *features.ORDER_FACTS,
-        *profiles.LAST_ORDER_FACTS,
-        *profiles.SPEND_FACTS,
-        *profiles.PRODUCT_FACTS,
-    )
+    facts = (*features.ORDER_FACTS, *profiles.LAST_ORDER_FACTS, *profiles.SPEND_FACTS)
     history = snapshot.history()
     enriched = materialize(with_order_facts(history, tables, facts))
     core = features.with_timing(features.customer_features(enriched, tables), snapshot.horizon)

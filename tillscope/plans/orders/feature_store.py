@@ -25,7 +25,8 @@ class FeatureStore:
     A run that stopped earlier is simply repeated: it starts from the same cutoff and replaces
     its own tallies, so no order counts twice.
 
-    An order is counted with the lines, payments and ratings it has at that refresh.
+    An order is counted with the lines, payments and ratings it has at that refresh. One that
+    arrives after the refresh that covered its date is not counted; :meth:`late_orders` finds those.
     """
 
     def __init__(self, spark: SparkSession, path: str | None = None) -> None:
@@ -44,11 +45,9 @@ class FeatureStore:
         if since is not None and cutoff <= since:
             return
         start = since or date.min
-        purchased = F.col("purchased_at")
         new_orders = materialize(
-            orders_with_person(tables)
-            .where((purchased >= time_literal(start)) & (purchased < time_literal(cutoff)))
-            .dropna(subset=PERSON)
+            orders_with_person(tables.purchased_between(start, cutoff))
+            .dropna(subset=[PERSON, "purchased_at"])
             .select("order_id", PERSON, "purchased_at", *ORDER_COLUMNS)
         )
         enriched = enrich_orders(new_orders, tables, few_orders=since is not None)
@@ -66,6 +65,18 @@ class FeatureStore:
         """One row per person who bought before the stored cutoff."""
         return self._features.read()
 
+    def late_orders(self, tables: OrderTables) -> DataFrame:
+        """Per person, the ``late_orders`` from before the stored cutoff that the features lack."""
+        due = orders_with_person(tables).where(F.col("purchased_at") < time_literal(self.cutoff()))
+        return (
+            due.dropna(subset=PERSON)
+            .groupBy(PERSON)
+            .count()
+            .join(self.read(), PERSON, "left")
+            .select(PERSON, (F.col("count") - F.zeroifnull("order_count")).alias("late_orders"))
+            .where("late_orders > 0")
+        )
+
     def changes_since(self, earlier_cutoff: date) -> DataFrame:
         """The features with a ``change_kind``: 'inserted', 'updated' or 'unchanged' since then."""
         then = time_literal(earlier_cutoff)

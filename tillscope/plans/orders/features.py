@@ -101,8 +101,9 @@ def point_in_time_features(snapshot: Snapshot, reviews: DataFrame) -> DataFrame:
             "hidden_reviews": Measure("sum", "if(known, 0, 1)"),
         },
     )
+    history = snapshot.history().drop("review_score_mean")
     orders = with_delivery_days(
-        snapshot.history().withColumn("arrived", horizon.is_history(DELIVERY_COLUMNS[0])),
+        history.withColumn("arrived", horizon.is_history(DELIVERY_COLUMNS[0])),
         delivered=F.when(F.col("arrived"), F.col(DELIVERY_COLUMNS[0])),
     )
     measures = {name: BEHAVIOUR[name] for name in HINDSIGHT_FEATURES} | {

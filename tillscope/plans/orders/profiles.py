@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tillscope.functions.times import SECONDS_PER_HOUR, days_between, seconds_between
 from tillscope.operators.ordering import first_per_group
-from tillscope.operators.summaries import Measure, summarise
-from tillscope.plans.orders.facts import UNKNOWN, items_with_product, with_order_facts
+from tillscope.operators.summaries import Measure, summarise, summarise_tallies, tally
+from tillscope.plans.orders.facts import ITEM_FACTS, UNKNOWN, items_with_product, with_order_facts
 from tillscope.plans.orders.snapshot import PERSON
+from tillscope.scratch import materialize
 from tillscope.sources.orders import OrderTables
 
 LAST_ORDER_FACTS = ("main_payment_type", "main_category")
@@ -110,8 +111,12 @@ def spend_profile(history: DataFrame, tables: OrderTables) -> DataFrame:
 
 def product_profile(history: DataFrame, tables: OrderTables) -> DataFrame:
     """Text lengths and volume of what a person buys, averaged per order first, and its variety."""
+    measures = {name: ITEM_FACTS[name] for name in PRODUCT_FACTS}
+    lines = items_with_product(tables.items, tables.products)
+    # One row per order and category, which gives both the orders' means and the variety.
+    tallies = materialize(tally(lines, "order_id", measures))
     people = (
-        with_order_facts(history, tables, PRODUCT_FACTS)
+        history.join(summarise_tallies(tallies, "order_id", measures), "order_id", "left")
         .groupBy(PERSON)
         .agg(
             F.expr("avg(name_length_mean) AS avg_product_name_length"),
@@ -120,9 +125,8 @@ def product_profile(history: DataFrame, tables: OrderTables) -> DataFrame:
             F.expr("avg(unique_categories) AS avg_distinct_categories"),
         )
     )
-    lines = items_with_product(tables.items, tables.products)
     return (
-        people.join(_variety(history, lines, "product_category_name"), PERSON, "left")
+        people.join(_variety(history, tallies, "product_category_name"), PERSON, "left")
         .fillna({"variety": 0})
         .withColumnRenamed("variety", "unique_product_categories")
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -26,7 +26,7 @@ class Horizon:
     """A prediction window of ``days`` that opens at the midnight of ``cutoff``.
 
     Without a valid purchase time there is no cutoff, and without a purchase before the cutoff no
-    ``last_history_purchase``. Being constants, they reach the scan as filters.
+    ``last_history_purchase``.
     """
 
     days: int
@@ -95,6 +95,12 @@ def choose_horizons(orders: DataFrame, prediction_days: Sequence[int]) -> list[H
     return horizons
 
 
+def successive_horizons(orders: DataFrame, prediction_days: int, count: int) -> list[Horizon]:
+    """Adjoining windows, earliest first, of which the last ends at the latest purchase."""
+    reaching_back = choose_horizons(orders, [prediction_days * n for n in range(count, 0, -1)])
+    return [replace(horizon, days=prediction_days) for horizon in reaching_back]
+
+
 def orders_with_person(tables: OrderTables) -> DataFrame:
     """Every order with its account's person and address, null if the account is unknown."""
     orders = tables.orders.withColumnRenamed("order_purchase_timestamp", "purchased_at")

@@ -3,7 +3,8 @@
 Each upsert writes just its own rows, into ``changes/version=N``; a reader takes the winning row
 per key. So an upsert costs what it changes, not what the table holds, and a finished version is
 never touched again, which makes crashes and concurrent readers harmless. Every few versions the
-winners are saved as ``snapshots/version=N``, after which readers open nothing older.
+winners are saved as ``snapshots/version=N``, after which readers open nothing older. Files are
+sorted by key, so that a reader of a few keys skips the pages of all others.
 """
 
 from __future__ import annotations
@@ -13,11 +14,12 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillscope.operators.skew import lookup_join
 from tillscope.operators.ordering import first_per_group
+from tillscope.operators.skew import lookup_join
 from tillscope.sources import files
 
 CHANGES_PER_SNAPSHOT = 32
+MAX_PUSHED_KEYS = 200
 
 
 class KeyedTable:
@@ -74,12 +76,19 @@ class KeyedTable:
             raise FileNotFoundError(f"Nothing has been written to {self._path} yet.")
         stored = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
         if only is not None:
-            stored = lookup_join(stored, only, self._keys[0], "left_semi", spread_by=self._keys)
+            stored = self._limit_to(stored, only)
         newest_first = [F.desc(name) for name in self._precedence]
         return first_per_group(stored, "_age", newest_first, self._keys).drop("_age", "version")
 
+    def _limit_to(self, stored: DataFrame, only: DataFrame) -> DataFrame:
+        key = self._keys[0]
+        few = [value for (value,) in only.select(key).take(MAX_PUSHED_KEYS + 1)]
+        if len(few) <= MAX_PUSHED_KEYS:
+            return stored.where(F.col(key).isin(few))
+        return lookup_join(stored, only, key, "left_semi", spread_by=self._keys)
+
     def _write(self, rows: DataFrame, folder: str) -> DataFrame:
-        rows.write.parquet(folder, mode="overwrite")
+        rows.sortWithinPartitions(*self._keys).write.parquet(folder, mode="overwrite")
         files.mark_complete(self._spark, folder)
         return self._spark.read.schema(rows.schema).parquet(folder)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import date
 from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -89,6 +90,19 @@ class OrderTables:
 
         return OrderTables(convert)
 
+    def purchased_between(self, start: date, end: date) -> OrderTables:
+        """The same tables with only the orders from ``start`` up to, but excluding, ``end``.
+
+        Valid times sort like their text, so the bounds apply before parsing and reach the scan.
+        """
+
+        def read_raw(name: str) -> DataFrame:
+            raw, time = self._read_raw(name), F.col("order_purchase_timestamp")
+            within = (time >= start.isoformat()) & (time < end.isoformat())
+            return raw.where(within) if name == "shop_orders" else raw
+
+        return OrderTables(read_raw)
+
     def table(self, name: str) -> DataFrame:
         """One table, with NaN as null and its times parsed; absent or invalid times are null."""
         raw = self._read_raw(name)
