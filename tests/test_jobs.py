@@ -55,6 +55,8 @@ def test_the_grids_have_their_full_sizes():
         "fast": {"logistic_regression": 4, "random_forest": 4, "gradient_boosting": 4},
         "full": {"logistic_regression": 8, "random_forest": 36, "gradient_boosting": 36},
     }
+    sizes = {name: len(grid.recipes) for name, grid in sentiment_models.GRIDS.items()}
+    assert sizes == {"logistic_regression": 12, "random_forest": 4, "mlp": 4}
 
 
 @pytest.fixture
@@ -146,6 +148,8 @@ def test_the_sentiment_job_from_a_file_to_a_queue(spark, tiny_dir, tmp_path):
     assert summary["models_compared"] == [ranked[1].model, ranked[2].model]
     positions = [int(row["queue_position"]) for row in read_csv_rows(output / "flagged_reviews")]
     assert positions == list(range(1, ranked[1].test_rows + 1))
+    workload = read_csv_rows(output / "response_workload")
+    assert sum(int(row["review_count"]) for row in workload) == ranked[1].test_rows
 
     # These reviews are made up for the test.
     unlabelled = write_csv_rows(tmp_path / "new.csv", [["review"], ["?"], ["I want a REFUND."]])

@@ -11,17 +11,19 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillscope.ml.table_encoder import MAX_CATEGORIES
 from tillscope.plans.catalog import queries as catalog_queries
 from tillscope.plans.catalog.importing import IMAGE_BASE_URL, import_files, write_import_file
 from tillscope.plans.chat import queries as chat_queries
 from tillscope.plans.orders import queries as order_queries
 from tillscope.plans.orders.snapshot import PREDICTION_DAYS
 from tillscope.plans.purchase import queries as purchase_queries
+from tillscope.plans.purchase.backtest import SNAPSHOTS, run_backtest
 from tillscope.plans.purchase.job import run_purchase_job, score_exports
 from tillscope.plans.purchase.models import MODES
 from tillscope.plans.reviews import queries as review_queries
 from tillscope.plans.sentiment import queries as sentiment_queries
-from tillscope.plans.sentiment.job import queue_review_file, run_sentiment_job
+from tillscope.plans.sentiment.job import queue_review_file, run_closing_reports, run_sentiment_job
 from tillscope.session import build_local_session, build_session
 from tillscope.sources.orders import EXPORT_PATTERN
 from tillscope.sources.outputs import OutputFolder
@@ -101,6 +103,12 @@ def _parser() -> argparse.ArgumentParser:
     purchase.add_argument("--mode", choices=list(MODES), default="fast", help="size of the grids")
     purchase.add_argument("--prediction-days", type=int, default=PREDICTION_DAYS)
     purchase.add_argument("--strict-test", action="store_true", help="test on unseen people")
+    purchase.add_argument(
+        "--max-categories", type=int, default=MAX_CATEGORIES, help="stop if there are more"
+    )
+    backtest = command("backtest", run_backtest, "--data-dir", "--output-dir")
+    backtest.add_argument("--prediction-days", type=int, default=PREDICTION_DAYS)
+    backtest.add_argument("--snapshots", type=int, default=SNAPSHOTS)
     scores = command("score-customers", score_exports, "--data-dir", "--model-path", "--output-dir")
     for reads_orders in (purchase, scores):
         reads_orders.add_argument(
@@ -108,15 +116,20 @@ def _parser() -> argparse.ArgumentParser:
         )
         reads_orders.add_argument("--multi-line", action="store_true", help="values may span lines")
 
-    for reads_reviews in (
+    fit_reviews = (
         command("sentiment-model", run_sentiment_job, "--input-path", "--output-dir"),
+        command("review-reports", run_closing_reports, "--input-path", "--output-dir"),
+    )
+    for fits in fit_reviews:
+        fits.add_argument("--stop-list", help="a file of words to skip instead of the default ones")
+    for reads_reviews in (
+        *fit_reviews,
         command("triage", queue_review_file, "--input-path", "--model-path", "--output-dir"),
     ):
         reads_reviews.add_argument("--text-column", default="review")
         reads_reviews.add_argument("--label-column", default="sentiment")
 
     shop = command("shop-load", import_files, "--product-file", "--category-file", "--output-dir")
-    shop.add_argument("--first-line-no", type=int, default=1, help="greater numbers revise lower")
     import_file = command("import-file", write_import_file, "--source", "--destination")
     for has_images in (shop, import_file):
         has_images.add_argument(

@@ -29,6 +29,10 @@ class Contender:
     untuned: Recipe
     grid: Grid
 
+    def with_settings(self, **settings) -> Contender:
+        """A copy with some settings changed, both before tuning and throughout the grid."""
+        return Contender(self.untuned.with_settings(**settings), self.grid.with_settings(**settings))
+
 
 # Boosting comes first: its refit is long and narrow, and overlaps with the others' folds.
 MODES = {

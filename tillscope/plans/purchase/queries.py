@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.ml import explain, reports
+from tillscope.ml.pruning import SavedForest
 from tillscope.ml.table_encoder import feature_statistics
 from tillscope.ml.training import Recipe, TrainingSet, encode, train, train_and_score
-from tillscope.ml.tuning import CrossValidation
+from tillscope.ml.tuning import CrossValidation, Grid
 from tillscope.operators import profiling, sampling
 from tillscope.plans.orders import datasets
 from tillscope.plans.orders.snapshot import PERSON, PREDICTION_DAYS
 from tillscope.plans.purchase import models
+from tillscope.plans.purchase.backtest import run_backtest
 from tillscope.plans.purchase.job import score_accounts
 from tillscope.plans.purchase.models import KEY, LABEL
 from tillscope.plans.reviews.queries import prepare_reviews
@@ -119,6 +121,44 @@ def purchase_grid_search(
     )
 
 
+def purchase_forest_search(
+    spark: SparkSession,
+    data_dir: str,
+    days: int = PREDICTION_DAYS,
+    output_dir: str | None = None,
+    grid: Grid = models.MODES["fast"]["random_forest"].grid,
+) -> DataFrame:
+    """Rank depths and split sizes of the forest, with the trees they grow; the best is saved."""
+
+    def extremes(forest):
+        return SavedForest(spark, forest).extremes()
+
+    rows = _training_folds(spark, data_dir, days)
+    with CrossValidation(rows, KEY, LABEL, inspect=extremes) as validation:
+        tuned, ranking = validation.search(grid), []
+        areas = validation.mean_roc_auc([trial.recipe for trial in tuned.trials])
+        for rank, (trial, area) in enumerate(zip(tuned.trials, areas, strict=True), start=1):
+            depths, splits, leaves = zip(*validation.findings(trial.recipe), strict=True)
+            forest = trial.recipe.learner
+            limits = str(forest.max_depth or "unlimited"), forest.min_split_rows
+            trees = max(depths), min(filter(None, splits), default=None), min(leaves)
+            ranking.append((*limits, len(depths), trial.mean_f1, area, *trees, rank))
+    OutputFolder(spark, output_dir).write_model("best_model", tuned.classifier.model)
+    columns = (
+        "depth_limit string, min_split_rows int, fold_count int, mean_f1 double, "
+        "mean_roc_auc double, greatest_depth int, smallest_split_rows bigint, "
+        "smallest_leaf_rows bigint, candidate_rank int"
+    )
+    return literal_table(spark, ranking, columns)
+
+
+def repeat_purchase_backtest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """How the linear model of each of four quarters does on the quarter after it."""
+    return run_backtest(spark, data_dir, output_dir)
+
+
 def purchase_coefficients(
     spark: SparkSession, data_dir: str, days: int = PREDICTION_DAYS
 ) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from statistics import fmean
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,11 +15,16 @@ from tillscope.plans.reviews.preparation import with_clean_text
 from tillscope.plans.reviews.queries import prepare_reviews
 from tillscope.plans.reviews.triage import DECISION_COLUMNS
 from tillscope.plans.sentiment import models
-from tillscope.plans.sentiment.job import fit_triage_model, flag_with_model, queue_reviews
+from tillscope.plans.sentiment.job import (
+    fit_triage_model,
+    flag_with_model,
+    queue_reviews,
+    run_closing_reports,
+)
 from tillscope.plans.sentiment.models import FOLDS, KEY, LABEL
 from tillscope.scratch import materialize, spread
 from tillscope.sources.outputs import OutputFolder
-from tillscope.sources.tables import literal_table, read_table
+from tillscope.sources.tables import literal_table, read_table, table_path
 
 
 def review_holdout_split(
@@ -72,6 +79,35 @@ def sentiment_grid_search(
     )
 
 
+def sentiment_mlp_search(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Rank layers and weight penalties of the network; the best is refitted and saved."""
+    rows = materialize(sampling.ordered_folds(_texts(spark, data_dir), KEY, LABEL, FOLDS))
+    with CrossValidation(rows, KEY, LABEL, inspect=explain.squared_weight_sum) as validation:
+        tuned, ranking = validation.search(models.GRIDS["mlp"]), []
+        areas = validation.mean_roc_auc([trial.recipe for trial in tuned.trials])
+        for rank, (trial, area) in enumerate(zip(tuned.trials, areas, strict=True), start=1):
+            network, weights = trial.recipe.learner, fmean(validation.findings(trial.recipe))
+            layers = ",".join(map(str, network.hidden_layers))
+            ranking.append((layers, network.l2_penalty, trial.mean_f1, area, weights, rank))
+    OutputFolder(spark, output_dir).write_model("best_model", tuned.classifier.model)
+    columns = (
+        "hidden_layers string, l2_penalty double, mean_f1 double, mean_roc_auc double, "
+        "squared_weight_sum double, candidate_rank int"
+    )
+    return literal_table(spark, ranking, columns).withColumn(
+        "l2_penalty", F.col("l2_penalty").cast("decimal(5,4)")
+    )
+
+
+def review_closing_reports(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Review lengths, the response workload and the ten most urgent held-out reviews."""
+    return run_closing_reports(spark, table_path(data_dir, "labelled_reviews"), output_dir)
+
+
 def sentiment_top_terms(
     spark: SparkSession, data_dir: str, count: int = 20, output_dir: str | None = None
 ) -> DataFrame:

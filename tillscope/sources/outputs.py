@@ -34,9 +34,13 @@ class OutputFolder:
         """An output that is upserted instead of replaced."""
         return KeyedTable(self.spark, self.path(name), keys, newest_by)
 
-    def write_table(self, name: str, rows: DataFrame) -> DataFrame:
+    def write_table(
+        self, name: str, rows: DataFrame, partition_by: list[str] | None = None
+    ) -> DataFrame:
         """Write a Parquet table and return it as stored."""
-        rows.write.parquet(self.path(name), mode="overwrite")
+        rows.write.option("partitionOverwriteMode", "static").parquet(
+            self.path(name), mode="overwrite", partitionBy=partition_by
+        )
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
     def write_csv(self, name: str, rows: DataFrame, separator: str = ",") -> str:
