@@ -153,3 +153,11 @@ def test_a_refresh_counts_no_order_twice_after_a_stop(spark, awkward_dir, tmp_pa
     store.refresh(tables, cutoff)
     expected = run_sql(specification("customer_features"), awkward_dir).fetchall()
     assert_same_rows(store.read().collect(), expected)
+
+
+def test_an_order_that_arrives_after_its_refresh_is_reported(spark, tmp_path):
+    on_time = [("first", "a1", "2020-01-01 00:00:00"), ("future", "a1", "2020-02-01 00:00:00")]
+    store = FeatureStore(spark, str(tmp_path))
+    store.refresh(shop(spark, on_time), date(2020, 2, 1))
+    with_late = shop(spark, [*on_time, ("late", "a1", "2020-01-31 23:59:59")])
+    assert store.late_orders(with_late).collect() == [("a", 1)]
