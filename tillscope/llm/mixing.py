@@ -7,10 +7,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillscope.operators.skew import lookup_join
 from tillscope.scratch import materialize
 
 PathWeights = Mapping[tuple[str | None, ...], float]
 
+# What a leaf's cut takes in a broadcast, besides its path.
+BYTES_PER_CUT = 128
+
 
 def word_count(text: Column | str) -> Column:
     """The number of runs of characters other than ASCII white space; 0 for null."""
@@ -57,6 +61,7 @@ def mix_sources(
     max_epochs: int = 1,
     seed: int = 0,
     range_bits: int = 10,
+    broadcast_bytes: int = 16 * 1024**2,
 ) -> DataFrame:
     """Return each chosen row once per ``epoch`` (from 0) in which it is used.
 
@@ -65,6 +70,8 @@ def mix_sources(
     win, and the default is 1. The total budget is ``budget_share`` of the words of all texts. A
     leaf takes whole epochs, then the rows that start within its budget in the seeded order of its
     last epoch, which is cut into ``2 ** range_bits`` ranges so that no task sorts a whole source.
+    Texts are not shuffled while the leaves' cuts fit in ``broadcast_bytes``; beyond that they are
+    joined, with hot leaves salted.
 
     Null is a name and an id like any other. Texts are never cut; null and empty ones cost nothing,
     and a leaf without words gives no rows. Repeated rows all count and are chosen together. Ties
@@ -75,30 +82,45 @@ def mix_sources(
     path = F.array(*levels).cast("array<string>")
     identity = F.struct("doc_id", path.alias("path"), F.xxhash64("text").alias("text"))
     unit = F.unhex(F.md5(F.to_json(identity)))
-    units = materialize(
-        docs.groupBy(unit.alias("unit"), path.alias("path")).agg(
-            F.sum(word_count("text")).alias("tokens")
-        )
-    )
+    keys = path.alias("path"), unit.alias("unit")
+    units = materialize(docs.select(*keys, word_count("text").alias("tokens")))
     leaves = units.groupBy("path").agg(F.sum("tokens").alias("supply")).where("supply > 0")
     plan = leaf_budgets(materialize(leaves), len(levels), weights, budget_share, max_epochs)
-    plan = plan.selectExpr("path", "budget div supply AS whole", "budget % supply AS remainder")
-    drawn = materialize(
-        units.join(plan, "path")
-        .withColumn("draw", F.xxhash64("unit", "whole", F.lit(seed)))
-        .withColumn("range", F.shiftright("draw", 64 - range_bits))
+    plan = materialize(
+        plan.selectExpr("path", "budget div supply AS whole", "budget % supply AS remainder")
     )
-    ranges = (
-        drawn.groupBy("path", "range")
+    (plan_bytes,) = plan.agg(F.sum(F.octet_length(F.to_json("path")) + BYTES_PER_CUT)).first()
+
+    def drawn(rows, per_leaf):
+        if (plan_bytes or 0) <= broadcast_bytes:
+            joined = rows.join(F.broadcast(per_leaf), "path")
+        else:
+            joined = lookup_join(rows, per_leaf, "path", spread_by=["unit"])
+        draw = F.xxhash64("unit", "whole", F.lit(seed)).alias("draw")
+        return joined.withColumn("place", F.struct(draw, "unit"))
+
+    in_range = F.shiftright("place.draw", 64 - range_bits)
+    last_ranges = materialize(
+        drawn(units, plan)
+        .groupBy("path", "whole", "remainder", in_range.alias("range"))
         .agg(F.sum("tokens").alias("tokens"))
-        .select("path", "range", _tokens_before(["path"], ["range"]).alias("offset"))
+        .withColumn("remainder", F.col("remainder") - _tokens_before("range"))
+        .where("remainder BETWEEN 1 AND tokens")
+        .drop("tokens")
+    )
+    cuts = (
+        drawn(units, last_ranges)
+        .where(in_range == F.col("range"))
+        .withColumn("start", _tokens_before("place"))
+        .where("start < remainder")
+        .groupBy("path")
+        .agg(F.max("place").alias("cut"))
     )
-    start = F.col("offset") + _tokens_before(["path", "range"], ["draw", "unit"])
-    uses = (F.col("whole") + (start < F.col("remainder")).cast("int")).cast("int")
-    chosen = drawn.join(ranges, ["path", "range"]).select("unit", uses.alias("uses"))
-    rows = docs.select(unit.alias("unit"), F.struct("*").dropFields("epoch").alias("row"))
-    return rows.join(chosen.where("uses > 0"), "unit").selectExpr(
-        "row.*", "explode(sequence(0, uses - 1)) AS epoch"
+    rows = docs.select(*keys, F.struct("*").dropFields("epoch").alias("row"))
+    return (
+        drawn(rows, materialize(plan.join(cuts, "path", "left")))
+        .selectExpr("row", "int(whole) + if(place <= cut, 1, 0) AS uses")
+        .selectExpr("row.*", "explode(slice(sequence(0, uses), 1, uses)) AS epoch")
     )
 
 
@@ -114,6 +136,6 @@ def _weight(weights: PathWeights, level: int) -> Column:
     return weight
 
 
-def _tokens_before(group: list[str], order: list[str]) -> Column:
-    earlier = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+def _tokens_before(order: str) -> Column:
+    earlier = Window.partitionBy("path").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     return F.zeroifnull(F.sum("tokens").over(earlier))
