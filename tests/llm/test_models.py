@@ -11,6 +11,7 @@ import pytest
 from tests.llm.corpora import ODD_TEXTS, words_of
 from tillscope.llm import lm_scoring, quality, queries, word_network
 from tillscope.llm.language_id import fit_language_id, identify_language
+from tillscope.llm.samples import least_draws
 
 
 def random_network():
@@ -104,3 +105,9 @@ def test_models_of_an_empty_table(odd_docs):
     assert lm_scoring.score_documents(empty, words).isEmpty()
     assert identify_language(empty, languages).isEmpty()
     assert quality.score_quality(described, judge).isEmpty()
+
+
+def test_a_sample_holds_the_least_draws_and_counts_copies_once(spark):
+    rows = spark.range(30_000).selectExpr("xxhash64(least(id, 20000)) AS draw")
+    assert least_draws(rows, 300) == rows.distinct().orderBy("draw").take(300)
+    assert len(least_draws(rows.limit(7), 300)) == 7

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillscope.llm.batches import annotate
 from tillscope.llm.recurrent import Adam, Gru, Weights, random_matrix, softmax, summed_outer
+from tillscope.llm.samples import least_draws
 
 UNDETERMINED = "und"
 WINDOW = 128
@@ -31,17 +32,14 @@ def fit_language_id(
 ) -> LanguageNetwork:
     """Train on ``text`` and ``lang`` by backpropagation through time.
 
-    At most ``sample_rows`` texts, drawn by hash, each give one window from a hashed position.
+    At most ``sample_rows`` distinct texts, drawn by hash, each give a window at a hashed position.
     Rows without a language or without a letter are ignored.
     """
     draw = F.xxhash64("text", F.lit(seed))
     start = 1 + F.pmod(draw, F.greatest(F.length("text") - WINDOW // 2, F.lit(1))).cast("int")
-    sample = (
-        labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-        .select(draw.alias("draw"), "lang", F.substring("text", start, WINDOW).alias("text"))
-        .orderBy("draw", "lang")
-        .take(sample_rows)
-    )
+    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    window = F.substring("text", start, WINDOW).alias("text")
+    sample = least_draws(usable.select(draw.alias("draw"), "lang", window), sample_rows)
     if not sample:
         return LanguageNetwork([], {})
     languages, labels = np.unique([row.lang for row in sample], return_inverse=True)

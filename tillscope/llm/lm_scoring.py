@@ -19,6 +19,7 @@ from tillscope.llm import word_network
 from tillscope.llm.batches import annotate, bounded, split_words
 from tillscope.llm.partial_sums import sum_over_partitions
 from tillscope.llm.recurrent import Adam, Weights
+from tillscope.llm.samples import least_draws
 from tillscope.scratch import materialize
 
 ENDINGS = 509
@@ -125,7 +126,14 @@ def score_documents(docs: DataFrame, model: CorpusModel, broadcast_words: int =
 def _commonest(counts: DataFrame, words: int) -> pa.Table:
     """The end of a text, then the most frequent words of bounded length."""
     short = counts.where(F.octet_length("word") <= LONGEST_BROADCAST_WORD)
-    return short.orderBy(F.col("word") != "", F.desc("n"), "word").limit(words).toArrow()
+    # Every partition would offer its own best words, so a floor on the count comes first.
+    band = F.floor(4 * F.log2("n"))
+    floor, above = 0, 0
+    for floor, size in sorted(short.groupBy(band).count().collect(), reverse=True):
+        if (above := above + size) >= words:
+            break
+    common = short.where((band >= floor) | (F.col("word") == ""))
+    return common.orderBy(F.col("word") != "", F.desc("n"), "word").limit(words).toArrow()
 
 
 def _endings(words: pa.Array) -> np.ndarray:
@@ -152,7 +160,7 @@ def _count_words(batches):
 
 def _warm_up(weights: Weights, texts: DataFrame, shortlist: list[str], rows: int) -> None:
     excerpt = F.left(F.coalesce("text", F.lit("")), F.lit(WARM_UP_CHARACTERS))
-    sample = texts.select(F.xxhash64("text").alias("draw"), excerpt).orderBy("draw").take(rows)
+    sample = least_draws(texts.select(F.xxhash64("text").alias("draw"), excerpt.alias("text")), rows)
     stream = _stream(pa.array([text for _, text in sample]).unique(), shortlist)
     optimiser = Adam(weights)
     for rate in (0.02, 0.005):
