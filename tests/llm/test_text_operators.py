@@ -13,6 +13,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.corpora import ODD_TEXTS, documents
+from tests.support import physical_plan
 from tillscope.llm import bpe, crf, pii
 from tillscope.llm.html_extraction import extract_main_text, site_templates
 from tillscope.llm.mixing import mix_sources
@@ -41,6 +42,7 @@ def test_odd_texts_encode_and_decode(odd_docs):
         ids = TIKTOKEN.encode_ordinary(row.text or "")
         assert np.frombuffer(row.token_ids, "<u4").tolist() == ids and row.n_tokens == len(ids)
         assert row.decoded == (row.text or "").encode()
+    assert bpe.round_trip(odd_docs, RANKS).collect() == rows
     assert not bpe.decode(bpe.encode(odd_docs.limit(0), RANKS), RANKS).collect()
 
 
@@ -123,3 +125,15 @@ def test_a_full_budget_keeps_every_odd_row(odd_docs):
     assert sorted(row.doc_id for row in mixed.collect()) == sorted([*range(len(ODD_TEXTS)), 3])
     assert sorted(mixed.columns) == sorted(odd_docs.columns)
     assert mix_sources(odd_docs.limit(0), ["source"], {}).isEmpty()
+
+
+def test_a_leaf_takes_a_prefix_whatever_the_plan_and_without_shuffling_texts(spark):
+    docs = documents(spark, ["word " * (1 + i % 7) for i in range(280)])
+    half = mix_sources(docs, ["source"], {}, 0.5)
+    assert "Exchange hashpartitioning" not in physical_plan(half)
+    rows = set(half.collect())
+    for source in ("web", None):
+        assert 280 <= sum(len(row.text.split()) for row in rows if row.source == source) < 280 + 7
+    joined = mix_sources(docs, ["source"], {}, 0.5, range_bits=1, broadcast_bytes=0)
+    assert set(joined.collect()) == rows
+    assert set(mix_sources(docs, ["source"], {}, 0.25).collect()) < rows

@@ -5,13 +5,13 @@ from __future__ import annotations
 import base64
 from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.llm.batches import bounded
@@ -163,11 +163,40 @@ def encode(docs: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN) -> DataF
     Texts of any length are encoded whole and without special tokens; null and empty ones give no
     ids. Every row, repeated or not, gives one row; columns of the added names are replaced.
     """
+    packed_ids = F.arrow_udf(_encoder(docs.sparkSession, ranks, pattern), "binary")
+    # Marked so that Spark does not encode a text again for every use of its ids.
+    return _counted(docs.withColumn("token_ids", packed_ids.asNondeterministic()("text")))
+
+
+def decode(encoded: DataFrame, ranks: Ranks) -> DataFrame:
+    """Add or replace ``decoded``, the bytes of ``token_ids`` (null: none). Unknown ids raise."""
+    decoded = F.arrow_udf(_decoder(encoded.sparkSession, ranks), "binary")
+    return encoded.withColumn("decoded", decoded("token_ids"))
+
+
+def round_trip(docs: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """The result of :func:`encode` and then :func:`decode`, with one Python worker a task, not two."""
+    to_ids, to_bytes = _encoder(docs.sparkSession, ranks, pattern), _decoder(docs.sparkSession, ranks)
+
+    @F.arrow_udf("token_ids binary, decoded binary")
+    def both(texts: pa.Array) -> pa.Array:
+        ids = to_ids(texts)
+        return pa.StructArray.from_arrays([ids, to_bytes(ids)], ["token_ids", "decoded"])
+
+    paired = docs.withColumn("token_ids", both.asNondeterministic()("text"))
+    parts = {name: F.col("token_ids")[name] for name in ("token_ids", "decoded")}
+    return _counted(paired.withColumns(parts))
+
+
+def _counted(encoded: DataFrame) -> DataFrame:
+    return encoded.withColumn("n_tokens", F.expr("octet_length(token_ids) div 4"))
+
+
+def _encoder(spark: SparkSession, ranks: Ranks, pattern: str) -> Callable[[pa.Array], pa.Array]:
     # A Python worker keeps a broadcast between tasks, and with it the pieces it has merged.
-    shared = docs.sparkSession.sparkContext.broadcast({"ranks": dict(ranks)})
+    shared = spark.sparkContext.broadcast({"ranks": dict(ranks)})
     splitter = regex.compile(pattern)
 
-    @F.arrow_udf("binary")
     def packed_ids(texts: pa.Array) -> pa.Array:
         state, packed = shared.value, []
         if "encoder" not in state:
@@ -177,16 +206,12 @@ def encode(docs: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN) -> DataF
             packed += state["encoder"].encode(split)
         return pa.array(packed, pa.binary())
 
-    # Marked so that Spark does not encode a text again for every use of its ids.
-    encoded = docs.withColumn("token_ids", packed_ids.asNondeterministic()("text"))
-    return encoded.withColumn("n_tokens", F.expr("octet_length(token_ids) div 4"))
+    return packed_ids
 
 
-def decode(encoded: DataFrame, ranks: Ranks) -> DataFrame:
-    """Add or replace ``decoded``, the bytes of ``token_ids`` (null: none). Unknown ids raise."""
+def _decoder(spark: SparkSession, ranks: Ranks) -> Callable[[pa.Array], pa.Array]:
     by_id = {rank: token for token, rank in ranks.items()}
-    tokens = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.binary())
-    shared = encoded.sparkSession.sparkContext.broadcast(tokens)
+    shared = spark.sparkContext.broadcast(pa.array(map(by_id.get, range(max(by_id) + 1)), pa.binary()))
 
     def join_tokens(packed):
         found = shared.value.take(np.frombuffer(packed, "<u4"))
@@ -194,9 +219,8 @@ def decode(encoded: DataFrame, ranks: Ranks) -> DataFrame:
             raise ValueError("A token id is not in the table of ranks.")
         return found.buffers()[2].to_pybytes()[: found.total_values_length]
 
-    @F.arrow_udf("binary")
     def decoded(ids: pa.Array) -> pa.Array:
         rows = (row.as_py() for row in ids)
         return pa.array([join_tokens(row) if row else b"" for row in rows], pa.binary())
 
-    return encoded.withColumn("decoded", decoded("token_ids"))
+    return decoded

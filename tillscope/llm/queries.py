@@ -59,14 +59,13 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A mixture as large as the corpus, which repeats scarce sources for up to three epochs."""
-    docs = _documents(spark, sf_dir)
+    docs = read_table(spark, sf_dir, "documents", declared=False)
     return mixing.mix_sources(docs, mixture_levels(), MIXTURE_WEIGHTS, max_epochs=3)
 
 
 def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's token count, with digests of its ids and of what they decode to."""
-    ranks = multilingual_ranks()
-    return bpe.decode(bpe.encode(_documents(spark, sf_dir), ranks), ranks).select(
+    return bpe.round_trip(_documents(spark, sf_dir), multilingual_ranks()).select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),
