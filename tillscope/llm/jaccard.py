@@ -29,7 +29,8 @@ from tillscope.scratch import materialize
 SHINGLES_PER_WITNESS = 32
 # A document counts as at least this many shingles, which bounds the rows of a block.
 LEAST_WEIGHT = 512
-COLUMNS_AT_ONCE = 2048
+COLUMNS_AT_ONCE = 512
+ROWS_AT_ONCE = 64
 COUNTERS_PER_SLICE = 4096
 # Up to this many candidates are fetched without shuffling the texts of all other documents.
 BROADCAST_ROWS = 1_000_000
@@ -261,12 +262,12 @@ def _overlaps(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np
     repeats = np.concatenate([[False], shingles[1:] == shingles[:-1], [False]])
     shared = repeats[:-1] | repeats[1:]
     rows, columns = rows[shared], np.cumsum(~repeats[:-1][shared]) - 1
-    overlaps = np.zeros((len(left), len(right)), np.int64)
+    overlaps = np.zeros((len(left), len(right)), np.int32)
     for first in range(0, columns.max(initial=-1) + 1, COLUMNS_AT_ONCE):
         start, end = np.searchsorted(columns, [first, first + COLUMNS_AT_ONCE])
         panel = np.zeros((len(sets), columns[end - 1] - first + 1), np.float32)
         panel[rows[start:end], columns[start:end] - first] = 1
-        overlaps += (panel[left] @ panel[right].T).astype(np.int64)
+        overlaps += (panel[left] @ panel[right].T).astype(np.int32)
     return overlaps
 
 
@@ -276,13 +277,21 @@ def _spanning_links(tile: pa.Table, similarity: Similarity) -> pa.Table:
     ids, sets = tile["doc_id"].to_numpy(), similarity.shingles(tile["text"].combine_chunks())
     left, right = (np.flatnonzero(tile[side].to_numpy()) for side in ("in_a", "in_b"))
     sizes, overlaps = np.array(list(map(len, sets))), _overlaps(sets, left, right)
-    unions = sizes[left, None] + sizes[right] - overlaps
-    ones, others = np.nonzero(100 * overlaps >= similarity.percent * unions)
-    ones, others, roots = left[ones], right[others], np.arange(len(ids))
-    while (ones != others).any():
+    roots = np.arange(len(ids))
+    for first in range(0, len(left), ROWS_AT_ONCE):
+        strip = slice(first, first + ROWS_AT_ONCE)
+        shared = overlaps[strip].astype(np.int64)
+        unions = sizes[left[strip], None] + sizes[right] - shared
+        ones, others = np.nonzero(100 * shared >= similarity.percent * unions)
+        roots = _unite(roots, left[strip][ones], right[others])
+    linked = ids != ids[roots]
+    return pa.table({"node": ids[linked], "root": ids[roots][linked]})
+
+
+def _unite(roots: np.ndarray, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Every row's least reachable row, once each of ``ones`` is linked to its partner too."""
+    while ((ones := roots[ones]) != (others := roots[others])).any():
         np.minimum.at(roots, np.maximum(ones, others), np.minimum(ones, others))
         while (roots != roots[roots]).any():
             roots = roots[roots]
-        ones, others = roots[ones], roots[others]
-    linked = ids != ids[roots]
-    return pa.table({"node": ids[linked], "root": ids[roots][linked]})
+    return roots
