@@ -106,6 +106,51 @@ def test_templates_and_furniture_are_removed(spark, broadcast_digests):
     assert extract_main_text(pages.limit(0), site_templates(pages.limit(0))).isEmpty()
 
 
+def texts_of_one_host(spark, markups, broadcast_digests=1000):
+    rows = [(i, f"http://a.example/{i}", markup) for i, markup in enumerate(markups)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = extract_main_text(pages, site_templates(pages), broadcast_digests)
+    return [row.text for row in sorted(found.collect())]
+
+
+@pytest.mark.parametrize("broadcast_digests", [0, 1000])
+def test_every_layout_of_a_large_host_loses_its_template(spark, broadcast_digests):
+    # Made-up pages; no layout is on 30% of them.
+    layouts = {
+        "<main><div class=a>Closed on Sundays</div><p>{}</p></main>": 280,
+        "<div class=b><p>Start</p><p>Hilfe</p></div><div>{}</div><div class=c>Impressum</div>": 250,
+        "<table><tr><td>Home | Products | Contact | About us<td>{}</table>": 50,
+        "<div class=d>Accueil</div><div>{}</div>": 20,
+        "<article><p>{}</p><div class=e>Thanks for reading</div></article>": 100,
+        "<p>{}</p>": 300,
+    }
+    frames = [layout for layout, pages in layouts.items() for _ in range(pages)]
+    stories = [f"story {i}" for i in range(len(frames))]
+    assert texts_of_one_host(spark, map(str.format, frames, stories), broadcast_digests) == stories
+
+
+def test_a_box_under_main_needs_only_the_ordinary_share(spark):
+    boxes = ["<div>Shop now</div>"] * 4 + [""] * 6
+    markups = [f"<main><header>story {i}</header>{box}</main>" for i, box in enumerate(boxes)]
+    assert texts_of_one_host(spark, markups) == [f"story {i}" for i in range(10)]
+
+
+def test_reprints_quotations_and_table_values_stay_on_a_large_host(spark):
+    # Made-up pages.
+    report = " ".join(["One report, printed again and again."] * 5)
+    kinds = [
+        (f"<article><p>day #</p><p>{report}</p></article>", f"day #\n{report}", 150),
+        ("<article><p>story #</p><p>To be or not</p></article>", "story #\nTo be or not", 99),
+        ("<table><tr><td>part #</td><td>Yes</td></tr></table>", "part #\nYes", 50),
+    ]
+    cases = [
+        (markup.replace("#", str(i)), text.replace("#", str(i)))
+        for markup, text, pages in kinds
+        for i in range(pages)
+    ]
+    assert texts_of_one_host(spark, [markup for markup, _ in cases]) == [text for _, text in cases]
+
+
 def test_shortages_go_to_siblings_before_ancestors(spark):
     supply = {("a", "scarce"): 5, ("a", "rich"): 200, ("b", None): 200, ("c", "dry"): 10}
     paths = [path for path, rows in supply.items() for _ in range(rows)]

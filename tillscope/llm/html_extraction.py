@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Container
+from collections.abc import Container, Iterable, Iterator
 
 import pyarrow as pa
 import xxhash
@@ -10,43 +10,63 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.llm.batches import bounded
-from tillscope.llm.html_tree import Page
+from tillscope.llm.html_tree import IN_ARTICLE, SHORT_CELL, Page
+from tillscope.operators.skew import lookup_join
 from tillscope.scratch import materialize
 
-SALTS = 64
+STORY_SHARE = 0.8
 
 
 def site_templates(
-    pages: DataFrame, min_pages: int = 3, min_share: float = 0.3, article_share: float = 0.9
+    pages: DataFrame,
+    min_pages: int = 3,
+    min_share: float = 0.3,
+    article_share: float = 0.9,
+    enough_pages: int = 20,
+    enough_stories: int = 100,
 ) -> DataFrame:
-    """The ``digest`` of each subtree on at least ``min_pages`` and ``min_share`` of a host's pages.
-
-    Copies of a page count once. Articles may well quote one another, so a subtree inside one needs
-    twice the pages, and ``article_share`` of them. Pages without a host have no template.
+    """The ``site`` and ``digest`` of each subtree that recurs on enough of a host's pages.
+
+    That is ``min_pages`` and ``min_share`` of them, or ``enough_pages`` however large the host is.
+    Copies of a page count once. Articles may well quote one another, so a subtree inside an
+    ``article`` element needs twice ``min_pages`` and ``article_share``, or ``enough_stories``; pages
+    tell one story if they agree in the longest blocks that make up ``STORY_SHARE`` of their text.
+    Short values recur by chance, so a table cell that holds one needs the share, or goes with its
+    row. Pages without a host have no template.
     """
 
     def subtrees(batches):
         for batch, markup in bounded(batches, "html"):
-            contents, digests = [], []
+            contents, stories, digests = [], [], []
             for page in map(Page, markup.to_pylist(), batch["site"].to_pylist()):
-                contents.append(xxhash.xxh3_64_intdigest(_main_text(page, ()).encode()) >> 1)
-                visible = (e for e in page.elements if not (e.parent and e.parent.furniture))
-                digests.append(list({element.digest for element in visible} - {None}))
-            columns = [batch["site"], pa.array(contents), pa.array(digests, pa.list_(pa.int64()))]
-            yield pa.record_batch(columns, names=["site", "content", "digests"])
+                blocks = [text for element, text in page.blocks if not element.furniture]
+                contents.append(_text_digest(blocks))
+                stories.append(_text_digest(_story(blocks)))
+                digests.append(_visible_digests(page))
+            lists = pa.array(digests, pa.list_(pa.int64()))
+            columns = [batch["site"], pa.array(contents), pa.array(stories), lists]
+            yield pa.record_batch(columns, names=["site", "content", "story", "digests"])
 
     hosted = pages.select(_site().alias("site"), "html").where("site IS NOT NULL")
-    hashed = hosted.mapInArrow(subtrees, "site long, content long, digests array<long>")
-    distinct = materialize(hashed.groupBy("site", "content").agg(F.min("digests").alias("digests")))
-    counts = distinct.select("site", F.explode("digests").alias("digest")).groupBy("site", "digest")
+    hashed = hosted.mapInArrow(subtrees, "site long, content long, story long, digests array<long>")
+    copies = hashed.groupBy("site", "content", "story")
+    distinct = materialize(copies.agg(F.min("digests").alias("digests")))
+    counts = (
+        distinct.select("site", "story", F.explode("digests").alias("digest"))
+        .groupBy("site", "digest")
+        .agg(F.count("*").alias("count"), F.count_distinct("story").alias("stories"))
+    )
+    in_article, short_cell = (F.col("digest").bitwiseAND(b) != 0 for b in (IN_ARTICLE, SHORT_CELL))
     needed = F.when(
-        F.col("digest") % 2 == 1, F.greatest(F.lit(2 * min_pages), F.col("pages") * article_share)
+        in_article, F.greatest(F.lit(2 * min_pages), F.col("pages") * article_share)
     ).otherwise(F.col("pages") * min_share)
+    enough = F.when(in_article, F.col("stories") >= enough_stories).otherwise(
+        F.col("count") >= enough_pages
+    )
     return (
-        counts.count()
-        .where(F.col("count") >= min_pages)
+        counts.where(F.col("count") >= min_pages)
         .join(distinct.groupBy("site").agg(F.count("*").alias("pages")), "site")
-        .where(F.col("count") >= needed)
+        .where((F.col("count") >= needed) | (enough & ~short_cell))
         .select("site", "digest")
     )
 
@@ -60,41 +80,78 @@ def extract_main_text(
     advert, form, comment or the like. Where a page marks its article, the rest goes too. Blocks
     (a line break tag ends one) are joined by a newline. Null or empty markup gives an empty text.
     Every row, repeated or not, gives one row; other columns are ignored. Templates are broadcast
-    up to ``broadcast_digests`` subtrees; beyond that, a host's pages are joined in salted parts.
+    up to ``broadcast_digests`` subtrees; beyond that, each page is joined with those it contains,
+    since the templates of a whole host grow with its size.
     """
+    # A digest covers its site, so one set serves all hosts.
+    templates = materialize(templates.select("digest"))
+    site = F.zeroifnull(_site()).alias("site")
+    rows = pages.select(F.col("page_id").cast("long"), "url", "html", site)
+    if templates.count() <= broadcast_digests:
+        everywhere = frozenset(templates.toArrow()["digest"].to_pylist())
+        rows = rows.withColumn("digests", F.lit(None).cast("array<long>"))
+    else:
+        everywhere, rows = frozenset(), _with_own_templates(rows, templates)
+    shared = pages.sparkSession.sparkContext.broadcast(everywhere)
 
     def extract(batches):
         for batch, markup in bounded(batches, "html"):
-            rows = zip(markup.to_pylist(), batch["site"].to_pylist(), batch["digests"])
+            parsed = map(Page, markup.to_pylist(), batch["site"].to_pylist())
             texts = [
-                _main_text(Page(page, site or 0), set(digests.as_py() or ()))
-                for page, site, digests in rows
+                _main_text(page, set(own) if own else shared.value)
+                for page, own in zip(parsed, batch["digests"].to_pylist())
             ]
             yield batch.select(["page_id", "url"]).append_column("text", pa.array(texts))
 
-    templates = materialize(templates)
-    by_site = templates.groupBy("site").agg(F.collect_list("digest").alias("digests"))
-    rows = pages.select(F.col("page_id").cast("long"), "url", "html", _site().alias("site"))
-    if templates.count() <= broadcast_digests:
-        rows = rows.join(F.broadcast(by_site), "site", "left")
-    else:
-        salted = by_site.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-        rows = rows.withColumn("salt", F.pmod(F.hash("page_id"), F.lit(SALTS)))
-        rows = rows.join(salted, ["site", "salt"], "left")
     extracted = rows.mapInArrow(extract, "page_id long, url string, text string")
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 
+def _with_own_templates(rows: DataFrame, templates: DataFrame) -> DataFrame:
+    """Add the ``digests`` of the templates that each page contains; null if there are none."""
+
+    def subtrees(batches):
+        for batch, markup in bounded(batches, "html"):
+            parsed = map(Page, markup.to_pylist(), batch["site"].to_pylist())
+            digests = pa.array(map(_visible_digests, parsed), pa.list_(pa.int64()))
+            yield batch.select(["page"]).append_column("digests", digests)
+
+    keyed = rows.withColumn("page", F.xxhash64("page_id", "url", "html"))
+    hashed = materialize(keyed.mapInArrow(subtrees, "page long, digests array<long>"))
+    contained = hashed.select("page", F.explode("digests").alias("digest"))
+    found = lookup_join(contained, templates, "digest", how="inner", spread_by=["page"])
+    own = found.groupBy("page").agg(F.collect_set("digest").alias("digests"))
+    return keyed.join(own, "page", "left")
+
+
 def _site() -> Column:
     host = F.regexp_extract(F.lower("url"), r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)", 1)
     return F.when(host != "", F.xxhash64(host))
 
 
+def _visible_digests(page: Page) -> list[int]:
+    visible = (e for e in page.elements if not (e.parent and e.parent.furniture))
+    return list({element.digest for element in visible} - {None})
+
+
+def _text_digest(blocks: Iterable[str]) -> int:
+    return xxhash.xxh3_64_intdigest("\n".join(blocks).encode()) >> 1
+
+
+def _story(blocks: list[str]) -> Iterator[str]:
+    """The longest blocks, which a reprint under another date or byline still has."""
+    missing = STORY_SHARE * sum(map(len, blocks))
+    for block in sorted(blocks, key=len, reverse=True):
+        yield block
+        if (missing := missing - len(block)) <= 0:
+            break
+
+
 def _main_text(page: Page, template: Container[int]) -> str:
     deleted = set()
     for element in page.elements:
         if element.digest in template or element.furniture or element.parent in deleted:
             deleted.add(element)
     blocks = [(element, text) for element, text in page.blocks if element not in deleted]
-    article = [text for element, text in blocks if element.in_article]
+    article = [text for element, text in blocks if element.in_article or element.in_main]
     return "\n".join(article or [text for _, text in blocks])

@@ -29,6 +29,11 @@ FURNITURE_WORDS = frozenset(
     "notice popup promo related share sidebar social sponsor sponsored".split()
 )
 
+# The lowest bits of a digest mark a subtree inside an article, and a table cell with a short value.
+IN_ARTICLE, SHORT_CELL = 1, 2
+CELLS = frozenset("dd dt td th".split())
+SHORT_CELL_CHARACTERS = 30
+
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?"""
     r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)>?""",
@@ -45,6 +50,7 @@ class Element:
     parent: Element | None = None
     furniture: bool = False
     in_article: bool = False
+    in_main: bool = False
     content: list[str] = field(default_factory=list)
     digest: int | None = None
 
@@ -78,7 +84,7 @@ class Page:
         if tag in SELF_ENDING and self._open[-1].tag == tag:
             self._pop()
         parent = self._open[-1]
-        furniture = _is_furniture(tag, attributes, parent.in_article)
+        furniture = _is_furniture(tag, attributes, parent.in_article or parent.in_main)
         if tag in BLOCKS or furniture or self._open_tags[tag]:
             if tag in BLOCKS:
                 self._end_block()
@@ -86,8 +92,8 @@ class Page:
                 # The sentence around inline furniture goes on after it.
                 self._suspended.append(self._run)
                 self._run = []
-            in_article = parent.in_article or tag in ("article", "main")
-            self._open.append(Element(tag, parent, furniture or parent.furniture, in_article))
+            inside = parent.in_article or tag == "article", parent.in_main or tag == "main"
+            self._open.append(Element(tag, parent, furniture or parent.furniture, *inside))
             self._open_tags[tag] += 1
             self.elements.append(self._open[-1])
 
@@ -104,9 +110,9 @@ class Page:
             self._run = self._suspended.pop()
         if element.content:
             subtree = "\n".join([element.tag, *element.content]).encode()
-            # The lowest bit tells the same subtree inside and outside an article apart.
-            digest = xxhash.xxh3_64_intdigest(subtree, self._site) >> 2
-            element.digest = digest << 1 | element.in_article
+            digest = xxhash.xxh3_64_intdigest(subtree, self._site) >> 3
+            short = element.tag in CELLS and sum(map(len, element.content)) <= SHORT_CELL_CHARACTERS
+            element.digest = digest << 2 | IN_ARTICLE * element.in_article | SHORT_CELL * short
             if element.parent and not element.furniture:
                 element.parent.content.append(str(digest))
 
@@ -131,7 +137,7 @@ def _tags(markup: str) -> Iterator[tuple[str, bool, str, str]]:
     yield markup[position:], False, "", ""
 
 
-def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
+def _is_furniture(tag: str, attributes: str, in_content: bool) -> bool:
     if tag in ("html", "body", "main"):
         return False
     words = {tag} & {"header"}
@@ -141,5 +147,5 @@ def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
         if name in ("class", "id", "role"):
             # "has-sidebar" describes the layout around an element, not the element.
             words.update(re.findall(r"\b(?:has|no|with)[-_]\S*|([a-z]+)", value))
-    page_header = "header" in words and not in_article
+    page_header = "header" in words and not in_content
     return tag in FURNITURE or page_header or not FURNITURE_WORDS.isdisjoint(words)
