@@ -95,7 +95,7 @@ def test_templates_and_furniture_are_removed(spark, broadcast_digests):
         (None, None, ""),
         ("", "", ""),
         (None, "<script>'</p>'</script><p>a &amp;\n <b>b</b>c<br>1 < 2<!-- x --><p>e", "a & bc\n1 < 2\ne"),
-        (None, "<header>x</header>y<article><header>T</header><p id=comments>z</article>", "T"),
+        (None, "<header>x</header>y<article><header>T</header><p id=comments>z</article>", "y\nT"),
         (None, "<p title='>'>a <span class=ad><span>x</span>y</span>b<form>z</form>", "a b"),
         ("//c.example", "<div>" * 20_000 + "deep", "deep"),
     ]
@@ -151,6 +151,24 @@ def test_reprints_quotations_and_table_values_stay_on_a_large_host(spark):
     assert texts_of_one_host(spark, [markup for markup, _ in cases]) == [text for _, text in cases]
 
 
+def test_text_outside_an_article_stays_unless_it_recurs(spark):
+    cases = {
+        "<div><h1>T</h1><p>story</p></div><article>teaser</article>": "T\nstory\nteaser",
+        "<h1>Headline</h1><p>Lead</p><article>body</article>": "Headline\nLead\nbody",
+        "<main>first</main><p>second</p><nav>Back</nav>": "first\nsecond",
+    }
+    markups = [f"<div>Shop now</div>{markup}" for markup in cases]
+    assert texts_of_one_host(spark, markups) == list(cases.values())
+
+
+def test_a_recurring_teaser_goes_but_copies_of_an_article_stay(spark):
+    teased = [f"<div>story {i}</div><article>teaser</article>" for i in range(8)]
+    assert texts_of_one_host(spark, teased) == [f"story {i}" for i in range(8)]
+    report = "One report, fetched on eight different days."
+    copies = [f"<div>day {i}</div><article>{report}</article>" for i in range(8)]
+    assert texts_of_one_host(spark, copies) == [f"day {i}\n{report}" for i in range(8)]
+
+
 def test_shortages_go_to_siblings_before_ancestors(spark):
     supply = {("a", "scarce"): 5, ("a", "rich"): 200, ("b", None): 200, ("c", "dry"): 10}
     paths = [path for path, rows in supply.items() for _ in range(rows)]

@@ -40,7 +40,7 @@ def site_templates(
             contents, stories, digests = [], [], []
             for page in map(Page, markup.to_pylist(), batch["site"].to_pylist()):
                 blocks = [text for element, text in page.blocks if not element.furniture]
-                contents.append(_text_digest(blocks))
+                contents.append(_text_digest(_dominant_article(page, blocks) or blocks))
                 stories.append(_text_digest(_story(blocks)))
                 digests.append(_visible_digests(page))
             lists = pa.array(digests, pa.list_(pa.int64()))
@@ -49,8 +49,8 @@ def site_templates(
 
     hosted = pages.select(_site().alias("site"), "html").where("site IS NOT NULL")
     hashed = hosted.mapInArrow(subtrees, "site long, content long, story long, digests array<long>")
-    copies = hashed.groupBy("site", "content", "story")
-    distinct = materialize(copies.agg(F.min("digests").alias("digests")))
+    one_copy = [F.min(name).alias(name) for name in ("story", "digests")]
+    distinct = materialize(hashed.groupBy("site", "content").agg(*one_copy))
     counts = (
         distinct.select("site", "story", F.explode("digests").alias("digest"))
         .groupBy("site", "digest")
@@ -77,7 +77,7 @@ def extract_main_text(
     """Give ``page_id``, ``url``, ``text`` and ``n_chars`` for each row's whole ``html``.
 
     The host's ``templates`` are deleted, and so is whatever the markup itself declares a menu,
-    advert, form, comment or the like. Where a page marks its article, the rest goes too. Blocks
+    advert, form, comment or the like. All other text stays, in an article or not. Blocks
     (a line break tag ends one) are joined by a newline. Null or empty markup gives an empty text.
     Every row, repeated or not, gives one row; other columns are ignored. Templates are broadcast
     up to ``broadcast_digests`` subtrees; beyond that, each page is joined with those it contains,
@@ -138,6 +138,12 @@ def _text_digest(blocks: Iterable[str]) -> int:
     return xxhash.xxh3_64_intdigest("\n".join(blocks).encode()) >> 1
 
 
+def _dominant_article(page: Page, blocks: list[str]) -> list[str]:
+    """The article's blocks if they are nearly the whole page, so that pages with it are copies."""
+    article = [text for element, text in page.blocks if element.in_article and not element.furniture]
+    return article if sum(map(len, article)) >= STORY_SHARE * sum(map(len, blocks)) else []
+
+
 def _story(blocks: list[str]) -> Iterator[str]:
     """The longest blocks, which a reprint under another date or byline still has."""
     missing = STORY_SHARE * sum(map(len, blocks))
@@ -152,6 +158,4 @@ def _main_text(page: Page, template: Container[int]) -> str:
     for element in page.elements:
         if element.digest in template or element.furniture or element.parent in deleted:
             deleted.add(element)
-    blocks = [(element, text) for element, text in page.blocks if element not in deleted]
-    article = [text for element, text in blocks if element.in_article or element.in_main]
-    return "\n".join(article or [text for _, text in blocks])
+    return "\n".join(text for element, text in page.blocks if element not in deleted)
