@@ -53,11 +53,27 @@ def leaf_budgets(
     return leaves.join(budgets, "path").withColumn("budget", F.round("budget").cast("long"))
 
 
+def budgets_without_surplus(leaves: DataFrame, depth: int, weights: PathWeights) -> DataFrame:
+    """Add a ``budget`` to each leaf: its ``supply``, up to its target share of the whole supply."""
+    targets = leaves.groupBy(F.slice("path", 1, 0).alias("path")).agg(F.sum("supply").alias("budget"))
+    share = F.try_divide("weight", F.sum("weight").over(Window.partitionBy("parent")))
+    for level in range(1, depth + 1):
+        targets = (
+            leaves.select(F.slice("path", 1, level).alias("path"))
+            .distinct()
+            .withColumns({"parent": F.slice("path", 1, level - 1), "weight": _weight(weights, level)})
+            .join(targets.withColumnRenamed("path", "parent"), "parent")
+            .select("path", (F.col("budget") * F.zeroifnull(share)).alias("budget"))
+        )
+    budget = F.least("supply", F.round("budget").cast("long"))
+    return leaves.join(targets, "path").withColumn("budget", budget)
+
+
 def mix_sources(
     docs: DataFrame,
     levels: Sequence[Column | str],
     weights: PathWeights,
-    budget_share: float = 1.0,
+    budget_share: float | None = 1.0,
     max_epochs: int = 1,
     seed: int = 0,
     range_bits: int = 10,
@@ -73,11 +89,14 @@ def mix_sources(
     Texts are not shuffled while the leaves' cuts fit in ``broadcast_bytes``; beyond that they are
     joined, with hot leaves salted.
 
+    If ``budget_share`` is None, the budget follows from the weights and supplies: a leaf above its
+    target share of all the words is thinned to that many, and every other leaf is used whole, once.
+
     Null is a name and an id like any other. Texts are never cut; null and empty ones cost nothing,
     and a leaf without words gives no rows. Repeated rows all count and are chosen together. Ties
     in the order go by a digest of the row. An input column ``epoch`` is replaced.
     """
-    if max_epochs < 1 or budget_share < 0 or any(weight < 0 for weight in weights.values()):
+    if max_epochs < 1 or (budget_share or 0) < 0 or any(weight < 0 for weight in weights.values()):
         raise ValueError("Weights and the budget cannot be negative, and an epoch is needed.")
     path = F.array(*levels).cast("array<string>")
     identity = F.struct("doc_id", path.alias("path"), F.xxhash64("text").alias("text"))
@@ -85,7 +104,10 @@ def mix_sources(
     keys = path.alias("path"), unit.alias("unit")
     units = materialize(docs.select(*keys, word_count("text").alias("tokens")))
     leaves = units.groupBy("path").agg(F.sum("tokens").alias("supply")).where("supply > 0")
-    plan = leaf_budgets(materialize(leaves), len(levels), weights, budget_share, max_epochs)
+    if budget_share is None:
+        plan = budgets_without_surplus(materialize(leaves), len(levels), weights)
+    else:
+        plan = leaf_budgets(materialize(leaves), len(levels), weights, budget_share, max_epochs)
     plan = materialize(
         plan.selectExpr("path", "budget div supply AS whole", "budget % supply AS remainder")
     )
