@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Collection, Mapping
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.operators.ordering import numbered_in_order
@@ -43,7 +43,8 @@ def read_csv(
     Empty fields, and values that do not fit their type, become null; no row is dropped. Columns
     in ``optional`` may be absent from the file and are then absent from the result.
 
-    ``multi_line`` allows line breaks inside quotes, at the price of one task per file. With
+    ``multi_line`` allows line breaks inside quotes. Files are still split between tasks if every
+    line is a whole record; otherwise one task parses each file and its rows are dealt out. With
     ``keep_order``, the result has a further column ``FILE_ORDER`` that sorts by file name and line.
     With ``keep_others``, undeclared columns stay as text, and all come in the order of the file.
 
@@ -101,9 +102,32 @@ def _fields(spark: SparkSession, path: str, options: Mapping) -> DataFrame:
 
 
 def _multi_line_fields(spark: SparkSession, path: str, options: Mapping) -> DataFrame:
-    """Split records at LF and drop a CR before it. Left to guess, the parser rewrites quoted CRLF."""
+    """Parse by lines if a scan shows that to be safe; else by files, and then spread the rows."""
     lines = spark.read.text(path, lineSep="\n")
     is_crlf = any(line.value.endswith(_CR) for line in lines.take(1))
+    if lines.where(~_stands_alone(F.col("value"), options["sep"], is_crlf)).isEmpty():
+        return _fields(spark, path, {**options, "multiLine": False})
+    fields = _whole_file_fields(spark, path, options, lines, is_crlf)
+    splits = lines.rdd.getNumPartitions()
+    return fields.repartition(splits) if fields.rdd.getNumPartitions() < splits else fields
+
+
+def _stands_alone(line: Column, separator: str, is_crlf: bool) -> Column:
+    """Whether a line is read the same by itself as within its file.
+
+    An even number of quotes is not enough, as one inside a bare value opens nothing. Reading by
+    lines would also split at a lone CR and skip a record of white space.
+    """
+    between = "".join(rf"\x{{{ord(character):x}}}" for character in separator)
+    value = rf'(?:"(?:[^"\r]++|"")*+"|[^"\r{between}]*+)'
+    record = line.rlike(rf"\A{value}(?:{between}{value})*+\r?\z") & line.rlike(r"[^\x00-\x20]")
+    return record | line.isin("", _CR if is_crlf else "")
+
+
+def _whole_file_fields(
+    spark: SparkSession, path: str, options: Mapping, lines: DataFrame, is_crlf: bool
+) -> DataFrame:
+    """Split records at LF and drop a CR before it. Left to guess, the parser rewrites quoted CRLF."""
     fields = _fields(spark, path, {**options, "lineSep": "\n"})
     *header, _ = fields.columns
     values = [F.col(quoted(name)) for name in header]
