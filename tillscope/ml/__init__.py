@@ -1 +1,9 @@
 """Feature encoders, classifiers and tuning, built on MLlib."""
+
+from pyspark import cloudpickle
+
+from tillscope.ml import blocks, forest, histograms
+
+# Task code travels with its job, so executors need not have this library installed.
+for _module in (blocks, forest, histograms):
+    cloudpickle.register_pickle_by_value(_module)
