@@ -6,8 +6,11 @@ import numpy as np
 import pytest
 from pyspark.ml.linalg import Vectors
 
+from tillscope.ml import network
+from tillscope.ml.blocks import sparse_blocks
 from tillscope.ml.encoding import Encoding
-from tillscope.ml.learners import Forest, Shape
+from tillscope.ml.learners import Forest, Network, Shape
+from tillscope.ml.saved_models import network_model, network_weights
 from tillscope.ml.training import TrainingSet, score
 
 SLOTS = 100
@@ -36,3 +39,19 @@ def test_a_forest_learns_from_the_stored_entries_of_several_partitions(training,
     classifier = training.fit(Forest(trees=60, max_depth=10, balanced=True))
     assert set(np.argsort(classifier.head[0].featureImportances.toArray())[-2:]) == {0, 1}
     assert all(row.prediction == row.label for row in score(classifier.model, vectors).collect())
+
+
+def test_the_sparse_loss_and_gradient_are_those_of_the_dense_network(spark, vectors, monkeypatch):
+    estimator = Network(hidden_layers=(4, 3)).estimator(Shape(300, 300, SLOTS, 1800))
+    layers = estimator.getLayers()
+    weights = np.random.default_rng(1).normal(size=len(network.is_connection(layers)))
+    model = network_model(spark, estimator, weights)
+    assert list(map(list, network_weights(model))) == [layers, list(weights)]
+    matrices = network.as_matrices(SLOTS, sparse_blocks(vectors.coalesce(1)).first())
+    monkeypatch.setattr(network, "ENTRIES_AT_ONCE", 64)
+    loss, gradient = network.loss_and_gradient(layers, weights, *matrices)
+    scored = model.transform(vectors).collect()
+    assert loss == pytest.approx(-sum(np.log(row.probability[int(row.label)]) for row in scored))
+    for step in np.random.default_rng(0).normal(0, 1e-7, (3, len(weights))):
+        moved, _ = network.loss_and_gradient(layers, weights + step, *matrices)
+        assert moved - loss == pytest.approx(gradient @ step, rel=1e-3)

@@ -2,8 +2,8 @@
 
 from pyspark import cloudpickle
 
-from tillscope.ml import blocks, forest, histograms
+from tillscope.ml import blocks, forest, histograms, network
 
 # Task code travels with its job, so executors need not have this library installed.
-for _module in (blocks, forest, histograms):
+for _module in (blocks, forest, histograms, network):
     cloudpickle.register_pickle_by_value(_module)
