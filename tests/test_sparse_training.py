@@ -9,7 +9,7 @@ from pyspark.ml.linalg import Vectors
 from tillscope.ml import network
 from tillscope.ml.blocks import sparse_blocks
 from tillscope.ml.encoding import Encoding
-from tillscope.ml.learners import Forest, Network, Shape
+from tillscope.ml.learners import Boosting, Forest, Network, Shape
 from tillscope.ml.saved_models import network_model, network_weights
 from tillscope.ml.training import TrainingSet, score
 
@@ -55,3 +55,15 @@ def test_the_sparse_loss_and_gradient_are_those_of_the_dense_network(spark, vect
     for step in np.random.default_rng(0).normal(0, 1e-7, (3, len(weights))):
         moved, _ = network.loss_and_gradient(layers, weights + step, *matrices)
         assert moved - loss == pytest.approx(gradient @ step, rel=1e-3)
+
+
+@pytest.mark.parametrize("task_rows", [200, 600])
+def test_boosting_on_stored_entries_gives_the_model_of_mllib(training, vectors, monkeypatch, task_rows):
+    learner = Boosting(trees=7, max_depth=1, learning_rate=0.3, row_share=1.0, feature_share=1.0)
+    assert learner.bytes_per_row(WIDE) < WIDE.slots / 10
+    monkeypatch.setattr(Boosting, "worthwhile_task_rows", task_rows)
+    classifier, dense = training.fit(learner), learner.estimator(WIDE).fit(vectors)
+    found = [row.probability for row in score(classifier.model, vectors).collect()]
+    assert found == pytest.approx([row.probability[1] for row in dense.transform(vectors).collect()])
+    importances = classifier.head[0].featureImportances.toArray()
+    assert importances == pytest.approx(dense.featureImportances.toArray())
