@@ -23,6 +23,7 @@ IS_QUERY = "vec_id % 100 = 0"
 # English weighs four times as much as each other language, and all sources weigh the same.
 CURATED_SOURCES = ("src1", "src2", "src3", "src4", "src5")
 MIXTURE_WEIGHTS = {("web",): 0.7, ("curated",): 0.3, ("*", "en"): 4.0}
+MIXTURE_EPOCHS = 3
 
 
 def mixture_levels() -> list[Column | str]:
@@ -60,7 +61,7 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A mixture as large as the corpus, which repeats scarce sources for up to three epochs."""
     docs = read_table(spark, sf_dir, "documents", declared=False)
-    return mixing.mix_sources(docs, mixture_levels(), MIXTURE_WEIGHTS, max_epochs=3)
+    return mixing.mix_sources(docs, mixture_levels(), MIXTURE_WEIGHTS, max_epochs=MIXTURE_EPOCHS)
 
 
 def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
