@@ -8,6 +8,7 @@ from random import Random
 import pytest
 
 from tests.llm.corpora import ODD_TEXTS, documents, words_of
+from tillscope.llm import jaccard
 from tillscope.llm.jaccard import Similarity, similarity_classes
 
 
@@ -44,3 +45,13 @@ def test_classes_equal_those_of_all_pairs(spark, width, percent, block):
     texts = ODD_TEXTS + drifting_copies()
     found = similarity_classes(documents(spark, texts), Similarity(width, percent), block, 12)
     assert sorted(map(tuple, found.collect())) == classes_by_all_pairs(texts, width, percent)
+
+
+def test_a_crowded_bitmap_of_ids_changes_no_survivor(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "BITMAP_WORDS", 2)
+    monkeypatch.setattr(jaccard, "BROADCAST_ROWS", 0)
+    texts = ODD_TEXTS + drifting_copies()
+    docs = documents(spark, texts)
+    kept = jaccard.drop_near_duplicates(docs.union(docs.where("doc_id % 9 = 0"))).collect()
+    survivors = [(i, texts[i]) for i, _, root in classes_by_all_pairs(texts, 5, 80) if i == root]
+    assert sorted((row.doc_id, row.text) for row in kept) == survivors

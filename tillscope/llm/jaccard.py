@@ -32,8 +32,9 @@ LEAST_WEIGHT = 512
 COLUMNS_AT_ONCE = 512
 ROWS_AT_ONCE = 64
 COUNTERS_PER_SLICE = 4096
-# Up to this many candidates are fetched without shuffling the texts of all other documents.
+# Up to this many candidates are fetched without shuffling any text.
 BROADCAST_ROWS = 1_000_000
+BITMAP_WORDS = 1 << 20
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -104,11 +105,27 @@ def similarity_classes(
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Keep one row, with all its columns, of the least id of each class. Rows without an id go."""
-    kept = similarity_classes(docs, similarity).where("doc_id = component_id").select("doc_id")
-    rows = docs.select("doc_id", F.struct("*").alias("row")).join(kept, "doc_id", "left_semi")
+    """Keep one row, with all its columns, of the least id of each class. Rows without an id go.
+
+    Only the rows that may have to go are shuffled; all others are kept where they lie.
+    """
+    classes = materialize(similarity_classes(docs, similarity))
+    rows = docs.where("doc_id IS NOT NULL").select("doc_id", F.struct("*").alias("row"))
+    repeated = rows.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    rows = _mark(rows, classes.where("doc_id != component_id").select("doc_id").union(repeated))
+    kept = classes.where("doc_id = component_id").select("doc_id")
     copy = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
-    return rows.withColumn("copy", copy).where("copy = 1").select("row.*")
+    checked = rows.where("marked").join(kept, "doc_id", "left_semi").withColumn("copy", copy)
+    return rows.where("NOT marked").select("row.*").union(checked.where("copy = 1").select("row.*"))
+
+
+def _mark(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """Add ``marked``, true for each ``doc_id`` of ``ids`` and a few others, by a bounded bitmap."""
+    place = f"pmod(xxhash64(bigint(doc_id)), {64 * BITMAP_WORDS})"
+    word, bit = F.expr(f"{place} div 64"), f"shiftleft(1L, int({place} % 64))"
+    bitmap = materialize(ids.groupBy(word.alias("word")).agg(F.expr(f"bit_or({bit}) AS bits")))
+    joined = rows.withColumn("word", word).join(F.broadcast(bitmap), "word", "left")
+    return joined.selectExpr(*rows.columns, f"(coalesce(bits, 0) & {bit}) != 0 AS marked")
 
 
 def _rarity(docs: DataFrame, similarity: Similarity, counters: int) -> np.ndarray:
@@ -223,8 +240,11 @@ def _link_tiles(
     """Multiply the tiles of first blocks, and then those others that could still join classes."""
     needed = tiles.select(F.explode(F.array("a", "b")).alias("block")).distinct()
     involved = materialize(members.join(needed, "block").select("doc_id", "block"))
-    is_small = involved.count() <= BROADCAST_ROWS
-    texts = materialize(docs.join(F.broadcast(involved) if is_small else involved, "doc_id"))
+    if involved.count() <= BROADCAST_ROWS:
+        texts = materialize(docs.join(F.broadcast(involved), "doc_id"))
+    else:
+        likely = _mark(docs, involved).where("marked").drop("marked")
+        texts = materialize(likely.join(involved, "doc_id"))
 
     def multiply(chosen):
         # A block meets its partners by the blockful, so it is not copied for each small one.
