@@ -3,11 +3,13 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, physical_plan
+from tillscope.operators import skew
 from tillscope.operators.summaries import (
     Measure,
     merge_tallies,
     summarise,
+    summarise_gathered,
     summarise_tallies,
     tally,
 )
@@ -54,3 +56,11 @@ def test_merged_tallies_equal_one_tally_of_all_rows(rows):
     early, late = (tally(rows.where(part), "key", MEASURES) for part in ("id < 150", "id >= 150"))
     merged = summarise_tallies(merge_tallies(early.union(late), "key", MEASURES), "key", MEASURES)
     assert_same_rows(merged.collect(), summarise(rows, "key", MEASURES).collect())
+
+
+def test_small_groups_are_summarised_uncopied_in_bounded_partitions(rows, as_on_a_cluster, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_PARTITION", 20)
+    summary = summarise_gathered(rows, "key", MEASURES)
+    assert "Generate" not in physical_plan(summary) and summary.rdd.getNumPartitions() == 20
+    assert summary.dtypes == summarise(rows, "key", MEASURES).dtypes
+    assert_same_rows(summary.collect(), summarise(rows, "key", MEASURES).collect())

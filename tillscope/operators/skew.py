@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from tillscope.sources.tables import literal_table
 
 ROWS_PER_SLICE = 20_000
+ROWS_PER_PARTITION = 500_000
 MAX_SLICES_PER_KEY = 8192
 MAX_SALTED_KEYS = 1000
 SAMPLED_ROWS_PER_SLICE = 100
@@ -71,10 +73,16 @@ def gather_unless_hot(
 
     With a hot key the rows are left alone, and each grouping pre-aggregates and shuffles by
     itself. ``judged_by`` may be a table with the same keys that is cheaper to read than ``rows``.
+    A large table gets more partitions than the session's setting, so that they stay of one size.
     """
     keys = rows if judged_by is None else judged_by
-    is_hot = not _fits_broadcast(keys) and _hot_keys(keys, key, rows_per_slice)
-    return rows if is_hot else rows.repartition(key)
+    if _fits_broadcast(keys):
+        return rows.repartition(key)
+    if _hot_keys(keys, key, rows_per_slice):
+        return rows
+    partitions = math.ceil(keys.count() / ROWS_PER_PARTITION)
+    is_large = partitions > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(partitions, key) if is_large else rows.repartition(key)
 
 
 def _fits_broadcast(table: DataFrame) -> bool:

@@ -11,9 +11,12 @@ from __future__ import annotations
 from collections.abc import Mapping
 from typing import Literal, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillscope.functions import terms
+from tillscope.operators.skew import gather_unless_hot
+
 _ROWS = "tallied_rows"
 
 # For each kind of measure: the aggregates kept in a tally, and the final value in terms of them.
@@ -26,6 +29,15 @@ _KINDS = {
     "distinct": ((), "count({of})"),
     "commonest": ((), "(min(struct(-{rows}, {of})) FILTER (WHERE {of} IS NOT NULL)).{of}"),
 }
+# The same values from all rows of a key at once.
+_AT_ONCE = {
+    "count": "count({of})",
+    "sum": "coalesce(sum({of}), 0)",
+    "mean": "try_divide(sum({of}), count({of}))",
+    "min": "min({of})",
+    "max": "max({of})",
+    "distinct": "bigint(size(collect_set({of})))",
+}
 _MERGED_BY = {"count": "sum", "sum": "sum", "min": "min", "max": "max"}
 
 
@@ -47,6 +59,21 @@ def summarise(rows: DataFrame, key: str, measures: Mapping[str, Measure]) -> Dat
     return summarise_tallies(tally(rows, key, measures), key, measures)
 
 
+def summarise_gathered(
+    rows: DataFrame, key: str, measures: Mapping[str, Measure], judged_by: DataFrame | None = None
+) -> DataFrame:
+    """The result of :func:`summarise`, for keys that usually have few rows.
+
+    The tallies of such keys would be several times as large as their rows, so they are used only if
+    some key is hot. See :func:`gather_unless_hot` for ``judged_by``.
+    """
+    gathered = gather_unless_hot(rows, key, judged_by)
+    if gathered is rows:
+        return summarise(rows, key, measures)
+    values = [F.coalesce(_at_once(m), F.expr(m.otherwise)).alias(name) for name, m in measures.items()]
+    return gathered.groupBy(key).agg(*values)
+
+
 def tally(rows: DataFrame, key: str, measures: Mapping[str, Measure]) -> DataFrame:
     """Pre-aggregate to one row per key and value of each counted column."""
     counted = _counted_columns(measures)
@@ -78,6 +105,14 @@ def summarise_tallies(tallies: DataFrame, key: str, measures: Mapping[str, Measu
     return tallies.groupBy(key).agg(*map(F.expr, finals))
 
 
+def _at_once(measure: Measure) -> Column:
+    if measure.kind != "commonest":
+        return F.expr(_AT_ONCE[measure.kind].format(of=measure.of))
+    counts = terms.counted(F.collect_list(measure.of))
+    ranks = F.transform(counts, lambda one: F.struct(-one.term_count, one.term.alias("value")))
+    return F.array_min(ranks)["value"]
+
+
 def _counted_columns(measures: Mapping[str, Measure]) -> list[str]:
     """The columns whose values are counted one by one."""
     return list(dict.fromkeys(of for kind, of, _ in measures.values() if not _KINDS[kind][0]))

@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.functions.times import days_between
-from tillscope.operators.skew import gather_unless_hot, lookup_join
-from tillscope.operators.summaries import Measure, summarise
+from tillscope.operators.skew import lookup_join
+from tillscope.operators.summaries import Measure, summarise, summarise_gathered
 from tillscope.scratch import materialize
 from tillscope.sources.orders import OrderTables
 from tillscope.sources.schemas import SCHEMAS
@@ -85,15 +85,15 @@ def summarise_items(
     items: DataFrame, products: DataFrame, measures: Mapping[str, Measure] = ITEM_SUMMARY
 ) -> DataFrame:
     """One row per order that has lines. Repeated lines count again."""
-    lines = gather_unless_hot(items_with_product(items, products), "order_id", judged_by=items)
-    return summarise(lines, "order_id", measures)
+    lines = items_with_product(items, products)
+    return summarise_gathered(lines, "order_id", measures, judged_by=items)
 
 
 def summarise_payments(
     payments: DataFrame, measures: Mapping[str, Measure] = PAYMENT_SUMMARY
 ) -> DataFrame:
     """One row per order that has payments. Repeated payments count again."""
-    return summarise(gather_unless_hot(payments, "order_id"), "order_id", measures)
+    return summarise_gathered(payments, "order_id", measures)
 
 
 def with_order_facts(
