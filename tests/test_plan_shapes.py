@@ -10,6 +10,7 @@ from tests.support import physical_plan
 from tillscope.operators.vocabulary import term_counts
 from tillscope.plans.catalog.queries import catalog_line_problems
 from tillscope.plans.orders import queries as orders
+from tillscope.plans.orders.datasets import current_accounts
 from tillscope.plans.reviews.preparation import prepare
 from tillscope.plans.reviews.queries import review_tfidf
 from tillscope.sources.orders import OrderTables
@@ -54,3 +55,7 @@ def test_the_dates_of_a_refresh_reach_the_scan(spark, tiny_dir):
     tables = OrderTables.from_parquet(spark, tiny_dir)
     plan = physical_plan(tables.purchased_between(date(2024, 1, 1), date(2024, 2, 1)).orders)
     assert "GreaterThanOrEqual(order_purchase_timestamp" in plan
+
+
+def test_features_are_built_without_multiplying_the_rows(spark, tiny_dir):
+    assert "Generate" not in physical_plan(current_accounts(OrderTables.from_parquet(spark, tiny_dir)))

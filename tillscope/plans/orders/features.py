@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.functions.times import days_between, time_literal
-from tillscope.operators.summaries import Measure, summarise
+from tillscope.operators.summaries import Measure, summarise, summarise_gathered
 from tillscope.plans.orders.facts import (
     DELIVERY_COLUMNS,
     ITEM_SUMMARY,
@@ -62,7 +62,8 @@ def enrich_orders(orders: DataFrame, tables: OrderTables, few_orders: bool = Fal
 
 def customer_features(history: DataFrame, tables: OrderTables) -> DataFrame:
     """Spending, basket, delivery and satisfaction features of each person."""
-    return summarise(enrich_orders(history, tables), PERSON, CUSTOMER_FEATURES)
+    orders = enrich_orders(history, tables)
+    return summarise_gathered(orders, PERSON, CUSTOMER_FEATURES, judged_by=history)
 
 
 def with_frequency(people: DataFrame) -> DataFrame:
