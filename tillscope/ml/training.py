@@ -16,7 +16,7 @@ from tillscope.ml.encoding import FEATURES, Encoder, Encoding
 from tillscope.ml.learners import BALANCED_WEIGHT, Learner, Shape
 from tillscope.operators.metrics import predicted_label
 from tillscope.operators.profiling import class_balance
-from tillscope.scratch import materialize, spread
+from tillscope.scratch import SharedTables, materialize, spread
 from tillscope.sources.schemas import quoted
 
 BYTES_PER_TASK = 128 * 1024**2
@@ -98,6 +98,7 @@ class TrainingSet:
         self._encoding = encoding
         self._vectors = vectors.withColumn(BALANCED_WEIGHT, weight)
         self._shape = Shape(*sizes, slots=len(encoding.slot_names), entries=sum(encoding.slot_rows))
+        self._layouts = SharedTables()
 
     def fit(self, learner: Learner) -> Classifier:
         """Fit a learner on all rows and slots."""
@@ -105,15 +106,19 @@ class TrainingSet:
         estimator = learner.estimator(shape)
         estimator.setProbabilityCol(_PROBABILITIES).setPredictionCol("").setRawPredictionCol("")
 
-        # Trees sample rows by position, so a fixed layout makes a fit repeatable, also on retries.
-        vectors = self._vectors.repartition(self._tasks(learner), "key").sortWithinPartitions("key")
         # A fit runs hundreds of jobs, and each would ship the plan that led to its rows.
-        vectors = materialize(vectors.select("label", BALANCED_WEIGHT, estimator.getFeaturesCol()))
+        tasks = self._tasks(learner)
+        vectors = self._layouts.get(tasks, lambda: self._laid_out(tasks))
         started = time.monotonic()
         model = learner.fit(estimator, vectors, shape)
         _log.info("Fitted %s on %s in %.1f s.", learner, shape, time.monotonic() - started)
         return Classifier(self._encoding, [model])
 
+    def _laid_out(self, tasks: int) -> DataFrame:
+        """Trees sample rows by position, so a fixed layout makes a fit repeatable, also on retries."""
+        ordered = self._vectors.repartition(tasks, "key").sortWithinPartitions("key")
+        return ordered.select("label", BALANCED_WEIGHT, FEATURES)
+
     def _tasks(self, learner: Learner) -> int:
         """Enough tasks for their rows to fit in memory.
 

@@ -10,6 +10,7 @@ import re
 import tempfile
 import threading
 import uuid
+from collections.abc import Callable, Hashable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -53,6 +54,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+class SharedTables:
+    """Tables that several threads need, each materialized once by the first to ask."""
+
+    def __init__(self) -> None:
+        self._locks: dict[Hashable, threading.Lock] = {}
+        self._tables: dict[Hashable, DataFrame] = {}
+
+    def get(self, name: Hashable, build: Callable[[], DataFrame]) -> DataFrame:
+        """The table of this name, from ``build`` if there is none yet."""
+        with self._locks.setdefault(name, threading.Lock()):
+            if name not in self._tables:
+                self._tables[name] = materialize(build())
+            return self._tables[name]
+
+
 def spread(rows: DataFrame, key: str) -> DataFrame:
     """Give every core a share of a scan that has too few partitions, ahead of costly per-row work.
 
