@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from itertools import pairwise
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.ml.training import Recipe, score, train
+from tillscope.ml.tuning import CONCURRENT_FITS
 from tillscope.operators.metrics import confusion_counts, decision_metrics
 from tillscope.operators.roc import roc_auc
 from tillscope.plans.orders.datasets import dated_datasets
@@ -50,13 +53,20 @@ def run_backtest(
     sizes = {horizon.cutoff: (0, 0) for horizon in horizons if horizon.cutoff}
     sizes |= {cutoff: (rows, positives) for cutoff, rows, positives in counted}
 
-    scores = [literal_table(spark, [], SCORES)]
-    for earlier, later in pairwise(sizes):
-        rows, positives = sizes[earlier]
-        if 0 < positives < rows:
-            model = train(recipe, accounts.where(F.col(CUTOFF) == earlier), KEY, LABEL).model
-            scored = score(model, accounts.where(F.col(CUTOFF) == later))
-            scores.append(scored.select(KEY, LABEL, "probability", CUTOFF))
+    def judge(earlier, later):
+        model = train(recipe, accounts.where(F.col(CUTOFF) == earlier), KEY, LABEL).model
+        scored = score(model, accounts.where(F.col(CUTOFF) == later))
+        return scored.select(KEY, LABEL, "probability", CUTOFF)
+
+    trainable = {cutoff for cutoff, (rows, positives) in sizes.items() if 0 < positives < rows}
+    # One fit is a long chain of short jobs, which leaves most cores idle.
+    with ThreadPoolExecutor(CONCURRENT_FITS) as pool:
+        running = [
+            pool.submit(inheritable_thread_target(spark)(judge), earlier, later)
+            for earlier, later in pairwise(sizes)
+            if earlier in trainable
+        ]
+    scores = [literal_table(spark, [], SCORES), *(period.result() for period in running)]
     scored = output.write_table("backtest_scores", reduce(DataFrame.union, scores), [CUTOFF])
 
     periods = [(later, *sizes[earlier], *sizes[later]) for earlier, later in pairwise(sizes)]
