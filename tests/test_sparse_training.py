@@ -67,3 +67,12 @@ def test_boosting_on_stored_entries_gives_the_model_of_mllib(training, vectors,
     assert found == pytest.approx([row.probability[1] for row in dense.transform(vectors).collect()])
     importances = classifier.head[0].featureImportances.toArray()
     assert importances == pytest.approx(dense.featureImportances.toArray())
+
+
+def test_boosters_fitted_together_equal_those_fitted_alone(spark, training):
+    learners = [Boosting(trees=4, max_depth=1), Boosting(trees=7, max_depth=3, learning_rate=0.2)]
+    (source,) = {learner.source(learners) for learner in learners}
+    together = source.derive(spark, training.fit(source).head[0], learners)
+    for learner, model in zip(learners, together, strict=True):
+        (alone,) = training.fit(learner).head
+        assert model.toDebugString.splitlines()[1:] == alone.toDebugString.splitlines()[1:]
