@@ -6,10 +6,16 @@ from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import RandomForestClassificationModel
 
+from tillscope.ml import saved_models
 from tillscope.ml.forest import ForestGrower
 from tillscope.ml.histograms import BINS, BinnedBlock
+from tillscope.ml.learners import Forest
+from tillscope.ml.pruning import SavedForest
 from tillscope.ml.table_encoder import TableEncoder
+from tillscope.ml.training import Recipe, score, train
 from tillscope.sources.tables import literal_table
 
 TABLE = TableEncoder(("signal", "noise", "city"))
@@ -40,3 +46,19 @@ def test_one_sweep_chooses_the_entries_of_every_tree(slots):
         keys, counts = counted[tree]
         assert keys.tolist() == (np.flatnonzero(chosen) * BINS + 1).tolist()
         assert counts.tolist() == [(drawn * (labels[of_rows] == y))[chosen].tolist() for y in (0, 1)]
+
+
+def test_a_forest_scores_as_mllib_does_without_being_loaded(spark, rows, tmp_path, monkeypatch):
+    recipe = Recipe(TABLE, Forest(trees=9, min_split_rows=5, balanced=True))
+    with monkeypatch.context() as patch:
+        patch.setattr(RandomForestClassificationModel, "load", None)
+        patch.setattr(saved_models, "NODES_PER_WRITE", 600)
+        classifier = train(recipe, rows.where("fold = 0"), "id", "y")
+        scored = score(classifier.model, rows).collect()
+        classifier.model.save(str(tmp_path / "model"))
+    reloaded = PipelineModel.load(str(tmp_path / "model"))
+    assert score(reloaded, rows).collect() == scored
+    grown, loaded = classifier.head[0], reloaded.stages[-1]
+    assert grown.featureImportances.toArray() == pytest.approx(loaded.featureImportances.toArray())
+    cuts = [SavedForest(spark, one).pruned(4, 30) for one in (grown, loaded)]
+    assert SavedForest(spark, cuts[0]).extremes() == SavedForest(spark, cuts[1]).extremes()

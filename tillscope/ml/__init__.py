@@ -2,8 +2,8 @@
 
 from pyspark import cloudpickle
 
-from tillscope.ml import blocks, boosting, forest, histograms, network
+from tillscope.ml import blocks, boosting, forest, histograms, network, voting
 
 # Task code travels with its job, so executors need not have this library installed.
-for _module in (blocks, boosting, forest, histograms, network):
+for _module in (blocks, boosting, forest, histograms, network, voting):
     cloudpickle.register_pickle_by_value(_module)
