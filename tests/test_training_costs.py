@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from threading import Barrier
 from types import SimpleNamespace
 
 import numpy as np
@@ -12,10 +13,10 @@ from pyspark.ml.classification import RandomForestClassificationModel
 from tillscope.ml import saved_models
 from tillscope.ml.forest import ForestGrower
 from tillscope.ml.histograms import BINS, BinnedBlock
-from tillscope.ml.learners import Forest
+from tillscope.ml.learners import Boosting, Forest
 from tillscope.ml.pruning import SavedForest
 from tillscope.ml.table_encoder import TableEncoder
-from tillscope.ml.training import Recipe, score, train
+from tillscope.ml.training import Recipe, TrainingSet, encode, score, train
 from tillscope.sources.tables import literal_table
 
 TABLE = TableEncoder(("signal", "noise", "city"))
@@ -62,3 +63,14 @@ def test_a_forest_scores_as_mllib_does_without_being_loaded(spark, rows, tmp_pat
     assert grown.featureImportances.toArray() == pytest.approx(loaded.featureImportances.toArray())
     cuts = [SavedForest(spark, one).pruned(4, 30) for one in (grown, loaded)]
     assert SavedForest(spark, cuts[0]).extremes() == SavedForest(spark, cuts[1]).extremes()
+
+
+def test_the_learners_of_one_training_set_are_fitted_side_by_side(rows, monkeypatch):
+    encoding, both_started, fit = TABLE.fit(rows), Barrier(2, timeout=60), TrainingSet.fit
+    training = TrainingSet(encoding, encode(encoding, rows, "id", "y"))
+    learners = {"forest": Forest(trees=3, max_depth=2), "boosting": Boosting(trees=3)}
+    monkeypatch.setattr(TrainingSet, "fit", lambda *given: (both_started.wait(), fit(*given))[1])
+    together = training.fit_all(learners)
+    for name, learner in learners.items():
+        (alone,) = fit(training, learner).head
+        assert together[name].head[0].featureImportances == alone.featureImportances
