@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pickle
 from threading import Barrier
 from types import SimpleNamespace
 
@@ -10,7 +11,8 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel
 
-from tillscope.ml import saved_models
+from tillscope.ml import boosting, saved_models
+from tillscope.ml.blocks import narrow
 from tillscope.ml.forest import ForestGrower
 from tillscope.ml.histograms import BINS, BinnedBlock
 from tillscope.ml.learners import Boosting, Forest
@@ -74,3 +76,13 @@ def test_the_learners_of_one_training_set_are_fitted_side_by_side(rows, monkeypa
     for name, learner in learners.items():
         (alone,) = fit(training, learner).head
         assert together[name].head[0].featureImportances == alone.featureImportances
+
+
+def test_a_boosting_pass_reads_no_row_numbers_of_slots_that_all_rows_store():
+    draw, zeros = np.random.default_rng(2), np.zeros(40, np.uint8)
+    bins, of_rows = draw.integers(BINS, size=40_000, dtype=np.uint8), np.arange(40_000) % 1000
+    block = BinnedBlock(0, bins[:1000] > 9, np.arange(41) * 1000, narrow(of_rows), bins, zeros)
+    run = boosting.BoostingRun([boosting.Booster(1, 1, 0.1, 1.0, 1.0, 1)], zeros, 1)
+    assert len(pickle.dumps(run._start(block))) < 2 * len(bins)
+    root, _ = run._grow_on_block(block)[0][0]
+    assert (root.slots.tolist(), root.bins.tolist()) == ([0], [9])
