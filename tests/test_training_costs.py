@@ -15,7 +15,7 @@ from tillscope.ml import boosting, saved_models
 from tillscope.ml.blocks import narrow
 from tillscope.ml.forest import ForestGrower
 from tillscope.ml.histograms import BINS, BinnedBlock
-from tillscope.ml.learners import Boosting, Forest
+from tillscope.ml.learners import Boosting, Forest, Network
 from tillscope.ml.pruning import SavedForest
 from tillscope.ml.table_encoder import TableEncoder
 from tillscope.ml.training import Recipe, TrainingSet, encode, score, train
@@ -86,3 +86,10 @@ def test_a_boosting_pass_reads_no_row_numbers_of_slots_that_all_rows_store():
     assert len(pickle.dumps(run._start(block))) < 2 * len(bins)
     root, _ = run._grow_on_block(block)[0][0]
     assert (root.slots.tolist(), root.bins.tolist()) == ([0], [9])
+
+
+def test_the_weights_of_a_fitted_network_are_not_read_back(rows, monkeypatch):
+    (network,) = train(Recipe(TABLE, Network((4, 3), max_iterations=3)), rows, "id", "y").head
+    read_back = saved_models.network_weights(PipelineModel(network.stages))
+    monkeypatch.setattr(type(network.stages[0]), "pc", None)
+    np.testing.assert_equal(saved_models.network_weights(network), read_back)
