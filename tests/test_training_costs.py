@@ -93,3 +93,13 @@ def test_the_weights_of_a_fitted_network_are_not_read_back(rows, monkeypatch):
     read_back = saved_models.network_weights(PipelineModel(network.stages))
     monkeypatch.setattr(type(network.stages[0]), "pc", None)
     np.testing.assert_equal(saved_models.network_weights(network), read_back)
+
+
+def test_a_smaller_forest_is_cut_from_a_larger_one(spark, rows):
+    encoding, learners = TABLE.fit(rows), [Forest(trees=3, max_depth=5), Forest(trees=7, max_depth=3)]
+    training = TrainingSet(encoding, encode(encoding, rows, "id", "y"))
+    (source,) = {learner.source(learners) for learner in learners}
+    cuts = source.derive(spark, training.fit(source).head[0], learners)
+    for learner, cut in zip(learners, cuts, strict=True):
+        together = PipelineModel([*encoding.stages, cut])
+        assert score(together, rows).collect() == score(training.fit(learner).model, rows).collect()
