@@ -5,12 +5,14 @@ from __future__ import annotations
 import pickle
 from threading import Barrier
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel
 
+from tests.support import physical_plan
 from tillscope.ml import boosting, saved_models
 from tillscope.ml.blocks import narrow
 from tillscope.ml.forest import ForestGrower
@@ -19,6 +21,9 @@ from tillscope.ml.learners import Boosting, Forest, Network
 from tillscope.ml.pruning import SavedForest
 from tillscope.ml.table_encoder import TableEncoder
 from tillscope.ml.training import Recipe, TrainingSet, encode, score, train
+from tillscope.operators.sampling import holdout_with_folds
+from tillscope.plans.purchase import job
+from tillscope.scratch import materialize
 from tillscope.sources.tables import literal_table
 
 TABLE = TableEncoder(("signal", "noise", "city"))
@@ -103,3 +108,11 @@ def test_a_smaller_forest_is_cut_from_a_larger_one(spark, rows):
     for learner, cut in zip(learners, cuts, strict=True):
         together = PipelineModel([*encoding.stages, cut])
         assert score(together, rows).collect() == score(training.fit(learner).model, rows).collect()
+
+
+def test_model_selection_does_not_assign_the_folds_again_in_every_pass(spark, rows, monkeypatch):
+    monkeypatch.setattr(job, "CrossValidation", validation := Mock(side_effect=InterruptedError))
+    with pytest.raises(InterruptedError):
+        job.select_model(None, holdout_with_folds(materialize(rows), "id", "y"), {})
+    training = validation.call_args.args[0]
+    assert training.count() == 320 and "xxhash64" not in physical_plan(training)
