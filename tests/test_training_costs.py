@@ -13,11 +13,11 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel
 
 from tests.support import physical_plan
-from tillscope.ml import boosting, saved_models
+from tillscope.ml import boosting, saved_models, tuning
 from tillscope.ml.blocks import narrow
 from tillscope.ml.forest import ForestGrower
 from tillscope.ml.histograms import BINS, BinnedBlock
-from tillscope.ml.learners import Boosting, Forest, Network
+from tillscope.ml.learners import Boosting, Forest, Logistic, Network
 from tillscope.ml.pruning import SavedForest
 from tillscope.ml.table_encoder import TableEncoder
 from tillscope.ml.training import Recipe, TrainingSet, encode, score, train
@@ -116,3 +116,11 @@ def test_model_selection_does_not_assign_the_folds_again_in_every_pass(spark, ro
         job.select_model(None, holdout_with_folds(materialize(rows), "id", "y"), {})
     training = validation.call_args.args[0]
     assert training.count() == 320 and "xxhash64" not in physical_plan(training)
+
+
+def test_a_candidate_is_judged_without_reading_the_other_folds(rows, monkeypatch):
+    monkeypatch.setattr(tuning, "score", scoring := Mock(wraps=score))
+    with tuning.CrossValidation(rows, "id", "y") as validation:
+        validation.findings(Recipe(TABLE, Logistic(max_iterations=2)))
+    judged = [call.args[1] for call in scoring.call_args_list]
+    assert [(one.count(), "Filter" in physical_plan(one)) for one in judged] == [(200, False)] * 2
