@@ -11,8 +11,10 @@ import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.sql import functions as F
 
 from tests.support import physical_plan
+from tillscope.functions import terms
 from tillscope.ml import boosting, saved_models, tuning
 from tillscope.ml.blocks import narrow
 from tillscope.ml.forest import ForestGrower
@@ -22,6 +24,7 @@ from tillscope.ml.pruning import SavedForest
 from tillscope.ml.table_encoder import TableEncoder
 from tillscope.ml.training import Recipe, TrainingSet, encode, score, train
 from tillscope.operators.sampling import holdout_with_folds
+from tillscope.operators.summaries import Measure, summarise_gathered
 from tillscope.plans.purchase import job
 from tillscope.scratch import materialize
 from tillscope.sources.tables import literal_table
@@ -124,3 +127,11 @@ def test_a_candidate_is_judged_without_reading_the_other_folds(rows, monkeypatch
         validation.findings(Recipe(TABLE, Logistic(max_iterations=2)))
     judged = [call.args[1] for call in scoring.call_args_list]
     assert [(one.count(), "Filter" in physical_plan(one)) for one in judged] == [(200, False)] * 2
+
+
+def test_values_that_are_all_equal_or_all_different_are_not_counted(spark, monkeypatch):
+    failing = F.raise_error("counted").cast("array<struct<term: string, term_count: bigint>>")
+    monkeypatch.setattr(terms, "counted", lambda values: failing)
+    lines = literal_table(spark, zip("aabbbc", [*"yyzxy", None]), "basket string, kind string")
+    usual = summarise_gathered(lines, "basket", {"usual": Measure("commonest", "kind")})
+    assert dict(usual.collect()) == {"a": "y", "b": "x", "c": None}

@@ -108,9 +108,12 @@ def summarise_tallies(tallies: DataFrame, key: str, measures: Mapping[str, Measu
 def _at_once(measure: Measure) -> Column:
     if measure.kind != "commonest":
         return F.expr(_AT_ONCE[measure.kind].format(of=measure.of))
-    counts = terms.counted(F.collect_list(measure.of))
+    values = F.collect_list(measure.of)
+    counts = terms.counted(values)
     ranks = F.transform(counts, lambda one: F.struct(-one.term_count, one.term.alias("value")))
-    return F.array_min(ranks)["value"]
+    # Most keys have values that are all equal or all different, which need no counting.
+    all_tie = F.size(F.array_distinct(values)).isin(1, F.size(values))
+    return F.when(all_tie, F.array_min(values)).otherwise(F.array_min(ranks)["value"])
 
 
 def _counted_columns(measures: Mapping[str, Measure]) -> list[str]:
