@@ -18,7 +18,7 @@ from tillscope.functions import terms
 from tillscope.ml import boosting, saved_models, tuning
 from tillscope.ml.blocks import narrow
 from tillscope.ml.forest import ForestGrower
-from tillscope.ml.histograms import BINS, BinnedBlock
+from tillscope.ml.histograms import BINS, BinnedBlock, LEAF
 from tillscope.ml.learners import Boosting, Forest, Logistic, Network
 from tillscope.ml.pruning import SavedForest
 from tillscope.ml.table_encoder import TableEncoder
@@ -135,3 +135,23 @@ def test_values_that_are_all_equal_or_all_different_are_not_counted(spark, monke
     lines = literal_table(spark, zip("aabbbc", [*"yyzxy", None]), "basket string, kind string")
     usual = summarise_gathered(lines, "basket", {"usual": Measure("commonest", "kind")})
     assert dict(usual.collect()) == {"a": "y", "b": "x", "c": None}
+
+
+def test_a_tree_that_stops_early_leaves_the_others_their_own_rows(spark):
+    draw, zeros = np.random.default_rng(4), np.zeros(9, np.uint8)
+    bins, labels = draw.integers(4, size=(9, 40), dtype=np.uint8), narrow(draw.integers(2, size=40))
+    block = BinnedBlock(0, labels, np.arange(10) * 40, np.arange(360) % 40, bins.ravel(), zeros)
+    blocks, bootstrap = spark.sparkContext.range(1, numSlices=1), np.random.default_rng([7, 0, 0])
+    forest = ForestGrower(30, 30, 1, (1.0, 1.0), 7).grow(blocks.map(lambda _: block), zeros)
+    assert len(set(map(len, forest))) > 2
+    for tree in forest:
+        found = [np.zeros_like(level.sums) for level in tree]
+        for row, times in enumerate(bootstrap.poisson(1, 40)):
+            node = 0
+            for level, sums in zip(tree, found):
+                sums[labels[row], node] += times
+                if level.slots[node] == LEAF:
+                    break
+                goes_right = bins[level.slots[node], row] > level.bins[node]
+                node = 2 * np.count_nonzero(level.slots[:node] != LEAF) + int(goes_right)
+        np.testing.assert_equal(found, [level.sums for level in tree])
