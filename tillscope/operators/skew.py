extended_customer_dataset: move each order to its person once

Symptom: Building the wide table from 67 MB of input wrote 659 MB of shuffle and read 673 MB.
Evidence: The profiles did not share their input: each shuffled the orders by person again, lines were joined to products twice, and the category and payment type counts took five shuffles each.
Fix: All per-order facts, with each order's categories and payment types, are stored once in a table bucketed by person that every profile reads in place. Buckets scale with the data, and people with very many orders are pre-aggregated apart. The session must be allowed to create and drop a table.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1340 -> 1064 s, shuffle 6.78 -> 3.47 GB, spill 0.00 -> 0.00 GB, read 1.44 -> 2.40 GB, longest task 20 -> 11 s, peak JVM execution memory of a task 774 -> 509 MB; at 6 GB of input CPU 4130 -> 3193 s, shuffle 43.81 -> 20.87 GB, spill 0.00 -> 0.00 GB, read 8.67 -> 13.92 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 785 -> 530 MB; with hot keys, at 1 GB of input CPU 1158 -> 1165 s, shuffle 6.72 -> 3.38 GB, spill 0.00 -> 0.00 GB, read 1.37 -> 2.36 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 774 -> 509 MB.

@@ -13,6 +13,7 @@ from tillscope.sources.tables import literal_table
 
 ROWS_PER_SLICE = 20_000
 ROWS_PER_PARTITION = 500_000
+MIN_ROWS_PER_BUCKET = 5000
 MAX_SLICES_PER_KEY = 8192
 MAX_SALTED_KEYS = 1000
 SAMPLED_ROWS_PER_SLICE = 100
@@ -85,6 +86,28 @@ def gather_unless_hot(
     return rows.repartition(partitions, key) if is_large else rows.repartition(key)
 
 
+def split_off_hot(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
+    """The rows that can be partitioned evenly by ``key``, and those of hot keys if there are any.
+
+    All rows of a key are on one side. Pass a scan or a materialized table.
+    """
+    hot_keys = [key_hash for key_hash, _ in _hot_keys(rows, key, ROWS_PER_SLICE)]
+    if not hot_keys:
+        return rows, None
+    is_hot = F.xxhash64(F.col(key).cast("string")).isin(hot_keys)
+    return rows.where(~is_hot), rows.where(is_hot)
+
+
+def bucket_count(rows: DataFrame) -> int:
+    """As many buckets as :func:`gather_unless_hot` makes partitions, or fewer for a small table.
+
+    Spark merges nearly empty shuffle partitions, but it gives every bucket a task.
+    """
+    count = rows.count()
+    usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(usual, count // MIN_ROWS_PER_BUCKET), math.ceil(count / ROWS_PER_PARTITION))
+
+
 def _fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's size estimate of a table is within its own broadcast threshold."""
     limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()

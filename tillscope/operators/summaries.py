@@ -27,6 +27,7 @@ _KINDS = {
     "min": (("min",), "min({name}__min)"),
     "max": (("max",), "max({name}__max)"),
     "distinct": ((), "count({of})"),
+    "values": ((), "collect_list({of})"),
     "commonest": ((), "(min(struct(-{rows}, {of})) FILTER (WHERE {of} IS NOT NULL)).{of}"),
 }
 # The same values from all rows of a key at once.
@@ -37,6 +38,7 @@ _AT_ONCE = {
     "min": "min({of})",
     "max": "max({of})",
     "distinct": "bigint(size(collect_set({of})))",
+    "values": "collect_set({of})",
 }
 _MERGED_BY = {"count": "sum", "sum": "sum", "min": "min", "max": "max"}
 
@@ -47,9 +49,12 @@ class Measure(NamedTuple):
     ``of`` is a SQL expression, or a plain column name for ``distinct`` and ``commonest``. With no
     value to go on, counts and sums are 0 and the rest null, or the SQL literal ``otherwise``.
     ``commonest`` gives a tie to the smallest value.
+
+    ``values`` lists what ``distinct`` counts, in no order. It holds a key's list in memory, so it
+    is for columns with a limited choice of values, such as a category.
     """
 
-    kind: Literal["count", "sum", "mean", "min", "max", "distinct", "commonest"]
+    kind: Literal["count", "sum", "mean", "min", "max", "distinct", "values", "commonest"]
     of: str
     otherwise: str = "NULL"
 

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillscope.operators.skew import bucket_count, split_off_hot
 from tillscope.plans.orders import features, profiles
 from tillscope.plans.orders.facts import with_order_facts
 from tillscope.plans.orders.labels import per_account, person_targets, require_trainable
@@ -19,7 +20,7 @@ from tillscope.plans.orders.snapshot import (
     orders_with_person,
     take_snapshot,
 )
-from tillscope.scratch import materialize
+from tillscope.scratch import materialize, materialize_bucketed
 from tillscope.sources.orders import OrderTables
 
 FEATURE_COLUMNS = (
@@ -131,26 +132,55 @@ def current_accounts(tables: OrderTables) -> DataFrame:
 def extended_dataset(tables: OrderTables, prediction_days: int = PREDICTION_DAYS) -> DataFrame:
     """One row per earlier buyer with the core features, every behaviour profile and the target.
 
-    All per-order facts are computed once and shared. Each profile ends partitioned by person, so
-    putting them side by side needs no further shuffle.
+    All per-order facts are computed once and stored in buckets by person, so the profiles read them
+    and are put side by side without a shuffle. People with too many orders for one task are
+    profiled apart, where every grouping pre-aggregates their orders before it shuffles.
     """
     snapshot = take_snapshot(tables, prediction_days).materialized(
         *features.ORDER_COLUMNS, *profiles.ADDRESS_COLUMNS, "order_approved_at"
     )
-    facts = (*features.ORDER_FACTS, *profiles.LAST_ORDER_FACTS, *profiles.SPEND_FACTS)
-    history = snapshot.history()
-    enriched = materialize(with_order_facts(history, tables, facts))
-    core = features.with_timing(features.customer_features(enriched, tables), snapshot.horizon)
-    parts = [
-        core.drop("first_order_date", "last_order_date", "purchase_frequency"),
+    facts = (
+        *features.ORDER_FACTS,
+        *profiles.LAST_ORDER_FACTS,
+        *profiles.SPEND_FACTS,
+        *profiles.PRODUCT_FACTS,
+    )
+    enriched = materialize(with_order_facts(snapshot.history(), tables, facts))
+    ordinary, hot = split_off_hot(enriched, PERSON)
+    in_buckets = partial(materialize_bucketed, key=PERSON, buckets=bucket_count(ordinary))
+    people = _profiled_buyers(ordinary, snapshot, tables, store=in_buckets)
+    if hot is not None:
+        people = people.union(_profiled_buyers(hot, snapshot, tables, store=materialize))
+    return people.select("*", snapshot.horizon.cutoff_date())
+
+
+def _profiled_buyers(
+    enriched: DataFrame,
+    snapshot: Snapshot,
+    tables: OrderTables,
+    store: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """The core features, every profile and the target of the people with orders in ``enriched``."""
+    history = store(enriched)
+    # A task holds the buffers of every profile that it joins, so they are joined in two halves.
+    second_half = _side_by_side(
+        profiles.spend_profile(history, tables),
+        profiles.product_profile(history, tables),
+        profiles.location_profile(history),
+        person_targets(snapshot),
+    )
+    all_profiles = _side_by_side(
         profiles.order_gaps(history).drop("order_count"),
-        profiles.last_order_profile(enriched, tables).drop("last_order_id"),
+        profiles.last_order_profile(history, tables).drop("last_order_id"),
         profiles.purchase_time_profile(history),
         profiles.fulfilment_profile(history).drop("order_count"),
-        profiles.spend_profile(enriched, tables),
-        profiles.product_profile(enriched, tables),
-        profiles.location_profile(history),
-        person_targets(snapshot),
-    ]
-    people = reduce(lambda left, right: left.join(right, PERSON), parts)
-    return people.select("*", snapshot.horizon.cutoff_date())
+        store(second_half),
+    )
+    core = features.with_timing(features.customer_features(history, tables), snapshot.horizon)
+    return _side_by_side(
+        core.drop("first_order_date", "last_order_date", "purchase_frequency"), all_profiles
+    )
+
+
+def _side_by_side(*parts: DataFrame) -> DataFrame:
+    return reduce(lambda left, right: left.join(right, PERSON), parts)

@@ -35,6 +35,7 @@ ITEM_SUMMARY = {
 ITEM_FACTS = ITEM_SUMMARY | {
     "main_category": Measure("commonest", "product_category_name"),
     "unique_categories": Measure("distinct", "product_category_name"),
+    "categories": Measure("values", "product_category_name"),
     "name_length_mean": Measure("mean", "product_name_length"),
     "description_length_mean": Measure("mean", "product_description_length"),
     "volume_mean": Measure("mean", "product_length_cm * product_height_cm * product_width_cm"),
@@ -47,6 +48,7 @@ PAYMENT_SUMMARY = {
 }
 PAYMENT_FACTS = PAYMENT_SUMMARY | {
     "main_payment_type": Measure("commonest", "payment_type"),
+    "payment_types": Measure("values", "payment_type"),
     "payment_installments_max": Measure("max", "payment_installments"),
 }
 REVIEW_FACTS = {

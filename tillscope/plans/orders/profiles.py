@@ -18,10 +18,17 @@ SPEND_FACTS = (
     "item_count",
     "payment_value_sum",
     "payment_installments_max",
+    "payment_types",
     "review_score_min",
     "review_score_max",
 )
-PRODUCT_FACTS = ("name_length_mean", "description_length_mean", "volume_mean", "unique_categories")
+PRODUCT_FACTS = (
+    "name_length_mean",
+    "description_length_mean",
+    "volume_mean",
+    "unique_categories",
+    "categories",
+)
 ADDRESS_COLUMNS = ("customer_zip_code_prefix", "customer_city", "customer_state")
 
 
@@ -97,7 +104,7 @@ def spend_profile(history: DataFrame, tables: OrderTables) -> DataFrame:
             F.expr("max(review_score_max) AS max_review_score"),
         )
     )
-    payment_types = _variety(history, tables.payments, "payment_type")
+    payment_types = _variety(history, tables, "payment_types")
     return people.join(payment_types, PERSON, "left").selectExpr(
         PERSON,
         "max_order_value",
@@ -111,22 +118,21 @@ def spend_profile(history: DataFrame, tables: OrderTables) -> DataFrame:
 
 def product_profile(history: DataFrame, tables: OrderTables) -> DataFrame:
     """Text lengths and volume of what a person buys, averaged per order first, and its variety."""
-    measures = {name: ITEM_FACTS[name] for name in PRODUCT_FACTS}
-    lines = items_with_product(tables.items, tables.products)
-    # One row per order and category, which gives both the orders' means and the variety.
-    tallies = materialize(tally(lines, "order_id", measures))
-    people = (
-        history.join(summarise_tallies(tallies, "order_id", measures), "order_id", "left")
-        .groupBy(PERSON)
-        .agg(
-            F.expr("avg(name_length_mean) AS avg_product_name_length"),
-            F.expr("avg(description_length_mean) AS avg_product_description_length"),
-            F.expr("avg(volume_mean) AS avg_product_volume"),
-            F.expr("avg(unique_categories) AS avg_distinct_categories"),
-        )
+    orders = history
+    if measures := {name: ITEM_FACTS[name] for name in PRODUCT_FACTS if name not in orders.columns}:
+        lines = items_with_product(tables.items, tables.products)
+        tallies = tally(lines, "order_id", measures)
+        orders = orders.join(summarise_tallies(tallies, "order_id", measures), "order_id", "left")
+        # One row per order, which gives both the means and the variety.
+        orders = materialize(orders.select(PERSON, *PRODUCT_FACTS))
+    people = orders.groupBy(PERSON).agg(
+        F.expr("avg(name_length_mean) AS avg_product_name_length"),
+        F.expr("avg(description_length_mean) AS avg_product_description_length"),
+        F.expr("avg(volume_mean) AS avg_product_volume"),
+        F.expr("avg(unique_categories) AS avg_distinct_categories"),
     )
     return (
-        people.join(_variety(history, tallies, "product_category_name"), PERSON, "left")
+        people.join(_variety(orders, tables, "categories"), PERSON, "left")
         .fillna({"variety": 0})
         .withColumnRenamed("variety", "unique_product_categories")
     )
@@ -143,11 +149,12 @@ def location_profile(history: DataFrame) -> DataFrame:
     return summarise(history, PERSON, measures)
 
 
-def _variety(history: DataFrame, children: DataFrame, column: str) -> DataFrame:
-    """Distinct values of a child table's column over all of a person's orders."""
-    per_order = children.select("order_id", column).dropna().distinct()
+def _variety(history: DataFrame, tables: OrderTables, fact: str) -> DataFrame:
+    """Distinct values over all of a person's orders, from a fact that lists those of each order."""
     return (
-        per_order.join(history.select("order_id", PERSON), "order_id")
+        with_order_facts(history, tables, [fact])
+        .select(PERSON, F.explode(fact).alias("value"))
         .groupBy(PERSON)
-        .agg(F.count_distinct(column).alias("variety"))
+        # Categories and payment types are few, and count_distinct would shuffle twice.
+        .agg(F.expr("bigint(size(collect_set(value))) AS variety"))
     )

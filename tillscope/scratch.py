@@ -54,6 +54,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_bucketed(rows: DataFrame, key: str, buckets: int) -> DataFrame:
+    """Like :func:`materialize`, but groupings and joins by ``key`` then need no shuffle.
+
+    A checkpoint forgets how an adaptive plan partitioned its rows; a bucketed table does not. One
+    task reads each bucket, so no key may be hot.
+    """
+    spark, name = rows.sparkSession, f"tillscope_{uuid.uuid4().hex}"
+    writer = rows.repartition(buckets, key).write.bucketBy(buckets, key)
+    writer.saveAsTable(name, format="parquet", path=new_folder(spark, "buckets"))
+    try:
+        return spark.table(name)
+    finally:
+        # The table is external, so only its name goes. The rows stay readable.
+        spark.sql(f"DROP TABLE {name}")
+
+
 class SharedTables:
     """Tables that several threads need, each materialized once by the first to ask."""
 
