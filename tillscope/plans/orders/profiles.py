product_profile: move lines to their order once

Symptom: The profile wrote and read 196 MB of shuffle for 53 MB of input (265 MB before orders listed their categories).
Evidence: After the product join the lines were shuffled by order and category (37 MB), which hardly shrinks them, and then again by order (33 MB).
Fix: Unless an order is hot, lines are partitioned by order once, and both groupings and the join to the history use that. These partitions are bounded in size, so the join hashes the baskets instead of sorting both sides.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 442 -> 420 s, shuffle 2.69 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.64 GB, longest task 4 -> 8 s, peak JVM execution memory of a task 304 -> 201 MB; at 6 GB of input CPU 1372 -> 1113 s, shuffle 16.32 -> 10.01 GB, spill 0.00 -> 0.00 GB, read 3.48 -> 3.85 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 407 -> 252 MB; with hot keys, at 1 GB of input CPU 476 -> 395 s, shuffle 2.69 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.61 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 304 -> 201 MB.

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillscope.functions.times import SECONDS_PER_HOUR, days_between, seconds_between
 from tillscope.operators.ordering import first_per_group
+from tillscope.operators.skew import gather_unless_hot
 from tillscope.operators.summaries import Measure, summarise, summarise_tallies, tally
 from tillscope.plans.orders.facts import ITEM_FACTS, UNKNOWN, items_with_product, with_order_facts
 from tillscope.plans.orders.snapshot import PERSON
@@ -118,13 +119,7 @@ def spend_profile(history: DataFrame, tables: OrderTables) -> DataFrame:
 
 def product_profile(history: DataFrame, tables: OrderTables) -> DataFrame:
     """Text lengths and volume of what a person buys, averaged per order first, and its variety."""
-    orders = history
-    if measures := {name: ITEM_FACTS[name] for name in PRODUCT_FACTS if name not in orders.columns}:
-        lines = items_with_product(tables.items, tables.products)
-        tallies = tally(lines, "order_id", measures)
-        orders = orders.join(summarise_tallies(tallies, "order_id", measures), "order_id", "left")
-        # One row per order, which gives both the means and the variety.
-        orders = materialize(orders.select(PERSON, *PRODUCT_FACTS))
+    orders = _with_product_facts(history, tables)
     people = orders.groupBy(PERSON).agg(
         F.expr("avg(name_length_mean) AS avg_product_name_length"),
         F.expr("avg(description_length_mean) AS avg_product_description_length"),
@@ -149,6 +144,20 @@ def location_profile(history: DataFrame) -> DataFrame:
     return summarise(history, PERSON, measures)
 
 
+def _with_product_facts(history: DataFrame, tables: OrderTables) -> DataFrame:
+    """Each order's person and ``PRODUCT_FACTS``, computed once unless ``history`` has them."""
+    measures = {name: ITEM_FACTS[name] for name in PRODUCT_FACTS if name not in history.columns}
+    if not measures:
+        return history
+    lines = items_with_product(tables.items, tables.products)
+    gathered = gather_unless_hot(lines, "order_id", judged_by=tables.items)
+    baskets = summarise_tallies(tally(gathered, "order_id", measures), "order_id", measures)
+    if gathered is not lines:
+        # Gathered partitions are bounded in size, so their baskets can be hashed instead of sorted.
+        baskets = baskets.hint("shuffle_hash")
+    return materialize(history.join(baskets, "order_id", "left").select(PERSON, *PRODUCT_FACTS))
+
+
 def _variety(history: DataFrame, tables: OrderTables, fact: str) -> DataFrame:
     """Distinct values over all of a person's orders, from a fact that lists those of each order."""
     return (
