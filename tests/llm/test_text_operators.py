@@ -56,6 +56,25 @@ def test_viterbi_finds_the_best_of_all_paths():
     assert crf.viterbi(scores, moves, offsets).tolist() == expected
 
 
+@given(st.integers(0, 1000), st.lists(st.integers(0, 40), max_size=6), st.integers(0, 15))
+def test_decoding_in_stretches_equals_decoding_whole_sequences(seed, lengths, lead):
+    random, offsets = np.random.default_rng(seed), np.cumsum([0, *lengths])
+    # Whole numbers, so that many paths tie.
+    scores, moves = (random.integers(-3, 4, (n, 4)).astype(np.float32) for n in (offsets[-1], 4))
+    scores[:, 0] += lead * (random.random(len(scores)) < 0.7)
+    whole = crf._best_paths(scores.copy(), moves, offsets)
+    assert crf.viterbi(scores, moves, offsets).tolist() == whole.tolist()
+
+
+def test_a_long_plain_sequence_takes_only_the_steps_of_its_longest_stretch(monkeypatch):
+    decoded, steps = [], crf._steps
+    monkeypatch.setattr(crf, "_steps", lambda at: decoded.extend(np.diff(at)) or steps(at))
+    scores = np.tile([9.0, 0.0], (10_000, 1))
+    scores[[70, 71, 9999]] = [0.0, 9.0]
+    labels = crf.viterbi(scores, np.eye(2), np.array([0, len(scores)]))
+    assert np.flatnonzero(labels).tolist() == [70, 71, 9999] and decoded == [4, 2]
+
+
 @given(st.lists(st.sampled_from(["a@b.c", "_", "@", ".", "1.2", "300", "0", " "])).map("".join))
 def test_linear_patterns_equal_the_plain_ones(text):
     emails = re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)

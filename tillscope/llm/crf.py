personal_data: decode texts in independent stretches

Symptom: Finding personal data took 281 CPU seconds per GB, 266 of them in Python.
Evidence: Viterbi decoding was one of two large costs in a profile. It made a round of numpy calls for every word position of a batch's longest text, also where a word could only be plain text.
Fix: A word whose plain label leads by more than any transitions can make up is plain on every best path. Texts are cut at such words, and the stretches between them go through the same recursion side by side. Every word is still scored.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 432 -> 240 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 32 -> 15 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 2375 -> 888 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 65 -> 26 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 194 -> 156 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -7,6 +7,9 @@ from __future__ import annotations
 
 import numpy as np
 
+# How clearly a label must win to be sure that rounding had no part in it.
+_ROUNDING_MARGIN = 0.01
+
 
 def _steps(offsets: np.ndarray) -> list[np.ndarray]:
     """Per position, the tokens there; longer sequences come first, so each is a prefix of the last."""
@@ -18,7 +21,36 @@ def _steps(offsets: np.ndarray) -> list[np.ndarray]:
 
 
 def viterbi(scores: np.ndarray, transitions: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Each token's label on the best path of its sequence. ``scores`` is overwritten."""
+    """Each token's label on the best path of its sequence.
+
+    All best paths meet at a settled token, so the stretches between such tokens are independent.
+    They are decoded side by side, each with the settled tokens that bound it.
+    """
+    unsettled = _unsettled(scores, transitions)
+    # Whether a token is in the same stretch as the one before it.
+    linked = np.zeros(len(scores) + 1, bool)
+    linked[1:-1] = unsettled[:-1] | unsettled[1:]
+    linked[offsets] = False
+    tokens = np.flatnonzero(unsettled | linked[:-1] | linked[1:])
+    stretches = np.append(np.flatnonzero(~linked[tokens]), len(tokens))
+    labels = np.zeros(len(scores), np.intp)
+    labels[tokens] = _best_paths(scores[tokens], transitions, stretches)
+    return labels
+
+
+def _unsettled(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """False where label 0 leads by more than the transitions around a token can make up."""
+    entering = (transitions - transitions[:, :1]).max(0, initial=0)
+    leaving = (transitions - transitions[:1]).max(1, initial=0)
+    gains = entering + leaving + _ROUNDING_MARGIN
+    unsettled = np.zeros(len(scores), bool)
+    for label in range(1, len(transitions)):
+        unsettled |= scores[:, label] + gains[label] >= scores[:, 0]
+    return unsettled
+
+
+def _best_paths(scores: np.ndarray, transitions: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The Viterbi recursion and the way back along it. ``scores`` is overwritten."""
     steps = _steps(offsets)
     for tokens in steps[1:]:
         before = np.ascontiguousarray(scores.take(tokens - 1, axis=0).T)
