@@ -6,6 +6,7 @@ import re
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import regex
 import tiktoken
@@ -84,6 +85,25 @@ def test_linear_patterns_equal_the_plain_ones(text):
     assert [span for span in pattern_spans(text) if span[0] != "card"] == expected
 
 
+def test_words_are_grouped_only_with_words_of_the_same_features():
+    # Among them a title-case letter, cased signs, letters without case and the Kelvin sign.
+    parts = ["", *"aZ.,:!(7_éÉßǅªʰİⅣ漢😀\x00", "dr", "MRS", "api_key", "to\u212aen", "MAİL"]
+    words = sorted({"".join(word) for word in product(parts, repeat=3)} - {""})
+    examples, groups = pii._lookalikes(pa.array(words))
+    for word, group in zip(words, groups, strict=True):
+        assert pii.word_features(examples[group]) == pii.word_features(word), word
+
+
+def test_plain_words_are_not_described_one_by_one(monkeypatch):
+    described, features = [], pii.word_features
+    monkeypatch.setattr(pii, "word_features", lambda word: described.append(word) or features(word))
+    words = ["".join(letters) for letters in product("abéжz", repeat=4)]
+    texts = pa.array([" ".join(words), ", ".join(words).title(), "", " \n"])
+    tagger = pii.PiiTagger([None], {}, np.zeros((len(pii.CONTEXT), 0, 1)), np.zeros((1, 1)))
+    assert list(pii._spans(texts, tagger, {})) == [([], [])] * 4
+    assert sorted(described) == ["Aaaa,", "Zzzz", "aaaa"]
+
+
 def test_personal_data_is_masked_and_clean_text_left_alone(spark, odd_docs):
     # Made-up people, numbers and credentials.
     cases = {

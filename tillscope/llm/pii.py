personal_data: describe look-alike words once

Symptom: Finding personal data still took 185 CPU seconds per GB, 168 of them in Python.
Evidence: On 26 MB of text the profile showed 970,000 cache lookups and 524,000 calls of word_features, although ordinary words differ in their features only by case and ending.
Fix: A batch's distinct words are grouped by case and ending, mostly with Arrow kernels, and one word per group is described. Cue words and words with digits or inner punctuation are still described one by one.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 432 -> 240 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 32 -> 15 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 2375 -> 888 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 65 -> 26 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 194 -> 156 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -30,6 +30,7 @@ CACHED_WORDS = 500_000
 
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _EDGES = string.punctuation.replace("+", "").replace("(", "").replace(")", "")
+_ENDINGS = ".,:"
 _SHAPES = str.maketrans(string.ascii_letters + string.digits, "a" * 26 + "A" * 26 + "9" * 10)
 _RUN = re.compile(r"(.)\1+")
 
@@ -47,7 +48,7 @@ class PiiTagger:
 def word_features(word: str) -> tuple[str, ...]:
     """What a word looks like: its shape, its length, how it ends, and the checks that it passes."""
     core = word.strip(_EDGES) or word
-    features = ["word", f"ends:{word[-1] if word[-1] in '.,:' else ''}"]
+    features = ["word", f"ends:{word[-1] if word[-1] in _ENDINGS else ''}"]
     if core.lower() in CUE_WORDS:
         features.append(f"cue:{core.lower()}")
     if core.isalpha():
@@ -161,6 +162,39 @@ def _scores(by_look: np.ndarray, context: list[np.ndarray]) -> np.ndarray:
     return sum(table.take(seen, axis=0) for table, seen in zip(by_look, context))
 
 
+def _lookalikes(words: pa.Array) -> tuple[list[str], np.ndarray]:
+    """One word for each group of words with the same features, and every word's group.
+
+    Of a word of letters that is no cue, :func:`word_features` sees only the case and the ending.
+    Any other word is a group by itself.
+    """
+    cores = pc.ascii_trim(words, _EDGES)
+    letters, *case = _letters_and_case(cores)
+    cue = np.array(pc.is_in(pc.utf8_lower(cores), pa.array(CUE_WORDS)))
+    traits = [*case, *(np.array(pc.ends_with(words, ending)) for ending in _ENDINGS)]
+    shared = len(words) + np.ravel_multi_index(traits, [2] * len(traits))
+    keys = np.where(letters & ~cue, shared, np.arange(len(words)))
+    _, firsts, groups = np.unique(keys, return_index=True, return_inverse=True)
+    return words.take(firsts).to_pylist(), groups
+
+
+def _letters_and_case(words: pa.Array):
+    """Yield ``isalpha``, ``isupper`` and ``istitle`` of all words.
+
+    Arrow answers for ASCII only, because beyond it its rules are not quite Python's.
+    """
+    beyond = ~np.array(pc.string_is_ascii(words))
+    others = words.filter(beyond).to_numpy(zero_copy_only=False)
+    for kernel, method in (
+        (pc.ascii_is_alpha, str.isalpha),
+        (pc.ascii_is_upper, str.isupper),
+        (pc.ascii_is_title, str.istitle),
+    ):
+        answers = np.array(kernel(words))
+        answers[beyond] = np.fromiter(map(method, others), bool, len(others))
+        yield answers
+
+
 def _tag(texts: pa.Array, tagger: PiiTagger, cache: dict) -> list[np.ndarray]:
     """The label of every word of each text."""
 
@@ -174,9 +208,10 @@ def _tag(texts: pa.Array, tagger: PiiTagger, cache: dict) -> list[np.ndarray]:
 
     split = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(texts))
     words, offsets = split.flatten().dictionary_encode(), split.offsets.to_numpy()
-    distinct = words.dictionary.to_numpy(zero_copy_only=False)
-    design, looks = _design([cache.get(w) or remember(w) for w in distinct], tagger.features)
-    scores = _scores(design @ tagger.emissions, _context(looks[words.indices.to_numpy()], offsets))
+    examples, groups = _lookalikes(words.dictionary)
+    design, rows = _design([cache.get(w) or remember(w) for w in examples], tagger.features)
+    looks = rows[groups][words.indices.to_numpy()]
+    scores = _scores(design @ tagger.emissions, _context(looks, offsets))
     return np.split(crf.viterbi(scores, tagger.transitions, offsets), offsets[1:-1])
 
 
